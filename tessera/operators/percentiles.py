@@ -2,23 +2,24 @@
 
 Spark's ``percentile``/``percentile_disc`` aggregates keep every distinct value of a
 group in one hash map, which breaks down when one group holds a large share of the
-rows. Here the k-th smallest value is found in three distributed passes:
+rows. Here the k-th smallest value of a group is found in two distributed passes:
 
-1. per group: the row count and ``percentile_approx`` cut points (a bounded sketch
-   that merges map-side, so a hot group is summarised on many executors);
-2. each row gets the bucket between two cut points; a bucket histogram (partial
-   aggregation again) gives cumulative counts, which locate the bucket holding rank k;
-3. only the rows of target buckets are ranked exactly, inside their bucket.
+1. **profile** - one aggregation per group: the non-NULL count, ``percentile_approx``
+   cut points (a bounded sketch that merges map-side, so a hot group is summarised on
+   many executors), and any report aggregates the caller adds;
+2. **rank** - every value is tagged with the bucket between two cut points and ranked
+   inside its (group, bucket) window. A hot group is therefore sorted in ``buckets``
+   separate tasks. The first row of each bucket carries the bucket size; cumulative
+   bucket sizes (a tiny table) translate a group rank into (bucket, rank in bucket).
 
-The result is exact; only the bucket boundaries are approximate. A bucket holds
-roughly ``n / buckets`` rows, so the final exact sort is small even for a hot group.
+The result is exact; only the bucket boundaries are approximate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import null_safe_join
@@ -27,97 +28,98 @@ DEFAULT_BUCKETS = 64
 SKETCH_ACCURACY = 10_000
 
 
-def _group_profile(df: DataFrame, keys: Sequence[str], value: str, buckets: int) -> DataFrame:
+def _with_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
+    if keys:
+        return df, list(keys), False
+    return df.withColumn("_all", F.lit(1)), ["_all"], True
+
+
+def profile_groups(df: DataFrame, keys: Sequence[str], value: str, aggs: Sequence[Column] = (),
+                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One aggregation: ``_n`` (non-NULL count of ``value``), ``_cuts`` and ``aggs``."""
     probs = [i / buckets for i in range(1, buckets)]
     return df.groupBy(*keys).agg(
         F.count(value).alias("_n"),
-        F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_cuts"))
+        F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_cuts"), *aggs)
 
 
-def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, ranks: DataFrame,
-                 buckets: int = DEFAULT_BUCKETS, profile: DataFrame | None = None) -> DataFrame:
-    """For each row of ``ranks`` (group keys plus a 1-based rank ``_k``) return it with
-    ``_value`` = the ``_k``-th smallest non-NULL ``value`` of that group.
-
-    Ranks outside 1..n give no row. ``profile`` may pass a precomputed
-    :func:`_group_profile` result.
-    """
+def rank_lookup(df: DataFrame, keys: Sequence[str], value: str, profile: DataFrame,
+                ranks: DataFrame) -> DataFrame:
+    """``ranks`` (keys, tag columns, 1-based ``_k``) joined with ``_value``, the ``_k``-th
+    smallest non-NULL ``value`` of the group. Ranks outside 1..n give no row."""
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if profile is None:
-        profile = _group_profile(vals, keys, "_v", buckets)
-    cuts = profile.select(*keys, "_cuts")
-    binned = null_safe_join(vals, cuts, keys).withColumn(
-        "_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))).drop("_cuts")
-    hist = binned.groupBy(*keys, "_b").agg(F.count("*").alias("_cnt"))
-    w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("_hi", F.sum("_cnt").over(w)).withColumn("_lo", F.col("_hi") - F.col("_cnt"))
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    binned = null_safe_join(vals, profile.select(*keys, "_cuts"), keys).select(
+        *keys, "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b"))
+    w = Window.partitionBy(*keys, "_b").orderBy("_v")
+    ranked = binned.select(
+        *keys, "_b", "_v", F.row_number().over(w).alias("_local"),
+        F.count("*").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_cnt"))
+    hist = ranked.where(F.col("_local") == 1).select(*keys, "_b", "_cnt")
+    cw = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_hi", F.sum("_cnt").over(cw)).withColumn("_lo", F.col("_hi") - F.col("_cnt"))
     targets = null_safe_join(ranks, hist, keys).where(
         (F.col("_lo") < F.col("_k")) & (F.col("_k") <= F.col("_hi"))
-    ).withColumn("_local", F.col("_k") - F.col("_lo")).drop("_cnt", "_hi", "_lo")
-    needed = targets.select(*keys, "_b").distinct()
-    cand = null_safe_join(binned, needed, keys + ["_b"], "left_semi")
-    rw = Window.partitionBy(*keys, "_b").orderBy("_v")
-    ranked = cand.withColumn("_local", F.row_number().over(rw))
-    out = null_safe_join(targets, ranked, keys + ["_b", "_local"])
-    return out.drop("_b", "_local").withColumnRenamed("_v", "_value")
+    ).withColumn("_local", (F.col("_k") - F.col("_lo")).cast("int")).drop("_cnt", "_hi", "_lo")
+    got = null_safe_join(targets, ranked.select(*keys, "_b", "_local", "_v"), keys + ["_b", "_local"])
+    return got.drop("_b", "_local").withColumnRenamed("_v", "_value")
 
 
-def _prob_table(probs: Sequence[float]) -> F.Column:
+def _probs(probs: Sequence[float]) -> Column:
     return F.explode(F.array(*[F.lit(float(p)) for p in probs]))
 
 
-def discrete_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                         probs: Sequence[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Discrete percentiles: for each group and ``p``, the smallest value with at least a
-    fraction ``p`` of the group's non-NULL values at or below it.
+def _exact_p(col: str = "p") -> Column:
+    # Probabilities as decimals so that, e.g., 0.1 * 30 is exactly 3.
+    return F.col(col).cast("decimal(12,9)")
 
-    Returns ``keys..., p, value``.
-    """
-    keys = list(keys)
-    if not keys:
-        one = df.withColumn("_all", F.lit(1))
-        return discrete_percentiles(one, ["_all"], value, probs, buckets).drop("_all")
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    profile = _group_profile(vals, keys, "_v", buckets)
-    # k = ceil(p * n) computed in decimal so that e.g. 0.1 * 30 is exactly 3.
-    ranks = profile.select(*keys, "_n", _prob_table(probs).alias("p")).withColumn(
-        "_k", F.greatest(F.lit(1).cast("long"),
-                         F.ceil(F.col("p").cast("decimal(12,9)") * F.col("_n")).cast("long"))
-    ).drop("_n")
-    out = kth_smallest(vals, keys, "_v", ranks, buckets, profile)
-    return out.select(*keys, "p", F.col("_value").cast("double").alias(value))
-
-
-def interpolated_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                             probs: Sequence[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Linear-interpolation percentiles (position ``p * (n - 1)`` in the sorted values),
-    as pandas and NumPy define them by default. Returns ``keys..., p, value``.
+
+def _discrete_ranks(profile: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
+    return profile.where(F.col("_n") > 0).select(*keys, "_n", _probs(probs).alias("p")).select(
+        *keys, "p", F.greatest(F.lit(1), F.ceil(_exact_p() * F.col("_n"))).cast("long").alias("_k"))
+
+
+def discrete_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Long table ``keys..., p, value``: for each group and ``p``, the smallest value with
+    at least a fraction ``p`` of the group's non-NULL values at or below it."""
+    df, keys, added = _with_key(df, keys)
+    profile = profile_groups(df, keys, value, buckets=buckets)
+    got = rank_lookup(df, keys, value, profile, _discrete_ranks(profile, keys, probs))
+    out = got.select(*keys, "p", F.col("_value").alias(value))
+    return out.drop("_all") if added else out
+
+
+def percentile_report(df: DataFrame, keys: Sequence[str], value: str, names: dict[float, str],
+                      aggs: Sequence[Column] = (), having: Column | None = None,
+                      interpolate: bool = False, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One row per group: ``aggs`` plus one column per percentile in ``names``.
+
+    ``having`` filters groups on the aggregates before any ranking work. Percentiles
+    are discrete (smallest value with at least ``p`` at or below it) or, with
+    ``interpolate``, linear between neighbours at position ``p * (n - 1)``.
     """
-    keys = list(keys)
-    if not keys:
-        one = df.withColumn("_all", F.lit(1))
-        return interpolated_percentiles(one, ["_all"], value, probs, buckets).drop("_all")
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    profile = _group_profile(vals, keys, "_v", buckets)
-    pos = F.col("p").cast("decimal(12,9)") * (F.col("_n") - 1)
-    base = profile.select(*keys, "_n", _prob_table(probs).alias("p")).withColumn(
-        "_pos", pos).withColumn("_flo", F.floor("_pos").cast("long"))
-    lo = base.select(*keys, "p", "_pos", "_flo", (F.col("_flo") + 1).alias("_k"), F.lit("lo").alias("_side"))
-    hi = base.select(*keys, "p", "_pos", "_flo",
-                     F.least(F.col("_flo") + 2, F.col("_n")).alias("_k"), F.lit("hi").alias("_side"))
-    got = kth_smallest(vals, keys, "_v", lo.unionByName(hi), buckets, profile)
-    pivot = got.groupBy(*keys, "p", "_pos", "_flo").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("_value"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_value"))).alias("_vhi"))
-    frac = (F.col("_pos") - F.col("_flo")).cast("double")
-    return pivot.select(*keys, "p", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias(value))
-
-
-def wide_percentiles(long_df: DataFrame, keys: Sequence[str], value: str,
-                     names: dict[float, str]) -> DataFrame:
-    """Pivot a ``keys, p, value`` table to one column per probability, named by ``names``."""
-    aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col(value))).alias(n) for p, n in names.items()]
-    if keys:
-        return long_df.groupBy(*keys).agg(*aggs)
-    return long_df.agg(*aggs)
+    df, keys, added = _with_key(df, keys)
+    profile = profile_groups(df, keys, value, aggs, buckets)
+    if having is not None:
+        profile = profile.where(having)
+    probs = list(names)
+    if not interpolate:
+        got = rank_lookup(df, keys, value, profile, _discrete_ranks(profile, keys, probs))
+        pick = [F.max(F.when(F.col("p") == p, F.col("_value"))).alias(n) for p, n in names.items()]
+    else:
+        base = profile.where(F.col("_n") > 0).select(*keys, "_n", _probs(probs).alias("p")).withColumn(
+            "_pos", _exact_p() * (F.col("_n") - 1)).withColumn("_flo", F.floor("_pos").cast("long"))
+        lo = base.select(*keys, "p", "_pos", "_flo", (F.col("_flo") + 1).alias("_k"), F.lit(0).alias("_hi_side"))
+        hi = base.select(*keys, "p", "_pos", "_flo", F.least(F.col("_flo") + 2, F.col("_n")).alias("_k"),
+                         F.lit(1).alias("_hi_side"))
+        got = rank_lookup(df, keys, value, profile, lo.unionByName(hi))
+        frac = (F.col("_pos") - F.col("_flo")).cast("double")
+        got = got.groupBy(*keys, "p", "_pos", "_flo").agg(
+            F.max(F.when(F.col("_hi_side") == 0, F.col("_value"))).alias("_vlo"),
+            F.max(F.when(F.col("_hi_side") == 1, F.col("_value"))).alias("_vhi")).select(
+            *keys, "p", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("_value"))
+        pick = [F.max(F.when(F.col("p") == p, F.col("_value"))).alias(n) for p, n in names.items()]
+    wide = got.groupBy(*keys).agg(*pick)
+    out = null_safe_join(profile.drop("_cuts"), wide, keys, "left").drop("_n")
+    return out.drop("_all") if added else out

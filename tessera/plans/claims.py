@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import elapsed_days, safe_div, whole_days
 from tessera.operators.joins import null_safe_join
-from tessera.operators.percentiles import discrete_percentiles, wide_percentiles
+from tessera.operators.percentiles import discrete_percentiles, percentile_report
 from tessera.sources.store import export_csv
 from tessera.sources.tables import read_table
 
@@ -39,25 +39,23 @@ def review_pairs(claims: DataFrame, reviews: DataFrame) -> DataFrame:
     c = claims.select("claim_id", "language", "trip_type", "partner")
     r = reviews.select("review_id", "claim_id", "created_at", "finished_at",
                        "disruption_ok", "no_strike", "weather_ok")
-    pairs = c.join(r, "claim_id").dropDuplicates(["claim_id", "review_id"])
+    # Copies of a review are identical rows, so a DISTINCT after the join (which
+    # reuses the claim_id partitioning) counts each review once.
+    pairs = c.join(r, "claim_id").distinct()
     return pairs.withColumn("days", elapsed_days("created_at", "finished_at"))
 
 
 def turnaround_stats(pairs: DataFrame, keys: list[str], min_count: int | None = None,
                      quartiles: bool = False) -> DataFrame:
-    """Count, mean, sample std and discrete median (optionally quartiles, min, max)
-    of positive ``days`` per group."""
+    """Count, mean, sample std, min, max and discrete median (optionally quartiles) of
+    positive ``days`` per group, in one profile aggregation plus one ranking pass."""
     pos = pairs.where(F.col("days") > 0)
-    stats = pos.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.avg("days").alias("mean_days"),
-        F.stddev_samp("days").alias("std_days"), F.min("days").alias("min_days"),
-        F.max("days").alias("max_days"))
-    if min_count is not None:
-        stats = stats.where(F.col("n") > min_count)
-        pos = null_safe_join(pos, stats.select(*keys), keys, "left_semi")
-    probs = {0.25: "q1_days", 0.5: "median_days", 0.75: "q3_days"} if quartiles else {0.5: "median_days"}
-    pct = wide_percentiles(discrete_percentiles(pos, keys, "days", list(probs)), keys, "days", probs)
-    return null_safe_join(stats, pct, keys)
+    aggs = [F.count("*").alias("n"), F.avg("days").alias("mean_days"),
+            F.stddev_samp("days").alias("std_days"), F.min("days").alias("min_days"),
+            F.max("days").alias("max_days")]
+    names = {0.25: "q1_days", 0.5: "median_days", 0.75: "q3_days"} if quartiles else {0.5: "median_days"}
+    having = F.col("n") > min_count if min_count is not None else None
+    return percentile_report(pos, keys, "days", names, aggs, having)
 
 
 def _claims(spark, data_dir):
@@ -127,12 +125,10 @@ def court_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def legal_case_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Court cases per language with mean and discrete median absolute whole days."""
     cases = court_cases(spark, data_dir)
-    stats = cases.groupBy("language").agg(F.count("*").alias("n_cases"), F.avg("days").alias("mean_days"))
-    med = wide_percentiles(discrete_percentiles(cases, ["language"], "days", [0.5]),
-                           ["language"], "days", {0.5: "median_days"})
-    out = null_safe_join(stats, med, ["language"], "left")
-    return out.select("language", "n_cases", "mean_days", "median_days",
-                      safe_div("mean_days", F.nullif("median_days", F.lit(0.0))).alias("mean_to_median"))
+    s = percentile_report(cases, ["language"], "days", {0.5: "median_days"},
+                          [F.count("*").alias("n_cases"), F.avg("days").alias("mean_days")])
+    return s.select("language", "n_cases", "mean_days", "median_days",
+                    safe_div("mean_days", F.nullif("median_days", F.lit(0.0))).alias("mean_to_median"))
 
 
 def legal_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,15 +140,13 @@ def legal_cost_share_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discrete quartiles of each legal analysis's percentage share of total cost."""
     legal = read_table(spark, data_dir, "legal_reviews").select("claim_id", "cost")
     rows = legal.join(_claims(spark, data_dir).select("claim_id"), "claim_id").where(F.col("cost").isNotNull())
-    total = rows.agg(F.sum("cost").alias("total"))
     # share = 100 * cost / total is increasing in cost, so the quartiles of the share
-    # are the shares of the cost quartiles; no per-row share table is needed.
-    q = wide_percentiles(discrete_percentiles(rows, [], "cost", [0.25, 0.5, 0.75]), [], "cost",
-                         {0.25: "q1", 0.5: "q2", 0.75: "q3"})
-    both = q.withColumn("_one", F.lit(1)).join(total.withColumn("_one", F.lit(1)), "_one")
+    # are the shares of the cost quartiles: one profile pass gives the total as well.
+    q = percentile_report(rows, [], "cost", {0.25: "q1", 0.5: "q2", 0.75: "q3"},
+                          [F.sum("cost").alias("total")])
     share = lambda c: (F.col(c) * 100) / F.col("total")
-    return both.select(share("q1").alias("q1_share"), share("q3").alias("q3_share"),
-                       share("q2").alias("median_share"))
+    return q.select(share("q1").alias("q1_share"), share("q3").alias("q3_share"),
+                    share("q2").alias("median_share"))
 
 
 def legal_reviews_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
