@@ -35,7 +35,7 @@ def whole_days(start: str | Column, end: str | Column) -> Column:
 
 def parse_day(text: str | Column, pattern: str = "dd-MM-yyyy") -> Column:
     """Strict date parse: impossible dates such as 31-02-2019 give NULL."""
-    return F.try_to_date(col_(text), F.lit(pattern))
+    return F.try_to_date(col_(text), pattern)
 
 
 def fold_letters(text: str | Column) -> Column:
