@@ -31,19 +31,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
-               order: Sequence[str]) -> DataFrame:
+               order: Sequence[str], drop: Sequence[str] = ()) -> None:
     """Insert-or-ignore: append the rows of ``batch`` whose ``keys`` are not yet stored.
 
     Within the batch the first row per key by ``order`` wins; a key already in the
     store is never replaced, so replaying a batch adds nothing. Parquet has no key
-    constraint, so one writer per target is assumed. Returns the rows appended.
+    constraint, so one writer per target is assumed. ``drop`` lists ordering columns
+    that are not stored.
     """
-    keys = list(keys)
     from pyspark.sql import Window
+
+    keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(*order)
-    first = batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    first = batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", *drop)
     if _exists(spark, target):
         stored = spark.read.parquet(target).select(*keys)
         first = first.join(stored, keys, "left_anti")
     first.write.mode("append").parquet(target)
-    return first
