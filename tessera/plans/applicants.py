@@ -90,7 +90,8 @@ def applicant_category_encoding(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ------------------------------------------------------------------ quartile bins
 
-def _quartiles(a: DataFrame) -> DataFrame:
+def quartile_table(a: DataFrame) -> DataFrame:
+    """One row: the interpolated quartiles q1, q2, q3 of balance."""
     return percentile_report(a, [], "balance", {0.25: "q1", 0.5: "q2", 0.75: "q3"}, interpolate=True)
 
 
@@ -103,7 +104,7 @@ def balance_bin(col: str = "balance") -> Column:
 def balance_quartile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance binned at its interpolated quartiles (right-closed); balances <= 0 unbinned."""
     a = _applicants(spark, data_dir)
-    q = _quartiles(a)
+    q = quartile_table(a)
     j = a.withColumn("_one", F.lit(1)).join(q.withColumn("_one", F.lit(1)), "_one")
     return j.select("applicant_id", "balance", balance_bin().alias("bin"), "q1", "q2", "q3")
 
