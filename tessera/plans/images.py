@@ -476,8 +476,9 @@ def svm_classifier(spark: SparkSession, data_dir: str, kernels: tuple[str, ...]
                         "features").withColumnRenamed("pf", "features")
                 return m
             tr, te = mapped(train), mapped(test)
-        svc = LinearSVC(regParam=1.0 / n_train, maxIter=100)
-        model = OneVsRest(classifier=svc, labelCol="label_d").fit(tr)
+        tr = tr.select("label_d", "features").persist()
+        svc = LinearSVC(regParam=1.0 / n_train, maxIter=25)
+        model = OneVsRest(classifier=svc, labelCol="label_d", parallelism=8).fit(tr)
         outs.append(model.transform(te).select("image_id", F.lit(kernel).alias("kernel"), "label",
                                                F.col("prediction").cast("int").alias("predicted")))
     res = outs[0]
