@@ -31,14 +31,14 @@ LADDER = (0.001, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.8, 0.9, 0.95, 0.99)
 
 # ---------------------------------------------------------------- building blocks
 
-def review_pairs(claims: DataFrame, reviews: DataFrame) -> DataFrame:
+def review_pairs(claims: DataFrame, reviews: DataFrame, flags: tuple[str, ...] = ()) -> DataFrame:
     """(claim, review) pairs: reviews of unknown claims drop out, copies count once.
 
-    Adds ``days`` = review finish minus review creation, in days.
+    Adds ``days`` = review finish minus review creation, in days. Only the review
+    ``flags`` asked for are carried, so the scan reads no other column.
     """
     c = claims.select("claim_id", "language", "trip_type", "partner")
-    r = reviews.select("review_id", "claim_id", "created_at", "finished_at",
-                       "disruption_ok", "no_strike", "weather_ok")
+    r = reviews.select("review_id", "claim_id", "created_at", "finished_at", *flags)
     # Copies of a review are identical rows, so a DISTINCT after the join (which
     # reuses the claim_id partitioning) counts each review once.
     pairs = c.join(r, "claim_id").distinct()
@@ -62,8 +62,8 @@ def _claims(spark, data_dir):
     return read_table(spark, data_dir, "claims")
 
 
-def _pairs(spark, data_dir):
-    return review_pairs(_claims(spark, data_dir), read_table(spark, data_dir, "claim_reviews"))
+def _pairs(spark, data_dir, flags: tuple[str, ...] = ()):
+    return review_pairs(_claims(spark, data_dir), read_table(spark, data_dir, "claim_reviews"), flags)
 
 
 # ---------------------------------------------------------------- turnaround reports
@@ -186,13 +186,13 @@ def review_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undisrupted_claim_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """(claim, review) pairs whose review found the disruption eligible."""
-    pairs = _pairs(spark, data_dir)
+    pairs = _pairs(spark, data_dir, ("disruption_ok",))
     return pairs.where(F.col("disruption_ok")).agg(F.count("*").alias("n"))
 
 
 def strike_free_bad_weather_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims whose review found no strike but bad weather (NULL flags never qualify)."""
-    pairs = _pairs(spark, data_dir)
+    pairs = _pairs(spark, data_dir, ("no_strike", "weather_ok"))
     hit = pairs.where(F.col("no_strike") & ~F.col("weather_ok"))
     return hit.select("claim_id", "review_id", "no_strike", "weather_ok")
 
