@@ -453,10 +453,20 @@ def svm_classifier(spark: SparkSession, data_dir: str, kernels: tuple[str, ...]
     scaled pixels, on degree-2 features of a random projection (polynomial map), and on
     random Fourier features (RBF map)."""
     train, test = _split_vectors(spark, data_dir)
+    # Classifiers are trained for the labels present in training (a handful of classes),
+    # indexed 0..m-1; predictions map back to the labels.
+    labels = sorted(r[0] for r in train.select("label").distinct().collect())
+    to_index = F.create_map(*[x for i, lab in enumerate(labels) for x in (F.lit(lab), F.lit(float(i)))])
+    back = F.array(*[F.lit(lab) for lab in labels])
+    train = train.withColumn("label_d", to_index[F.col("label")])
     n_train = train.count()
     dim = train.select(F.size("x")).first()[0]
     outs = []
     for kernel in kernels:
+        if len(labels) < 2:
+            outs.append(test.select("image_id", F.lit(kernel).alias("kernel"), "label",
+                                    F.lit(labels[0] if labels else None).cast("int").alias("predicted")))
+            continue
         if kernel == "linear":
             tr, te = train, test
         else:
@@ -480,7 +490,7 @@ def svm_classifier(spark: SparkSession, data_dir: str, kernels: tuple[str, ...]
         svc = LinearSVC(regParam=1.0 / n_train, maxIter=25)
         model = OneVsRest(classifier=svc, labelCol="label_d", parallelism=8).fit(tr)
         outs.append(model.transform(te).select("image_id", F.lit(kernel).alias("kernel"), "label",
-                                               F.col("prediction").cast("int").alias("predicted")))
+                                               F.element_at(back, F.col("prediction").cast("int") + 1).alias("predicted")))
     res = outs[0]
     for o in outs[1:]:
         res = res.unionByName(o)
