@@ -36,8 +36,8 @@ def _exact2(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def k_nearest(queries: DataFrame, refs: DataFrame, k: int, id_col: str = "id", vec_col: str = "x",
               extra: str = "label", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """For each query the ``k`` nearest reference rows (Euclidean; equal distances: the
-    smaller reference id first): ``qid, rid, dist2, <extra>``."""
+    """For each query the ``k`` nearest rows of ``refs`` (Euclidean; equal distances: the
+    smaller id first): ``qid, rid, dist2, <extra>``."""
     bq, br = _blocks(queries, block_rows), _blocks(refs, block_rows)
     q = _tag(queries.select(F.col(id_col).alias("qid"), F.col(vec_col).alias("qx")), "qid", bq, "qb")
     r = _tag(refs.select(F.col(id_col).alias("rid"), F.col(vec_col).alias("rx"), F.col(extra).alias("extra")),

@@ -40,7 +40,7 @@ def test_knn_matches_brute_force(spark, sf001):
         assert got[i] == best
 
 
-def _dbscan_reference(v, eps=3.0):
+def _dbscan_brute_force(v, eps=3.0):
     ids = [i for i, _, _ in v]
     X = np.stack([x for _, _, x in v])
     D = np.sqrt(((X[:, None, :] - X[None, :, :]) ** 2).sum(-1))
@@ -73,7 +73,7 @@ def _dbscan_reference(v, eps=3.0):
 
 def test_dbscan_and_ari_match_brute_force(spark, sf001):
     v = _valid(sf001, need_label=False)
-    ref = _dbscan_reference(v)
+    ref = _dbscan_brute_force(v)
     got = {r.image_id: (r.cluster, r.is_core) for r in I.image_dbscan(spark, sf001).collect()}
     assert got == ref
     lab = {i: l for i, l, _ in _valid(sf001)}

@@ -29,7 +29,7 @@ def test_quote_jobs_match_sql(spark, request, fn, sql, key, which):
     assert_same(fn(spark, data_dir), data_dir, sql, key)
 
 
-# ---------------------------------------------------------------- brute-force references
+# ---------------------------------------------------------------- brute-force loops
 
 def _bars(data_dir):
     _, rows = duck(data_dir, f"WITH {Q.BARS_SQL} SELECT ticker, day, open, high, low, close FROM bars ORDER BY ticker, day")
