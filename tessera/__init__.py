@@ -10,4 +10,12 @@ The package is organised by role:
 * ``streaming`` - Structured Streaming versions of the ingestion and scoring jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run inside pandas UDFs are serialised by value, so
+# Python workers on any executor run them without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

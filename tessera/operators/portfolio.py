@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.bars import ticker_market
 
-BLOCK_DAYS = 64   # days per Gram block: block matrices stay small, sums merge in Spark
+BLOCK_DAYS = 256  # days per Gram block: block matrices stay small, sums merge in Spark
 
 
 def study_universe(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -8,6 +8,8 @@ preprocessing step is part of the saved ``PipelineModel``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -58,7 +60,7 @@ def feature_stages(numeric: list[str], out: str = "features") -> list:
 
 def rating_pipeline() -> Pipeline:
     gbt = GBTRegressor(featuresCol="features", labelCol="rating", predictionCol="predicted_rating",
-                       maxIter=30, maxDepth=4, seed=SEED)
+                       maxIter=20, maxDepth=4, stepSize=0.2, seed=SEED)
     return Pipeline(stages=feature_stages(RATING_INPUTS) + [gbt])
 
 
@@ -139,12 +141,16 @@ def credit_limit_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cascade: predict rating, band it (reject below 240, review below 299, else accept),
     then predict the credit limit from the inputs and the predicted rating."""
     a = usable(_applicants(spark, data_dir))
-    train = usable(_applicants(spark, data_dir), need_rating=True).where(F.col("applied_at") < F.lit(SPLIT_DAY))
-    first = rating_pipeline().fit(train)
+    train = usable(_applicants(spark, data_dir), need_rating=True).where(F.col("applied_at") < F.lit(SPLIT_DAY)).persist()
     limit_stages = feature_stages(RATING_INPUTS + ["rating_in"], "limit_features") + [
         GBTRegressor(featuresCol="limit_features", labelCol="credit_limit", predictionCol="predicted_limit",
-                     maxIter=30, maxDepth=4, seed=SEED)]
-    second = Pipeline(stages=limit_stages).fit(train.withColumn("rating_in", F.col("rating").cast("double")))
+                     maxIter=20, maxDepth=4, stepSize=0.2, seed=SEED)]
+    # The two models are independent, so their fits run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        f1 = pool.submit(rating_pipeline().fit, train)
+        f2 = pool.submit(Pipeline(stages=limit_stages).fit, train.withColumn("rating_in", F.col("rating").cast("double")))
+        first, second = f1.result(), f2.result()
+    train.unpersist()
     scored = first.transform(a).drop("features", "student_No", "student_Yes", *[f"z_{c}" for c in RATING_INPUTS])
     band = (F.when(F.col("predicted_rating") < REJECT_BELOW, "reject")
             .when(F.col("predicted_rating") < REVIEW_BELOW, "review").otherwise("accept"))
