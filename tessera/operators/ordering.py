@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _ranged(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    # An explicit partition count keeps adaptive execution from coalescing the range
+    # partitions, so partition ids are the same for every consumer of the shuffle.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order)
+
+
 def _with_offsets(ranged: DataFrame, local_cols: dict[str, F.Column], total_cols: dict[str, F.Column]) -> DataFrame:
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
     ranged = ranged.withColumns(local_cols)
@@ -25,7 +32,7 @@ def _with_offsets(ranged: DataFrame, local_cols: dict[str, F.Column], total_cols
 
 def with_position(df: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
     """Add a 0-based global position in ``order`` (ascending; make the order total)."""
-    r = df.repartitionByRange(*order)
+    r = _ranged(df, order)
     w = Window.partitionBy("_pid").orderBy(*order)
     out = _with_offsets(r, {"_local": F.row_number().over(w)}, {"_cnt": F.count("*")})
     return out.withColumn(name, F.col("_off__cnt") + F.col("_local") - 1).drop("_pid", "_local", "_off__cnt")
@@ -33,7 +40,7 @@ def with_position(df: DataFrame, order: Sequence[str], name: str = "pos") -> Dat
 
 def prefix_sums(df: DataFrame, order: str, cols: Sequence[str]) -> DataFrame:
     """Add ``cum_<col>``: inclusive running sums in ascending ``order`` (unique values)."""
-    r = df.repartitionByRange(order)
+    r = _ranged(df, [order])
     w = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     out = _with_offsets(r, {f"_l_{c}": F.sum(c).over(w) for c in cols}, {c: F.sum(c) for c in cols})
     return out.select(*df.columns, *[(F.col(f"_l_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols])

@@ -80,9 +80,10 @@ def forward_filled_panel(b: DataFrame) -> DataFrame:
     Each ticker's date range is generated with ``sequence`` and equi-joined to the
     calendar of trading days (small: one row per trading day)."""
     cal = b.select("day").distinct()
-    last = cal.agg(F.max("day").alias("last"))
-    first = b.groupBy("ticker").agg(F.min("day").alias("first"))
-    spans = first.withColumn("_one", F.lit(1)).join(last.withColumn("_one", F.lit(1)), "_one")
+    first = b.groupBy("ticker").agg(F.min("day").alias("first"), F.max("day").alias("_tlast"))
+    # The calendar's last day is the latest bar day of any ticker: a window over the
+    # per-ticker summary (one row per ticker), not over bars.
+    spans = first.withColumn("last", F.max("_tlast").over(Window.partitionBy(F.lit(0))))
     days = spans.select("ticker", F.explode(F.sequence("first", "last")).alias("day")).join(cal, "day")
     rows = days.join(b.select("ticker", "day", "close"), ["ticker", "day"], "left")
     run = by_ticker().rowsBetween(Window.unboundedPreceding, 0)
