@@ -116,3 +116,9 @@ def ewm(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[str], alpha
             pdf[f"{c}_ewm"] = ewm_adjusted(x, alpha, min_periods) if adjust else ewm_recursive(x, alpha)
         return pdf
     return df.groupBy(*by).applyInPandas(run, out_schema)
+
+
+def head_tail(df: DataFrame, by: Sequence[str], order: str, n: int, last: bool = False) -> DataFrame:
+    """The first (or last) ``n`` rows of every series."""
+    w = Window.partitionBy(*by).orderBy(F.col(order).desc() if last else F.col(order))
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
