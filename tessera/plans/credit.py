@@ -193,7 +193,8 @@ def balance_quartile_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     a = _applicants(spark, data_dir)
     q = quartile_table(a)
     binned = a.withColumn("_one", F.lit(1)).join(q.withColumn("_one", F.lit(1)), "_one").withColumn("bin", balance_bin())
-    rows = usable(binned).where(F.col("bin").isNotNull() & F.col("rating").isNotNull())
+    rows = binned.where(F.col("bin").isNotNull() & F.col("income").isNotNull() & F.col("rating").isNotNull()
+                        & F.col("age").between(18, 99) & F.col("education").between(5, 20))
     train, test = _split(rows)
     clf = OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=3, seed=SEED), labelCol="label",
                     featuresCol="features", predictionCol="pred")
