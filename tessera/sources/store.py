@@ -31,20 +31,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
-               order: Sequence[str], drop: Sequence[str] = ()) -> None:
+               order: Sequence[str], drop: Sequence[str] = (), bucket_of: str | None = None,
+               buckets: int = 64) -> None:
     """Insert-or-ignore: append the rows of ``batch`` whose ``keys`` are not yet stored.
 
     Within the batch the first row per key by ``order`` wins; a key already in the
     store is never replaced, so replaying a batch adds nothing. Parquet has no key
     constraint, so one writer per target is assumed. ``drop`` lists ordering columns
     that are not stored.
+
+    With ``bucket_of`` the store is partitioned by ``bucket`` = a hash of that key
+    column modulo ``buckets``, and only the batch's buckets are read for the anti-join,
+    so the cost of a batch does not grow with the whole store.
     """
     from pyspark.sql import Window
 
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     first = batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", *drop)
+    if bucket_of:
+        first = first.withColumn("bucket", F.pmod(F.xxhash64(bucket_of), F.lit(buckets)).cast("int"))
     if _exists(spark, target):
-        stored = spark.read.parquet(target).select(*keys)
-        first = first.join(stored, keys, "left_anti")
-    first.write.mode("append").parquet(target)
+        stored = spark.read.parquet(target)
+        if bucket_of:
+            wanted = [r[0] for r in first.select("bucket").distinct().collect()]   # at most ``buckets`` values
+            stored = stored.where(F.col("bucket").isin(wanted))
+        first = first.join(stored.select(*keys), keys, "left_anti")
+    writer = first.write.mode("append")
+    if bucket_of:
+        writer = writer.partitionBy("bucket")
+    writer.parquet(target)
