@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import safe_div
-from tessera.operators.bars import by_ticker, previous, rolling_mean, trailing
+from tessera.operators.bars import previous, rolling_mean, trailing
 from tessera.operators.smoothing import clean, com_alpha, ewm_adjusted, ewm_recursive, span_alpha
 
 RSI_N = 14

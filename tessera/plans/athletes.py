@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.percentiles import percentile_report
+from tessera.operators.reports import impute_group_median, missingness
 from tessera.sources.tables import read_table
 
 GROUP = ["sport", "year", "sex", "season"]
@@ -20,45 +20,17 @@ MIN_COMPLETE = 10
 MAX_PCT_INCOMPLETE = 50.0
 
 
-def _incomplete() -> F.Column:
-    return (F.col("height") == MISSING) | (F.col("weight") == MISSING)
-
-
 def group_missingness(athletes: DataFrame) -> DataFrame:
     """Per group: incomplete, complete and total rows, percent incomplete, difference and
     whether the group is usable for imputation."""
-    agg = athletes.groupBy(*GROUP).agg(
-        F.count_if(_incomplete()).alias("n_incomplete"), F.count("*").alias("n_total"))
-    agg = agg.withColumn("n_complete", F.col("n_total") - F.col("n_incomplete"))
-    pct = F.col("n_incomplete") * 100.0 / F.col("n_total")
-    return agg.select(*GROUP, "n_incomplete", "n_complete", "n_total", pct.alias("pct_incomplete"),
-                      (F.col("n_complete") - F.col("n_incomplete")).alias("diff"),
-                      ((F.col("n_complete") >= MIN_COMPLETE) & (pct < MAX_PCT_INCOMPLETE)).alias("eligible"))
-
-
-def impute_group_median(athletes: DataFrame) -> DataFrame:
-    """Rows of usable groups with height and weight filled by the group's discrete median.
-
-    Height and weight are stacked into one (group, measure) column so both medians come
-    from a single profile and ranking pass."""
-    num = athletes.withColumn("h", F.nullif("height", F.lit(MISSING)).try_cast("double")).withColumn(
-        "w", F.nullif("weight", F.lit(MISSING)).try_cast("double"))
-    stacked = num.select(*GROUP, F.explode(F.array(
-        F.struct(F.lit("h").alias("measure"), F.col("h").alias("v")),
-        F.struct(F.lit("w").alias("measure"), F.col("w").alias("v")))).alias("m")).select(*GROUP, "m.*")
-    aggs = [F.count_if(F.col("measure") == "h").alias("n_rows"),
-            F.count_if((F.col("measure") == "h") & F.col("v").isNull()).alias("n_h_missing"),
-            F.count_if((F.col("measure") == "w") & F.col("v").isNull()).alias("n_w_missing")]
-    med = percentile_report(stacked, GROUP + ["measure"], "v", {0.5: "median"}, aggs)
-    wide = med.groupBy(*GROUP).agg(
-        F.max(F.when(F.col("measure") == "h", F.col("median"))).alias("mh"),
-        F.max(F.when(F.col("measure") == "w", F.col("median"))).alias("mw"))
-    usable = group_missingness(athletes).where("eligible").select(*GROUP)
-    rows = num.join(usable, GROUP, "left_semi").join(wide, GROUP)
-    wf = F.coalesce("w", "mw")
-    hf = F.coalesce("h", "mh")
-    return rows.select("athlete_id", "name", "sex", "year", "season", "sport", "event",
-                       wf.alias("weight_filled"), hf.alias("height_filled"),
+    return missingness(athletes, ["height", "weight"], GROUP, MISSING, MIN_COMPLETE, MAX_PCT_INCOMPLETE)
+
+
+def impute_athletes(athletes: DataFrame) -> DataFrame:
+    """Rows of usable groups with height and weight filled by group medians, plus BMI."""
+    rows = impute_group_median(athletes, ["height", "weight"], GROUP, MISSING, MIN_COMPLETE, MAX_PCT_INCOMPLETE)
+    wf, hf = F.col("weight_filled"), F.col("height_filled")
+    return rows.select("athlete_id", "name", "sex", "year", "season", "sport", "event", wf, hf,
                        (wf / F.pow(hf / 100.0, 2)).alias("bmi"))
 
 
@@ -69,12 +41,12 @@ def athlete_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable groups' rows with height and weight filled by group medians, plus BMI."""
-    return impute_group_median(read_table(spark, data_dir, "athletes"))
+    return impute_athletes(read_table(spark, data_dir, "athletes"))
 
 
 def athlete_bmi_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and sample standard deviation of BMI per sport, sex and year."""
-    imputed = impute_group_median(read_table(spark, data_dir, "athletes"))
+    imputed = impute_athletes(read_table(spark, data_dir, "athletes"))
     return imputed.groupBy("sport", "sex", "year").agg(
         F.count("*").alias("n"), F.stddev_samp("bmi").alias("std_bmi"))
 

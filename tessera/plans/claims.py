@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import elapsed_days, safe_div, whole_days
-from tessera.operators.joins import null_safe_join
 from tessera.operators.percentiles import discrete_percentiles, percentile_report
 from tessera.sources.store import export_csv
 from tessera.sources.tables import read_table

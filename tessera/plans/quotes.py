@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import safe_div
 from tessera.operators import indicators as ind
 from tessera.operators.bars import by_ticker, daily_bars, previous, quote_problems
 from tessera.sources.store import export_csv, write_parquet

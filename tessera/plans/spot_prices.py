@@ -9,58 +9,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import safe_div
+from tessera.operators.reports import monthly_growth, trend_forecast
 from tessera.sources.tables import read_table
 
 FORECAST_UNTIL = dt.date(2027, 12, 1)
 
 
-def monthly_means(prices: DataFrame) -> DataFrame:
-    """Mean non-missing close per (instrument, month)."""
-    close = F.nullif(F.col("close").cast("double"), F.lit(0.0))
-    return prices.where(close.isNotNull()).groupBy(
-        "instrument", F.trunc("day", "month").alias("month")).agg(F.avg(close).alias("mean_close"))
-
-
-def month_spine(bounds: DataFrame, start: str, end: str) -> DataFrame:
-    """One row per instrument and month from ``start`` to ``end`` (month-start dates)."""
-    months = F.explode(F.sequence(F.col(start), F.col(end), F.expr("INTERVAL 1 MONTH")))
-    return bounds.select("instrument", months.alias("month"))
-
-
 def monthly_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean close on a gap-free month spine with month-on-month percent change
     from the closest earlier month that has data."""
-    m = monthly_means(read_table(spark, data_dir, "spot_prices"))
-    w = Window.partitionBy("instrument").orderBy("month")
-    prev = F.lag("mean_close").over(w)
-    m = m.withColumn("mom_pct", safe_div((F.col("mean_close") - prev) * 100, prev))
-    bounds = m.groupBy("instrument").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    spine = month_spine(bounds, "lo", "hi")
-    return spine.join(m, ["instrument", "month"], "left").select("instrument", "month", "mean_close", "mom_pct")
+    g = monthly_growth(read_table(spark, data_dir, "spot_prices"), "instrument", "day", "close")
+    return g.select("instrument", "month", F.col("mean").alias("mean_close"), "mom_pct")
 
 
 def price_trend_forecast(spark: SparkSession, data_dir: str, until: dt.date = FORECAST_UNTIL) -> DataFrame:
     """Monthly means extended to ``until``: months without data take the latest observed
     mean compounded by the instrument's mean monthly growth; rounded to 5 places."""
-    m = monthly_means(read_table(spark, data_dir, "spot_prices"))
-    w = Window.partitionBy("instrument").orderBy("month")
-    m = m.withColumn("growth", F.col("mean_close") / F.lag("mean_close").over(w) - 1)
-    g = m.groupBy("instrument").agg(F.min("month").alias("lo"), F.coalesce(F.avg("growth"), F.lit(0.0)).alias("g"))
-    spine = month_spine(g.withColumn("hi", F.lit(until)), "lo", "hi").join(g.select("instrument", "g"), "instrument")
-    rows = spine.join(m.select("instrument", "month", "mean_close"), ["instrument", "month"], "left")
-    run = Window.partitionBy("instrument").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    last_month = F.last(F.when(F.col("mean_close").isNotNull(), F.col("month")), ignorenulls=True).over(run)
-    last_mean = F.last("mean_close", ignorenulls=True).over(run)
-    rows = rows.withColumn("lm", last_month).withColumn("lv", last_mean)
-    h = F.months_between("month", "lm").cast("int")
-    value = F.when(F.col("mean_close").isNotNull(), F.col("mean_close")).otherwise(
-        F.col("lv") * F.pow(1 + F.col("g"), h))
-    return rows.select("instrument", "month", F.round(value, 5).alias("value"),
-                       F.col("mean_close").isNull().alias("is_forecast"))
+    return trend_forecast(read_table(spark, data_dir, "spot_prices"), "instrument", "day", "close", until)
 
 
 _MONTHLY = """
