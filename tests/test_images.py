@@ -147,3 +147,13 @@ def test_classifiers(spark, sf001, scratch):
     assert sel.chosen.sum() == 1
     sc = image_stream_scoring(spark, sf001).toPandas()
     assert (sc.probability >= 0.5).all()
+
+
+def test_components_on_long_chain(spark):
+    # Made-up graph for the test: a 200-node path, a 3-node triangle and an isolated node.
+    edges = [(i, i + 1) for i in range(200, 399)] + [(1000, 1001), (1001, 1002), (1000, 1002)]
+    e = spark.createDataFrame(edges, "a long, b long")
+    nodes = spark.createDataFrame([(i,) for i in list(range(200, 400)) + [1000, 1001, 1002, 5000]], "id long")
+    got = {r.id: r.comp for r in I._components(spark, e, nodes).collect()}
+    assert all(got[i] == 200 for i in range(200, 400))
+    assert got[1001] == got[1002] == 1000 and got[5000] == 5000
