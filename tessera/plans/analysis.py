@@ -117,7 +117,7 @@ def pca_scores(spark: SparkSession, data_dir: str, k: int = N_COMPONENTS_KEPT) -
 
 
 def write_pca_scores(spark: SparkSession, data_dir: str, path: str) -> None:
-    pca_scores(spark, data_dir).write.mode("overwrite").parquet(path)
+    pca_scores(spark, data_dir).write.mode("errorifexists").parquet(path)
 
 
 def factor_loadings(spark: SparkSession, data_dir: str, k: int = N_FACTORS) -> DataFrame:

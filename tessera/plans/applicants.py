@@ -65,7 +65,7 @@ def applicant_validation(spark: SparkSession, data_dir: str, quarantine: str | N
     a = _applicants(spark, data_dir).withColumn("errors", validation_errors())
     out = a.select("applicant_id", (F.size("errors") == 0).alias("valid"), "errors")
     if quarantine:
-        a.where(F.size("errors") > 0).write.mode("overwrite").parquet(quarantine)
+        a.where(F.size("errors") > 0).write.mode("errorifexists").parquet(quarantine)
     return out
 
 

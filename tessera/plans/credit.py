@@ -102,7 +102,7 @@ def credit_rating_training(spark: SparkSession, data_dir: str, model_dir: str |
     reload it and predict the later applicants with the reloaded model."""
     model, test = train_rating_model(spark, data_dir)
     path = model_dir or scratch_path(spark, "rating-model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = PipelineModel.load(path)
     return loaded.transform(test).select("applicant_id", "rating", "predicted_rating")
 

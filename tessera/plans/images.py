@@ -421,7 +421,7 @@ def train_image_mlp(spark: SparkSession, data_dir: str, model_dir: str | None =
                                          seed=SEED, blockSize=128)
     model = Pipeline(stages=[mlp]).fit(train)
     path = model_dir or scratch_path(spark, "image-mlp")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return model, path
 
 

@@ -44,8 +44,9 @@ def quote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_quote_bars(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the bar table partitioned by market, and the quarantined rows beside it.
-    Both are overwritten, so rerunning gives the same tables."""
+    """Write the bar table partitioned by market, and the quarantined rows beside it, into
+    a new folder; the job is deterministic, so a rerun into another folder gives the
+    same tables."""
     write_parquet(quote_store_dedup(spark, data_dir), f"{out_dir}/bars", ["market"])
     write_parquet(quote_quarantine(spark, data_dir), f"{out_dir}/quarantine")
 

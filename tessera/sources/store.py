@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Export a report as headered CSV. Reports are small aggregates, so ``single_file``
-    may coalesce them into one part file for spreadsheet users."""
+    """Export a report as headered CSV into a new folder (an existing one is an error;
+    nothing is deleted). Reports are small aggregates, so ``single_file`` may coalesce
+    them into one part file for spreadsheet users."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write (replace) a table as Parquet, optionally partitioned; rerunning gives the same table."""
-    w = df.write.mode("overwrite")
+    """Write a table as Parquet into a new folder, optionally partitioned. An existing
+    folder is an error - nothing is ever deleted; the jobs are deterministic, so a rerun
+    into another folder gives the same table."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

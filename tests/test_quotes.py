@@ -134,14 +134,15 @@ def test_indicator_table_matches_loop(spark, sf001):
 
 
 def test_store_writes_partitioned_and_rerun_is_stable(spark, sf0001, scratch):
-    Q.store_quote_bars(spark, sf0001, scratch)
-    first = spark.read.parquet(f"{scratch}/bars")
-    n1 = first.count()
-    Q.store_quote_bars(spark, sf0001, scratch)
-    assert spark.read.parquet(f"{scratch}/bars").count() == n1
+    Q.store_quote_bars(spark, sf0001, f"{scratch}/one")
+    Q.store_quote_bars(spark, sf0001, f"{scratch}/two")
+    first, second = spark.read.parquet(f"{scratch}/one/bars"), spark.read.parquet(f"{scratch}/two/bars")
     assert "market" in first.columns
-    bad = spark.read.parquet(f"{scratch}/quarantine")
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    bad = spark.read.parquet(f"{scratch}/one/quarantine")
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"impossible_day", "no_close"}
+    with pytest.raises(Exception):
+        Q.store_quote_bars(spark, sf0001, f"{scratch}/one")   # an existing folder is never replaced
 
 
 def test_sequence_export_and_rl_feed(spark, sf001, scratch):
