@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,6 +19,7 @@ from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.columns import unit_uniform
 from tessera.operators.ordering import prefix_sums, with_position
@@ -68,18 +70,16 @@ def balanced_folds(df: DataFrame, k: int, seed: int, id_col: str) -> DataFrame:
 def random_fourier_features(x: Column, dim: int, gamma: float, out_dim: int, seed: int) -> Column:
     """``sqrt(2/D) cos(W x + b)`` approximating the RBF kernel ``exp(-gamma |x - y|^2)``
     (Rahimi and Recht, 2007); ``x`` is an array column of length ``dim``. The random
-    matrix is a fixed literal drawn from ``seed``."""
+    matrix is drawn from ``seed``; the projection is one NumPy product per Arrow batch."""
     rng = np.random.default_rng(seed)
-    W = rng.normal(0.0, math.sqrt(2 * gamma), size=(out_dim, dim))
+    W = rng.normal(0.0, math.sqrt(2 * gamma), size=(dim, out_dim))
     b = rng.uniform(0, 2 * math.pi, size=out_dim)
     scale = math.sqrt(2.0 / out_dim)
-    feats = []
-    for d in range(out_dim):
-        lin = F.lit(float(b[d]))
-        for j in range(dim):
-            lin = lin + x[j] * float(W[d, j])
-        feats.append(F.cos(lin) * scale)
-    return array_to_vector(F.array(*feats))
+
+    def project(batch: pd.Series) -> pd.Series:
+        X = np.stack(batch.to_numpy()) if len(batch) else np.zeros((0, dim))
+        return pd.Series(list(scale * np.cos(X @ W + b)))
+    return array_to_vector(F.pandas_udf(project, T.ArrayType(T.DoubleType()))(x))
 
 
 # ------------------------------------------------------------------ metrics

@@ -197,7 +197,7 @@ def balance_quartile_classifier(spark: SparkSession, data_dir: str) -> DataFrame
                         & F.col("age").between(18, 99) & F.col("education").between(5, 20))
     train, test = _split(rows)
     clf = OneVsRest(classifier=GBTClassifier(maxIter=10, maxDepth=3, seed=SEED), labelCol="label",
-                    featuresCol="features", predictionCol="pred")
+                    featuresCol="features", predictionCol="pred", parallelism=4)
     model = Pipeline(stages=feature_stages(WIDE_INPUTS) + [clf]).fit(train.withColumn("label", F.col("bin").cast("double")))
     out = model.transform(test)
     return out.select("applicant_id", "bin", F.col("pred").cast("int").alias("predicted"))
@@ -219,7 +219,7 @@ def kernel_regression(spark: SparkSession, data_dir: str, gamma: float = 0.1, co
     rff = lambda df: scaler.transform(df).withColumn(
         "features", random_fourier_features(F.array(*zs), len(zs), gamma, components, SEED)).withColumn(
         "balance_d", F.col("balance").cast("double"))
-    model = LinearRegression(labelCol="balance_d", loss="huber", regParam=1e-4, maxIter=200).fit(rff(train))
+    model = LinearRegression(labelCol="balance_d", loss="huber", regParam=1e-4, maxIter=100).fit(rff(train))
     out = model.transform(rff(test))
     return out.select("applicant_id", "balance", F.col("prediction").alias("predicted"))
 
