@@ -251,20 +251,19 @@ def similar_claims(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("account").alias("s_account"), F.col("operator_reason").alias("s_reason"),
         F.col("referral_source").alias("similar_source"), F.col("amount").alias("similar_amount"),
         F.col("created_at").alias("s_created"))
-    # Main rows with a NULL account or reason can never match. They bypass the shuffle:
-    # in a left join all NULL keys would hash into one partition.
-    keyed = F.col("account").isNotNull() & F.col("reason").isNotNull()
-    cond = ((main["account"] == sim["s_account"]) & (main["reason"] == sim["s_reason"])
-            & (sim["s_created"] > main["main_created"]))
-    j = main.where(keyed).join(sim, cond, "left")
-    cols = ["main_claim_id", "main_payout_id", "account", "main_amount", "similar_claim_id",
-            "similar_payout_id", "similar_source", "similar_amount"]
-    lone = main.where(~keyed).select(
-        "main_claim_id", "main_payout_id", "account", "main_amount",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("similar_claim_id", "long"), ("similar_payout_id", "long"),
-                                                     ("similar_source", "string"), ("similar_amount", "double"))])
-    both = j.select(*cols).unionByName(lone)
-    return both.withColumn("amount_gap", F.abs(F.col("main_amount") - F.col("similar_amount")))
+    # Main rows with a NULL account or reason can never match. In a shuffled join all NULL
+    # keys would hash into one partition, so they get a unique key that no similar row
+    # has ("0" + payout id; real keys are prefixed "1") and spread like any other row.
+    key = lambda c, pid: F.when(F.col(c).isNotNull(), F.concat(F.lit("1"), F.col(c))).otherwise(
+        F.concat(F.lit("0"), F.col(pid).cast("string")))
+    main = main.withColumn("_k1", key("account", "main_payout_id")).withColumn("_k2", key("reason", "main_payout_id"))
+    sim = sim.withColumn("_s1", F.concat(F.lit("1"), F.col("s_account"))).withColumn(
+        "_s2", F.concat(F.lit("1"), F.col("s_reason")))
+    cond = (main["_k1"] == sim["_s1"]) & (main["_k2"] == sim["_s2"]) & (sim["s_created"] > main["main_created"])
+    j = main.join(sim, cond, "left")
+    return j.select("main_claim_id", "main_payout_id", "account", "main_amount", "similar_claim_id",
+                    "similar_payout_id", "similar_source", "similar_amount",
+                    F.abs(F.col("main_amount") - F.col("similar_amount")).alias("amount_gap"))
 
 
 def similar_claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
