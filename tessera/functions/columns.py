@@ -68,3 +68,10 @@ def normal_draw(seed: int, *parts: str | Column) -> Column:
     u1 = unit_uniform(seed, F.lit("a"), *parts)
     u2 = unit_uniform(seed, F.lit("b"), *parts)
     return F.sqrt(-2.0 * F.log(1.0 - u1)) * F.cos(2.0 * 3.141592653589793 * u2)
+
+
+def share_of(count: str | Column, fraction: float, up: bool = False) -> Column:
+    """``floor`` (or ``ceil``) of ``fraction * count`` in exact decimal arithmetic: in
+    doubles 0.7 * 2730 is 1910.99..., which would floor to one row too few."""
+    exact = col_(count).cast("decimal(20,0)") * F.lit(repr(float(fraction))).cast("decimal(20,12)")
+    return (F.ceil(exact) if up else F.floor(exact)).cast("long")

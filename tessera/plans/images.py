@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import normal_draw, unit_uniform
+from tessera.functions.columns import normal_draw, share_of, unit_uniform
 from tessera.operators.neighbors import k_nearest, pairs_within
 from tessera.operators.ordering import with_position
 from tessera.session import cut_lineage, scratch_path
@@ -101,7 +101,7 @@ def stratified_validation_split(spark: SparkSession, data_dir: str, fraction: fl
     """Exactly ``floor(fraction n)`` images of each label held out for validation (a seeded
     hash decides which), the rest train."""
     p = _label_positions(valid_images(spark, data_dir), unit_uniform(SEED, "image_id"))
-    split = F.when(F.col("_rank") < F.floor(F.col("_n") * fraction), "validation").otherwise("train")
+    split = F.when(F.col("_rank") < share_of("_n", fraction), "validation").otherwise("train")
     return p.select("image_id", "label", split.alias("split"))
 
 
@@ -514,3 +514,15 @@ def transfer_head(spark: SparkSession, data_dir: str, per_class: int = 100) -> D
     out = model.transform(rest)
     return out.select("vec_id", "label", F.col("prediction").cast("int").alias("predicted"),
                       F.array_max(vector_to_array("probability")).alias("probability"))
+
+
+KNN_IMAGE_CLASSIFY_SQL = """
+WITH v AS (SELECT image_id, label, list_transform(pixels, lambda p: p / 255.0) AS x FROM image_samples
+           WHERE label IS NOT NULL AND len(pixels) = height * width * channels),
+d AS (SELECT q.image_id AS qid, q.label AS qlabel, t.image_id AS tid, t.label AS tlabel, list_distance(q.x, t.x) AS dist
+      FROM v q, v t WHERE q.image_id % 5 = 0 AND t.image_id % 5 <> 0),
+k AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY dist, tid) AS rk FROM d),
+votes AS (SELECT qid, qlabel, tlabel, count(*) AS n FROM k WHERE rk <= 5 GROUP BY qid, qlabel, tlabel),
+best AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY n DESC, tlabel) AS r FROM votes)
+SELECT qid AS image_id, qlabel AS label, tlabel AS predicted FROM best WHERE r = 1
+"""

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import share_of
 from tessera.operators import indicators as ind
 from tessera.operators.bars import by_ticker, daily_bars, previous, quote_problems
 from tessera.sources.store import export_csv, write_parquet
@@ -181,8 +182,8 @@ def chronological_split(spark: SparkSession, data_dir: str, test: float = 0.1, v
     # The ranking runs over the trading calendar (one row per day), not over bars.
     ranked = days.select("day", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("day").desc())).alias("from_end"),
                          F.count("*").over(Window.partitionBy(F.lit(0))).alias("n"))
-    n_test = F.floor(F.col("n") * test)
-    n_val = F.floor(F.col("n") * validation)
+    n_test = share_of("n", test)
+    n_val = share_of("n", validation)
     split = (F.when(F.col("from_end") <= n_test, "test")
              .when(F.col("from_end") <= n_test + n_val, "validation").otherwise("train"))
     return b.join(ranked.select("day", split.alias("split")), "day").select("ticker", "day", "split")
@@ -193,8 +194,8 @@ def _per_ticker_splits(b: DataFrame, train: float = 0.7, validation: float = 0.2
     pos = F.row_number().over(w)
     n = F.count("*").over(Window.partitionBy("ticker"))
     b = b.withColumn("_pos", pos).withColumn("_n", n)
-    n_tr = F.floor(F.col("_n") * train)
-    n_va = F.floor(F.col("_n") * validation)
+    n_tr = share_of("_n", train)
+    n_va = share_of("_n", validation)
     split = F.when(F.col("_pos") <= n_tr, "train").when(F.col("_pos") <= n_tr + n_va, "validation").otherwise("test")
     return b.withColumn("split", split)
 
@@ -363,3 +364,17 @@ w AS (SELECT ticker, day, list(close) OVER (PARTITION BY ticker ORDER BY day ROW
              lead(close) OVER (PARTITION BY ticker ORDER BY day) AS label FROM bars)
 SELECT ticker, day, inputs, label FROM w WHERE len(inputs) = 60 AND label IS NOT NULL
 """
+
+SEQUENCE_DATASET_EXPORT_SQL = f"""
+WITH {BARS_SQL},
+p AS (SELECT ticker, day, close, row_number() OVER (PARTITION BY ticker ORDER BY day) AS pos,
+             count(*) OVER (PARTITION BY ticker) AS n FROM bars),
+s AS (SELECT *, CASE WHEN pos <= floor(0.7 * n) THEN 'train' WHEN pos <= floor(0.7 * n) + floor(0.2 * n) THEN 'validation'
+                     ELSE 'test' END AS split FROM p),
+b AS (SELECT ticker, min(close) AS lo, max(close) AS hi FROM s WHERE split = 'train' GROUP BY ticker HAVING max(close) > min(close)),
+sc AS (SELECT s.ticker, s.split, s.day, (s.close - b.lo) / (b.hi - b.lo) AS scaled FROM s JOIN b USING (ticker)),
+w AS (SELECT ticker, split, day AS start_day,
+             list(scaled) OVER (PARTITION BY ticker, split ORDER BY day ROWS BETWEEN CURRENT ROW AND 73 FOLLOWING) AS seq
+      FROM sc)
+SELECT ticker, split, start_day, seq[1:50] AS inputs, seq[51:74] AS labels FROM w WHERE len(seq) = 74
+"""

@@ -157,3 +157,9 @@ def test_components_on_long_chain(spark):
     got = {r.id: r.comp for r in I._components(spark, e, nodes).collect()}
     assert all(got[i] == 200 for i in range(200, 400))
     assert got[1001] == got[1002] == 1000 and got[5000] == 5000
+
+
+def test_knn_matches_sql(spark, sf001, odd_dir):
+    from tests.oracle import assert_same
+    for d in (sf001, odd_dir):
+        assert_same(I.knn_image_classify(spark, d), d, I.KNN_IMAGE_CLASSIFY_SQL, ["image_id"])

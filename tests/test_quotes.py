@@ -154,3 +154,9 @@ def test_sequence_export_and_rl_feed(spark, sf001, scratch):
     feed = Q.rl_window_feed(spark, sf001).collect()
     assert feed and all(len(r.close_rel) == 50 and r.close_rel[-1] == 1.0 for r in feed)
     assert all(-10 <= v <= 10 for r in feed for v in r.volume_z)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_sequence_windows_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(Q.sequence_dataset_export(spark, d), d, Q.SEQUENCE_DATASET_EXPORT_SQL, ["ticker", "split", "start_day"])
