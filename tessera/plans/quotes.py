@@ -378,3 +378,19 @@ w AS (SELECT ticker, split, day AS start_day,
       FROM sc)
 SELECT ticker, split, start_day, seq[1:50] AS inputs, seq[51:74] AS labels FROM w WHERE len(seq) = 74
 """
+
+RL_WINDOW_FEED_SQL = f"""
+WITH {BARS_SQL},
+b AS (SELECT ticker, day, nullif(open, 0) AS open, high, low, close, volume,
+             avg(volume) OVER (PARTITION BY ticker) AS mv, stddev_pop(volume) OVER (PARTITION BY ticker) AS sv FROM bars),
+z AS (SELECT *, CASE WHEN sv = 0 THEN 0.0 ELSE greatest(-10.0, least(10.0, (volume - mv) / sv)) END AS vz FROM b),
+w AS (SELECT ticker, day, close,
+             list({{'o': open, 'h': high, 'l': low, 'c': close, 'v': vz}})
+               OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS win
+      FROM z)
+SELECT ticker, day,
+       list_transform(win, lambda e: e.o / close) AS open_rel, list_transform(win, lambda e: e.h / close) AS high_rel,
+       list_transform(win, lambda e: e.l / close) AS low_rel, list_transform(win, lambda e: e.c / close) AS close_rel,
+       list_transform(win, lambda e: e.v) AS volume_z
+FROM w WHERE len(win) = 50
+"""

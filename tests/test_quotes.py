@@ -160,3 +160,9 @@ def test_sequence_export_and_rl_feed(spark, sf001, scratch):
 def test_sequence_windows_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(Q.sequence_dataset_export(spark, d), d, Q.SEQUENCE_DATASET_EXPORT_SQL, ["ticker", "split", "start_day"])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_rl_feed_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(Q.rl_window_feed(spark, d), d, Q.RL_WINDOW_FEED_SQL, ["ticker", "day"])
