@@ -394,3 +394,17 @@ SELECT ticker, day,
        list_transform(win, lambda e: e.v) AS volume_z
 FROM w WHERE len(win) = 50
 """
+
+_EWM_LEVEL = """{name} AS (SELECT a.ticker, a.day, a.pos,
+       sum(pow({d}, a.pos - b.pos) * b.v) / sum(pow({d}, a.pos - b.pos)) AS v
+  FROM {src} a JOIN {src} b ON a.ticker = b.ticker AND b.pos <= a.pos GROUP BY a.ticker, a.day, a.pos)"""
+
+QUOTE_TRIX_SQL = f"""
+WITH {BARS_SQL},
+p AS (SELECT ticker, day, close AS v, row_number() OVER (PARTITION BY ticker ORDER BY day) AS pos FROM bars),
+{_EWM_LEVEL.format(name="e1", d="(14.0 / 15.0)", src="p")},
+{_EWM_LEVEL.format(name="e2", d="(14.0 / 15.0)", src="e1")},
+{_EWM_LEVEL.format(name="e3", d="(14.0 / 15.0)", src="e2")},
+{_EWM_LEVEL.format(name="sg", d="(9.0 / 10.0)", src="e3")}
+SELECT e3.ticker, e3.day, e3.v AS trix, sg.v AS signal FROM e3 JOIN sg USING (ticker, day)
+"""

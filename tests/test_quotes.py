@@ -166,3 +166,8 @@ def test_sequence_windows_match_sql(spark, request, which):
 def test_rl_feed_matches_sql(spark, request, which):
     d = request.getfixturevalue(which)
     assert_same(Q.rl_window_feed(spark, d), d, Q.RL_WINDOW_FEED_SQL, ["ticker", "day"])
+
+
+def test_trix_matches_sql(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_same(Q.quote_trix(spark, d), d, Q.QUOTE_TRIX_SQL, ["ticker", "day"])
