@@ -408,3 +408,19 @@ p AS (SELECT ticker, day, close AS v, row_number() OVER (PARTITION BY ticker ORD
 {_EWM_LEVEL.format(name="sg", d="(9.0 / 10.0)", src="e3")}
 SELECT e3.ticker, e3.day, e3.v AS trix, sg.v AS signal FROM e3 JOIN sg USING (ticker, day)
 """
+
+QUOTE_STOCH_RSI_SQL = f"""
+WITH {BARS_SQL},
+p AS (SELECT ticker, day, close - lag(close) OVER w AS ch, row_number() OVER w AS pos
+      FROM bars WINDOW w AS (PARTITION BY ticker ORDER BY day)),
+g AS (SELECT a.ticker, a.day, a.pos, count(b.ch) AS nch,
+             sum(pow(13.0 / 14.0, a.pos - b.pos) * greatest(b.ch, 0)) / sum(pow(13.0 / 14.0, a.pos - b.pos)) AS u,
+             sum(pow(13.0 / 14.0, a.pos - b.pos) * greatest(-b.ch, 0)) / sum(pow(13.0 / 14.0, a.pos - b.pos)) AS dn
+      FROM p a LEFT JOIN p b ON a.ticker = b.ticker AND b.pos <= a.pos AND b.ch IS NOT NULL
+      GROUP BY a.ticker, a.day, a.pos),
+r AS (SELECT ticker, day, CASE WHEN nch >= 14 AND u + dn <> 0 THEN 100 * u / (u + dn) END AS rsi FROM g)
+SELECT ticker, day, rsi,
+       CASE WHEN count(rsi) OVER w = 14 AND max(rsi) OVER w > min(rsi) OVER w
+            THEN (rsi - min(rsi) OVER w) / (max(rsi) OVER w - min(rsi) OVER w) END AS stoch_rsi
+FROM r WINDOW w AS (PARTITION BY ticker ORDER BY day ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+"""

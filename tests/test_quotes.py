@@ -171,3 +171,8 @@ def test_rl_feed_matches_sql(spark, request, which):
 def test_trix_matches_sql(spark, sf001, odd_dir):
     for d in (sf001, odd_dir):
         assert_same(Q.quote_trix(spark, d), d, Q.QUOTE_TRIX_SQL, ["ticker", "day"])
+
+
+def test_stoch_rsi_matches_sql(spark, sf001, odd_dir):
+    for d in (sf001, odd_dir):
+        assert_same(Q.quote_stoch_rsi(spark, d), d, Q.QUOTE_STOCH_RSI_SQL, ["ticker", "day"])
