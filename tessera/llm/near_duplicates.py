@@ -16,7 +16,7 @@ sizes. Pairs that survive are verified on the texts. Equal sets are joined as on
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,12 @@ from tessera.sources.tables import read_table
 #: Ratio of the largest to the smallest set of a band.
 BAND_RATIO = 1.5
 #: Documents that share a block name before the name counts as common wording.
-COMMON_NAME = 256
-_SETS = ("doc long, version int, n_shingles int, set_a long, set_b long, "
-         "bands array<struct<band:int, names:array<long>, sketch:array<long>>>")
-_BANDS = pa.list_(pa.struct([("band", pa.int32()), ("names", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))]))
+COMMON_NAME = 24
+#: Bits of the filter that keeps texts without a near partner out of a join; only speed depends on it.
+FILTER_BITS = 1 << 22
+_SETS = "doc long, version int, n_shingles int, node long, sketches array<struct<band:int, sketch:array<long>>>"
+_SKETCHES = pa.list_(pa.struct([("band", pa.int32()), ("sketch", pa.list_(pa.int64()))]))
+_NAMES = "node long, band int, names array<long>"
 
 
 def _bands(percent: int) -> list[tuple[int, int, int]]:
@@ -43,7 +45,7 @@ def _bands(percent: int) -> list[tuple[int, int, int]]:
     while low < 1 << 31:
         high = max(low, int(low * BAND_RATIO))
         differ = (100 - percent) * 2 * high // (100 + percent)
-        spare = differ // 20 + 2 if differ else 0
+        spare = differ // 5 + 2 if differ else 0
         found.append((low, differ + 1 + spare, spare))
         low = high + 1
     return found
@@ -71,40 +73,63 @@ def _fold(values: np.ndarray, where: np.ndarray, size: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def signature(shingles: np.ndarray, percent: int, bands: list[tuple[int, int, int]]) -> list[dict]:
-    """Block names and parity sketch of a set, for each band in which it can have partners."""
-    own = bisect_right(bands, (len(shingles), 1 << 40)) - 1
-    out = []
-    for band in range(own, len(bands)):
-        low, blocks, _ = bands[band]
-        if band > own and 100 * len(shingles) < percent * low:
-            break
-        scattered = mix(shingles + np.uint64(band + 1))
-        names = _fold(scattered, (shingles >> np.uint64(32)) % np.uint64(blocks), blocks)
-        words = max(1, low // 32)
-        bit = scattered % np.uint64(64 * words)
-        sketch = _fold(np.uint64(1) << (bit & np.uint64(63)), bit >> np.uint64(6), words)
-        out.append({"band": band, "names": names, "sketch": sketch})
-    return out
+def own_bands(size: int, percent: int, bands: list[tuple[int, int, int]]) -> Iterator[int]:
+    """Bands in which a set of this size can have partners: its own, and the next if near enough."""
+    own = bisect_right(bands, (size, 1 << 40)) - 1
+    yield own
+    if 100 * size >= percent * bands[own + 1][0]:
+        yield own + 1
+
+
+def block_names(shingles: np.ndarray, band: int, blocks: int) -> np.ndarray:
+    """XOR of the hashes in each of a band's blocks."""
+    return _fold(mix(shingles + np.uint64(band + 1)), (shingles >> np.uint64(32)) % np.uint64(blocks), blocks)
+
+
+def parity_sketch(shingles: np.ndarray, band: int, low: int) -> np.ndarray:
+    """Parities of the elements in about two bits for each element of the band's smallest set."""
+    words = max(1, low // 32)
+    bit = mix(shingles + np.uint64(band + 1)) % np.uint64(64 * words)
+    return _fold(np.uint64(1) << (bit & np.uint64(63)), bit >> np.uint64(6), words)
+
+
+def set_name(shingles: np.ndarray) -> int:
+    """One 64-bit name for a whole set."""
+    both = np.array([np.bitwise_xor.reduce(mix(shingles)) ^ np.uint64(len(shingles)), shingles.sum(dtype=np.uint64)])
+    return int(sequences(both, 2).view(np.int64)[0]) if len(shingles) else 0
 
 
 def _set_rows(length: int, percent: int):
-    all_bands = _bands(percent)
+    bands = _bands(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, to in slices(batch["text"]):
                 part = batch.slice(row, to - row)
-                sizes, a, b, bands = [], [], [], []
+                sizes, nodes, sketches = [], [], []
                 for shingles in shingle_sets(part["text"], length):
                     sizes.append(len(shingles))
-                    a.append(int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64)) if len(shingles) else 0)
-                    b.append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
-                    bands.append(signature(shingles, percent, all_bands) if len(shingles) else [])
+                    nodes.append(set_name(shingles))
+                    sketches.append([{"band": b, "sketch": parity_sketch(shingles, b, bands[b][0])}
+                                     for b in own_bands(len(shingles), percent, bands)] if len(shingles) else [])
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc"], part["version"], pa.array(sizes, pa.int32()), pa.array(a, pa.int64()),
-                     pa.array(b, pa.int64()), pa.array(bands, _BANDS)],
-                    ["doc", "version", "n_shingles", "set_a", "set_b", "bands"])
+                    [part["doc"], part["version"], pa.array(sizes, pa.int32()), pa.array(nodes, pa.int64()),
+                     pa.array(sketches, _SKETCHES)], ["doc", "version", "n_shingles", "node", "sketches"])
+    return run
+
+
+def _name_rows(length: int, percent: int):
+    bands = _bands(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, to in slices(batch["text"]):
+                rows = [(set_name(s), b, block_names(s, b, bands[b][1]))
+                        for s in shingle_sets(batch["text"].slice(row, to - row), length) if len(s)
+                        for b in own_bands(len(s), percent, bands)]
+                nodes, own, names = zip(*rows) if rows else ((), (), ())
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(own, pa.int32()),
+                                                  pa.array(names, pa.list_(pa.int64()))], ["node", "band", "names"])
     return run
 
 
@@ -120,10 +145,29 @@ def _similar(length: int, percent: int):
     return similar
 
 
+def _with_partner(pairs: DataFrame) -> Callable[[Column], Column]:
+    """Condition that holds for every hashed text of a pair, and for few others (a Bloom filter of one hash)."""
+    keys = F.explode(F.array(*(F.xxhash64(f"doc_{k}", f"version_{k}") for k in "ab")))
+    bit = pairs.select(keys.alias("key")).select((F.pmod("key", F.lit(FILTER_BITS)) + 1).alias("bit"))
+    parts = bit.groupBy(F.bitmap_bucket_number("bit").alias("part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    found = np.zeros(FILTER_BITS + (1 << 15), bool)
+    for r in parts:
+        begin = (r["part"] - 1) << 15
+        found[begin:begin + (1 << 15)] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")
+    found = np.packbits(found)
+
+    def test(keys: pa.Array) -> pa.Array:
+        at = keys.to_numpy() % FILTER_BITS
+        return pa.array((found[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+
+    return F.arrow_udf(test, "boolean")
+
+
 def _verified(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: DataFrame, length: int,
               percent: int) -> DataFrame:
-    """Pairs (a, b, band) of set ids that are similar: first by size and sketch, then by text."""
-    one = sets.select("node", "doc", "version", "n_shingles", F.explode("bands").alias("s")) \
+    """Pairs (a, b) of sets that are similar: first by size and sketch, then by text."""
+    one = sets.select("node", "doc", "version", "n_shingles", F.explode("sketches").alias("s")) \
         .select("node", "doc", "version", "n_shingles", F.col("s.band").alias("band"), F.col("s.sketch").alias("sketch"))
     side = {k: one.select([F.col(c).alias(c if c == "band" else f"{c}_{k}" if c != "node" else k) for c in one.columns])
             for k in "ab"}
@@ -133,26 +177,26 @@ def _verified(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: Dat
     near = pairs.join(side["a"], ["a", "band"]).join(side["b"], ["b", "band"]).filter(
         (F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
         & (far * (100 + percent) <= total * (100 - percent)))
-    near = near.select("a", "b", "doc_a", "version_a", "doc_b", "version_b").distinct()
+    near = cut_lineage(spark, near.select("a", "b", "doc_a", "version_a", "doc_b", "version_b").distinct(), "near-pairs")
+    texts = texts.filter(_with_partner(near)(F.xxhash64("doc", "version")))
     for k in "ab":
-        text = texts.dropDuplicates(["doc", "version"]).select(*(F.col(c).alias(f"{c}_{k}") for c in texts.columns))
-        near = near.join(text, [f"doc_{k}", f"version_{k}"])
+        near = near.join(texts.select(*(F.col(c).alias(f"{c}_{k}") for c in texts.columns)), [f"doc_{k}", f"version_{k}"])
     same = F.arrow_udf(_similar(length, percent), "boolean")("text_a", "text_b")
     return cut_lineage(spark, near.withColumn("same", same).filter("same").select("a", "b"), "similar-pairs")
 
 
-def _blocks(spark: SparkSession, sets: DataFrame, percent: int) -> DataFrame:
+def _blocks(spark: SparkSession, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Sets by the block names they share with others: columns node, band, name, low, n.
 
     A similar pair agrees in more blocks than the band's spare ones. A set with no more
     common names than that meets all its partners elsewhere, so its rows there are dropped.
     """
     same = Window.partitionBy("band", "name")
-    rows = sets.select("node", F.explode("bands").alias("s")) \
-        .select("node", F.col("s.band").alias("band"), F.posexplode("s.names").alias("block", "name")) \
-        .withColumn("name", F.col("name").bitwiseXOR(F.col("block"))) \
-        .withColumns({"n": F.count("*").over(same), "low": F.min("node").over(same)}).filter("n > 1").drop("block")
-    rows = cut_lineage(spark, rows, "shared-blocks")
+    rows = texts.select("text").mapInArrow(_name_rows(length, percent), _NAMES) \
+        .select("node", "band", F.posexplode("names").alias("block", "name")) \
+        .select("node", "band", F.col("name").bitwiseXOR(F.col("block")).alias("name")) \
+        .withColumns({"n": F.count("*").over(same), "low": F.min("node").over(same), "high": F.max("node").over(same)})
+    rows = cut_lineage(spark, rows.filter("low < high").drop("high").distinct(), "shared-blocks")
     common = rows.filter(F.col("n") > COMMON_NAME).groupBy("node", "band").agg(F.count("*").alias("met"))
     spare = F.element_at(F.array(*(F.lit(b[2]) for b in _bands(percent))), F.col("band") + 1)
     return rows.join(common, ["node", "band"], "left").filter((F.col("n") <= COMMON_NAME) | (F.col("met") > spare))
@@ -180,13 +224,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), text_hash(F.col("text")).alias("version"),
                         F.col("text").cast("binary").alias("text"))
     signed = cut_lineage(spark, texts.mapInArrow(_set_rows(length, percent), _SETS), "shingle-sets")
-    key = ["set_a", "set_b", "n_shingles"]
-    first = Window.partitionBy(*key).orderBy("doc", "version")
-    sets = signed.filter("n_shingles > 0 and doc is not null").withColumn("_k", F.row_number().over(first)) \
-        .filter("_k = 1").drop("_k").withColumn("node", F.monotonically_increasing_id())
+    sets = signed.filter("n_shingles > 0 and doc is not null").groupBy("node", "n_shingles") \
+        .agg(F.min(F.struct("doc", "version")).alias("first"), F.first("sketches").alias("sketches")) \
+        .select("node", "n_shingles", "first.*", "sketches")
     sets = cut_lineage(spark, sets, "distinct-sets")
-    blocks = _blocks(spark, sets, percent)
     texts = texts.filter("doc is not null")
+    blocks = _blocks(spark, texts, length, percent)
     stars = blocks.filter("node > low").select(F.col("low").alias("a"), F.col("node").alias("b"), "band").distinct()
     links = _verified(spark, stars, sets, texts, length, percent)
     roots = connected_components(spark, links)
@@ -199,12 +242,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     more = _verified(spark, apart.select("a", "b", "band").distinct(), sets, texts, length, percent)
     roots = connected_components(spark, links.unionByName(more))
 
-    classes = sets.select("node", *key, "doc", "version").join(roots, "node", "left") \
-        .withColumn("root", F.coalesce("root", "node"))
+    classes = sets.select("node", "doc", "version").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = classes.groupBy("root").agg(F.min(F.struct("doc", "version")).alias("first"))
-    classes = classes.join(firsts, "root").select(*key, "first")
+    classes = classes.join(firsts, "root").select("node", "first")
     own = F.coalesce("first", F.struct("doc", "version"))
-    return signed.select("doc", "version", *key).join(classes, key, "left").select(
+    return signed.select("doc", "version", "n_shingles", "node").join(classes, "node", "left").select(
         F.col("doc").alias("doc_id"), F.col("n_shingles").cast("long").alias("n_shingles"),
         F.when(F.col("doc").isNotNull(), own["doc"]).alias("component_id"), F.col("version").alias("text_hash"),
         F.coalesce(own == F.struct("doc", "version"), F.lit(True)).alias("is_first"))

@@ -8,7 +8,7 @@ without a table of names. Words of one run share a name and never form a pair.
 1. Two rounds cut every text into symbols of one to four words. In every window the symbol
    edge whose surrounding words hash lowest becomes an anchor. Windows with equal words
    have equal anchors, and a text has about one anchor for five words.
-2. Spark groups the anchors. Those found in one document only are dropped; that removes
+2. Texts that repeat an earlier one as a whole are set aside. Spark groups the others' anchors. Those found in one document only are dropped; that removes
    nearly all text that is not repeated.
 3. The windows around the remaining anchors are compared in full, by 96-bit hashes.
 """
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from tessera.sources.tables import read_table
 
 #: Words on the two sides of a symbol edge that decide whether it is one, and its hash.
 ANCHOR_WORDS = 6
+#: Marks a text that repeats an earlier one as a whole.
+WHOLE = -1
 _ANCHORS = "key long, doc long, tag int, at int"
 _WINDOWS = "key long, more int, doc long, tag int, at int"
 _CUT = "text string, n_words long, n_removed long"
@@ -82,6 +85,7 @@ def anchors(names: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarr
 def _anchor_rows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pc.and_(pc.is_null(batch["at"]), pc.is_valid(batch["doc"])))
             for row, to in slices(batch["text"]):
                 part = batch.slice(row, to - row)
                 words = split_words(part["text"])
@@ -102,7 +106,7 @@ def _window_rows(window: int):
                 part = batch.slice(row, to - row)
                 words = split_words(part["text"])
                 marks = part["at"]
-                text = np.repeat(np.arange(len(part)), marks.value_lengths().to_numpy())
+                text = np.repeat(np.arange(len(part)), marks.value_lengths().fill_null(0).to_numpy())
                 begin = words.first[text] + marks.flatten().to_numpy()
                 near = np.zeros(len(words.names), bool)
                 for k in range(reach):
@@ -132,6 +136,8 @@ def _cut(window: int):
             begin, end = words.first[i], words.first[i + 1]
             change = np.zeros(end - begin + 1, np.int64)
             starts = at.values.to_numpy()
+            if starts[0] == WHOLE:
+                starts = np.arange(max(0, end - begin - window + 1))
             np.add.at(change, starts, 1)
             np.add.at(change, np.minimum(starts + window, end - begin), -1)
             gone = np.cumsum(change[:-1]) > 0
@@ -151,6 +157,16 @@ def _shared(rows: DataFrame, key: list[str], kept: str) -> DataFrame:
     return rows.groupBy("doc", "tag").agg(F.collect_list("at").alias("at"))
 
 
+def _copies(keyed: DataFrame) -> DataFrame:
+    """Texts equal to an earlier document's, with ``WHOLE`` as their only mark."""
+    same = Window.partitionBy("a", "b")
+    return keyed.filter("doc_id is not null and text is not null") \
+        .select(F.col("doc_id").cast("long").alias("doc"), F.col("_tag").alias("tag"), F.xxhash64("text").alias("a"),
+                F.xxhash64("text", F.lit(1)).alias("b")) \
+        .withColumn("low", F.min("doc").over(same)).filter("doc > low").select("doc", "tag").distinct() \
+        .withColumn("at", F.array(F.lit(WHOLE)))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """Remove every word covered by a window of words that also starts in an earlier document.
 
@@ -165,19 +181,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     if window < ANCHOR_WORDS + 3:
         raise ValueError(f"window must be at least {ANCHOR_WORDS + 3} words")
-    version = F.hash("text")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), version.alias("tag"),
-                        F.col("text").cast("binary").alias("text")).filter("doc is not null and text is not null")
-    marks = _shared(texts.mapInArrow(_anchor_rows(window), _ANCHORS), ["key"], "low < high")
-    windows = texts.join(marks, ["doc", "tag"]).mapInArrow(_window_rows(window), _WINDOWS)
-    covered = _shared(windows, ["key", "more"], "doc > low").select(
-        F.col("doc").alias("_doc"), F.col("tag").alias("_tag"), F.col("at").alias("_at"))
-    joined = docs.join(covered, (F.col("doc_id").cast("long") == F.col("_doc")) & (version == F.col("_tag")), "left")
-    cut = F.arrow_udf(_cut(window), _CUT)(F.col("text"), F.col("_at"))
-    kept = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    result = joined.withColumn("_cut", cut).select(*kept, "_cut.*")
-    order = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    return result.select(*order, "n_words", "n_removed")
+    docs = docs.drop("n_words", "n_removed")
+    keyed = docs.withColumn("_tag", F.hash("text"))
+
+    def marked(marks: DataFrame) -> DataFrame:
+        """Texts beside their marks. Always the same left join, so that Spark shuffles the texts once."""
+        marks = marks.select(F.col("doc").alias("_d"), F.col("tag").alias("_t"), "at")
+        return keyed.join(marks, (F.col("doc_id") == F.col("_d")) & (F.col("_tag") == F.col("_t")), "left").drop("_d", "_t")
+
+    def texts(marks: DataFrame) -> DataFrame:
+        return marked(marks).select(F.col("doc_id").cast("long").alias("doc"), F.col("_tag").alias("tag"),
+                                    F.col("text").cast("binary").alias("text"), "at")
+
+    copies = _copies(keyed)
+    marks = _shared(texts(copies).mapInArrow(_anchor_rows(window), _ANCHORS), ["key"], "low < high")
+    covered = _shared(texts(marks).mapInArrow(_window_rows(window), _WINDOWS), ["key", "more"], "doc > low")
+    covered = covered.unionByName(copies)
+    cut = F.arrow_udf(_cut(window), _CUT)(F.col("text"), F.col("at"))
+    kept = [F.col("_cut.text").alias(c) if c == "text" else F.col(c) for c in docs.columns]
+    return marked(covered).withColumn("_cut", cut).select(*kept, "_cut.n_words", "_cut.n_removed")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
