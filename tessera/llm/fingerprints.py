@@ -142,14 +142,16 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     heads = docs.join(wanted, keys).select("reader.*", "quarter", F.expr("left(text, quarter)").alias("head"))
     edited = F.expr("concat(left(text, length(text) - quarter), head)")
     both = docs.join(heads, keys).withColumn("edited", edited)
-    forms = both.select(*keys, F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), F.explode(F.array(
-        F.struct(F.lit(0).alias("form"), F.col("text").alias("text")),
-        F.struct(F.lit(1).alias("form"), F.col("edited").alias("text")))).alias("f"))
-    prints = fingerprint(forms.select(*keys, "edited_sha256", "f.*"), [*keys, "edited_sha256", "form"])
+    digest = F.sha2(F.col("edited").cast("binary"), 256)
+    forms = both.select(*keys, F.explode(F.array(
+        F.struct(F.lit("").alias("digest"), F.col("text").alias("text")),
+        F.struct(digest.alias("digest"), F.col("edited").alias("text")))).alias("f"))
+    prints = fingerprint(forms.select(*keys, "f.*"), [*keys, "digest"])
     prints = cut_lineage(spark, prints, "document-fingerprints")
 
-    own = prints.filter("form = 0").select(*keys, "edited_sha256", F.col("fingerprint").alias("own"))
-    changed = prints.filter("form = 1").select(*keys, F.col("fingerprint").alias("edited"))
+    own = prints.filter("digest = ''").select(*keys, F.col("fingerprint").alias("own"))
+    changed = prints.filter("digest != ''").select(*keys, F.col("digest").alias("edited_sha256"),
+                                                   F.col("fingerprint").alias("edited"))
     following = own.select(F.struct(*keys).alias("next_key"), F.col("own").alias("following"))
     after = order.select(*keys, F.struct("next.doc", "next.version").alias("next_key"))
     return own.join(changed, keys).join(after, keys).join(following, "next_key").join(sizes, keys) \

@@ -25,7 +25,7 @@ from tessera.sources.tables import read_table
 MAX_EXAMPLES = 20_000
 #: A term is kept if so many different examples hold it, if it divides the labels at this
 #: chi-square value, and if it is this much more frequent under one label than the other.
-LEAST_EXAMPLES, LEAST_CHI2, LEAST_RATIO = 10, 30.0, 3.0
+LEAST_EXAMPLES, LEAST_CHI2, LEAST_RATIO = 5, 40.0, 3.0
 NEIGHBOURS, BLOCK = 15, 64
 
 
