@@ -118,7 +118,8 @@ def binary_report(df: DataFrame, y: str, yhat: str) -> DataFrame:
 
 
 def multiclass_report(df: DataFrame, y: str, yhat: str) -> DataFrame:
-    """Macro and micro precision and recall over the classes seen in either column."""
+    """Macro and micro precision and recall over the classes seen in either column; a class
+    that is never predicted has precision 0."""
     cm = confusion_matrix(df, y, yhat)
     per = cm.select(F.explode(F.array(
         F.struct(F.col("actual").alias("cls"), F.lit("actual").alias("side"), "n", (F.col("actual") == F.col("predicted")).alias("hit")),
@@ -127,7 +128,7 @@ def multiclass_report(df: DataFrame, y: str, yhat: str) -> DataFrame:
         F.sum(F.when((F.col("side") == "actual") & F.col("hit"), F.col("n")).otherwise(0)).alias("tp"),
         F.sum(F.when(F.col("side") == "actual", F.col("n")).otherwise(0)).alias("support"),
         F.sum(F.when(F.col("side") == "pred", F.col("n")).otherwise(0)).alias("predicted"))
-    return cls.agg(F.avg(F.try_divide(F.col("tp").cast("double"), F.col("predicted"))).alias("macro_precision"),
+    return cls.agg(F.avg(F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("predicted")), F.lit(0.0))).alias("macro_precision"),
                    F.avg(F.try_divide(F.col("tp").cast("double"), F.col("support"))).alias("macro_recall"),
                    (F.sum("tp") / F.sum("predicted")).alias("micro_precision"),
                    (F.sum("tp") / F.sum("support")).alias("micro_recall"))

@@ -51,8 +51,11 @@ def k_nearest(queries: DataFrame, refs: DataFrame, k: int, id_col: str = "id", v
         Q, R = np.stack(qp["qx"].to_numpy()), np.stack(rp["rx"].to_numpy())
         rid = rp["rid"].to_numpy()
         approx = _dist2(Q, R)
-        m = min(len(rid), k + 8)
-        cand = np.argpartition(approx, m - 1, axis=1)[:, :m]
+        m = min(len(rid), k)
+        # All rows up to the k-th distance stay, with room for rounding, so ties are never cut.
+        room = 1e-9 * ((Q * Q).sum(1) + (R * R).sum(1).max()) + 1e-12
+        cand = [np.flatnonzero(row <= top) for row, top in
+                zip(approx, np.partition(approx, m - 1, axis=1)[:, m - 1] + room)]
         out_q, out_r, out_d, out_e = [], [], [], []
         for i, row in enumerate(cand):
             d = _exact2(Q[i][None, :], R[row])

@@ -3,7 +3,9 @@
 ``Window.orderBy`` without ``partitionBy`` moves every row into one task. Here the rows
 are range-partitioned on the ordering (Spark samples the bounds), numbered or summed
 inside each partition, and shifted by the totals of the earlier partitions - a table
-with one row per partition - the way ``zipWithIndex`` works.
+with one row per partition - the way ``zipWithIndex`` works. Range bounds are sampled, so
+two reads of the same plan may cut the rows differently; the partitioned rows are therefore
+written once, with their partition, before rows and totals are taken from them.
 """
 
 from __future__ import annotations
@@ -13,16 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 
 def _ranged(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    # An explicit partition count keeps adaptive execution from coalescing the range
-    # partitions, so partition ids are the same for every consumer of the shuffle.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, *order)
 
 
 def _with_offsets(ranged: DataFrame, local_cols: dict[str, F.Column], total_cols: dict[str, F.Column]) -> DataFrame:
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(ranged.sparkSession, ranged.withColumn("_pid", F.spark_partition_id()), "ordered")
     ranged = ranged.withColumns(local_cols)
     totals = ranged.groupBy("_pid").agg(*[v.alias(k) for k, v in total_cols.items()])
     before = Window.partitionBy(F.lit(0)).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -60,7 +60,7 @@ def feature_stages(numeric: list[str], out: str = "features") -> list:
 
 def rating_pipeline() -> Pipeline:
     gbt = GBTRegressor(featuresCol="features", labelCol="rating", predictionCol="predicted_rating",
-                       maxIter=20, maxDepth=4, stepSize=0.2, seed=SEED)
+                       maxIter=30, maxDepth=4, stepSize=0.2, seed=SEED)
     return Pipeline(stages=feature_stages(RATING_INPUTS) + [gbt])
 
 
@@ -144,7 +144,7 @@ def credit_limit_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     train = usable(_applicants(spark, data_dir), need_rating=True).where(F.col("applied_at") < F.lit(SPLIT_DAY)).persist()
     limit_stages = feature_stages(RATING_INPUTS + ["rating_in"], "limit_features") + [
         GBTRegressor(featuresCol="limit_features", labelCol="credit_limit", predictionCol="predicted_limit",
-                     maxIter=20, maxDepth=4, stepSize=0.2, seed=SEED)]
+                     maxIter=30, maxDepth=4, stepSize=0.2, seed=SEED)]
     # The two models are independent, so their fits run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
         f1 = pool.submit(rating_pipeline().fit, train)
@@ -219,7 +219,7 @@ def kernel_regression(spark: SparkSession, data_dir: str, gamma: float = 0.1, co
     rff = lambda df: scaler.transform(df).withColumn(
         "features", random_fourier_features(F.array(*zs), len(zs), gamma, components, SEED)).withColumn(
         "balance_d", F.col("balance").cast("double"))
-    model = LinearRegression(labelCol="balance_d", loss="huber", regParam=1e-4, maxIter=100).fit(rff(train))
+    model = LinearRegression(labelCol="balance_d", loss="huber", regParam=1e-4, maxIter=200).fit(rff(train))
     out = model.transform(rff(test))
     return out.select("applicant_id", "balance", F.col("prediction").alias("predicted"))
 

@@ -287,13 +287,13 @@ def cluster_count_selection(spark: SparkSession, data_dir: str, ks: range = rang
         "k", "ari", (F.col("k") == F.col("best")).alias("chosen"))
 
 
-def _components(spark: SparkSession, edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _components(spark: SparkSession, edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Connected components by minimum-label propagation with pointer jumping over
     ``edges`` (a, b); each node's label becomes the smallest id in its component. Each round's labels are written
     under the shared checkpoint root, so a lost executor never replays the history."""
     labels = nodes.select(F.col("id"), F.col("id").alias("comp"))
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    for _ in range(max_rounds):
+    while True:
         prop = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.min("comp").alias("nc"))
         new = labels.join(prop.withColumnRenamed("a", "id"), "id", "left").select(
             "id", F.least("comp", F.coalesce("nc", "comp")).alias("comp"))
@@ -491,7 +491,7 @@ def svm_classifier(spark: SparkSession, data_dir: str, kernels: tuple[str, ...]
                 return m
             tr, te = mapped(train), mapped(test)
         tr = tr.select("label_d", "features").persist()
-        svc = LinearSVC(regParam=1.0 / n_train, maxIter=25)
+        svc = LinearSVC(regParam=1.0 / n_train, maxIter=100)
         model = OneVsRest(classifier=svc, labelCol="label_d", parallelism=8).fit(tr)
         outs.append(model.transform(te).select("image_id", F.lit(kernel).alias("kernel"), "label",
                                                F.element_at(back, F.col("prediction").cast("int") + 1).alias("predicted")))

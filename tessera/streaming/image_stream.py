@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans.images import train_image_mlp
 from tessera.session import scratch_path
-from tessera.sources.tables import SCHEMAS
+from tessera.sources.tables import SCHEMAS, table_path
 
 
 def scored_stream(images: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
@@ -42,7 +42,6 @@ def image_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     and return the confident predictions (top probability at least 0.5)."""
     _, path = train_image_mlp(spark, data_dir)
     root = scratch_path(spark, "image-stream")
-    q = start_image_scoring(spark, data_dir, path, f"{root}/scored", f"{root}/checkpoint",
-                            file_glob="image_samples.parquet")
+    q = start_image_scoring(spark, f"{table_path(data_dir, 'image_samples')}*", path, f"{root}/scored", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/scored")

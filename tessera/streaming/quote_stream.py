@@ -17,7 +17,7 @@ from tessera.plans.ingest import ARRIVAL, BAR_KEYS, STORE_COLUMNS, quarantined
 from tessera.session import scratch_path
 from tessera.sources.pages import quote_candidates
 from tessera.sources.store import append_new
-from tessera.sources.tables import SCHEMAS
+from tessera.sources.tables import SCHEMAS, table_path
 
 
 def merge_batch(batch: DataFrame, store: str, quarantine: str) -> None:
@@ -49,9 +49,8 @@ def start_quote_stream(spark: SparkSession, pages_dir: str, store: str, quaranti
 def quote_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over ``quote_pages`` until it has consumed everything available and
     return the resulting bar store. Store, quarantine and checkpoint go to a fresh
-    folder under the shared checkpoint root."""
+    folder under the shared checkpoint root. The table may be one file or a folder of files."""
     root = scratch_path(spark, "quote-stream")
-    q = start_quote_stream(spark, data_dir, f"{root}/bars", f"{root}/quarantine", f"{root}/checkpoint",
-                           file_glob="quote_pages.parquet")
+    q = start_quote_stream(spark, f"{table_path(data_dir, 'quote_pages')}*", f"{root}/bars", f"{root}/quarantine", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/bars").select(*STORE_COLUMNS)
