@@ -186,7 +186,7 @@ def _verified(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: Dat
 
 
 def _blocks(spark: SparkSession, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Sets by the block names they share with others: columns node, band, name, low, n.
+    """Sets by the block names they share with others: columns node, band, name, low, high, n.
 
     A similar pair agrees in more blocks than the band's spare ones. A set with no more
     common names than that meets all its partners elsewhere, so its rows there are dropped.
@@ -196,7 +196,7 @@ def _blocks(spark: SparkSession, texts: DataFrame, length: int, percent: int) ->
         .select("node", "band", F.posexplode("names").alias("block", "name")) \
         .select("node", "band", F.col("name").bitwiseXOR(F.col("block")).alias("name")) \
         .withColumns({"n": F.count("*").over(same), "low": F.min("node").over(same), "high": F.max("node").over(same)})
-    rows = cut_lineage(spark, rows.filter("low < high").drop("high").distinct(), "shared-blocks")
+    rows = cut_lineage(spark, rows.filter("low < high").distinct(), "shared-blocks")
     common = rows.filter(F.col("n") > COMMON_NAME).groupBy("node", "band").agg(F.count("*").alias("met"))
     spare = F.element_at(F.array(*(F.lit(b[2]) for b in _bands(percent))), F.col("band") + 1)
     return rows.join(common, ["node", "band"], "left").filter((F.col("n") <= COMMON_NAME) | (F.col("met") > spare))
@@ -217,9 +217,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     keep; rows that repeat both are one document. Texts without words, and null texts, have no
     n-grams and stay alone, as do rows without a ``doc_id``.
 
-    Each shared block first links its sets to its smallest one. Only sets that are still
-    apart are then compared with each other, so a large group of copies costs one comparison
-    a copy.
+    Each shared block first links its sets to its smallest and its largest name. Only sets
+    that are still apart are then compared with each other, so a large group of copies costs
+    two comparisons a copy.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), text_hash(F.col("text")).alias("version"),
                         F.col("text").cast("binary").alias("text"))
@@ -230,15 +230,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     sets = cut_lineage(spark, sets, "distinct-sets")
     texts = texts.filter("doc is not null")
     blocks = _blocks(spark, texts, length, percent)
-    stars = blocks.filter("node > low").select(F.col("low").alias("a"), F.col("node").alias("b"), "band").distinct()
+    stars = blocks.select(F.explode(F.array("low", "high")).alias("end"), "node", "band") \
+        .select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b"), "band").filter("a < b").distinct()
     links = _verified(spark, stars, sets, texts, length, percent)
     roots = connected_components(spark, links)
 
     rooted = blocks.filter("n > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     same = Window.partitionBy("band", "name")
     rooted = rooted.withColumns({"r0": F.min("root").over(same), "r1": F.max("root").over(same)}).filter("r0 < r1")
-    left, right = (rooted.select("band", "name", "low", F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "ab")
-    apart = left.join(right, ["band", "name", "low"]).filter("a < b and root_a != root_b and a != low")
+    left, right = (rooted.select("band", "name", "low", "high", F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "ab")
+    apart = left.join(right, ["band", "name", "low", "high"]) \
+        .filter("a < b and root_a != root_b and a != low and b != high")
     more = _verified(spark, apart.select("a", "b", "band").distinct(), sets, texts, length, percent)
     roots = connected_components(spark, links.unionByName(more))
 
