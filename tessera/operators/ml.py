@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.columns import unit_uniform
 from tessera.operators.ordering import prefix_sums, with_position
+from tessera.operators.percentiles import percentile_report
 
 
 class _ScalerParams(HasInputCols, HasOutputCols):
@@ -95,10 +96,9 @@ def regression_metrics(df: DataFrame, y: str, yhat: str) -> DataFrame:
 
 def forecast_errors(df: DataFrame, y: str, yhat: str, by: list[str] = ()) -> DataFrame:
     """MAE, MAPE and median absolute percentage error."""
-    ape = F.abs((F.col(y) - F.col(yhat)) / F.col(y)) * 100
-    g = df.groupBy(*by) if by else df.groupBy()
-    return g.agg(F.avg(F.abs(F.col(y) - F.col(yhat))).alias("mae"), F.avg(ape).alias("mape"),
-                 F.median(ape).alias("mdape"))
+    errors = df.withColumn("_ape", F.abs((F.col(y) - F.col(yhat)) / F.col(y)) * 100)
+    return percentile_report(errors, by, "_ape", {0.5: "mdape"}, interpolate=True, aggs=[
+        F.avg(F.abs(F.col(y) - F.col(yhat))).alias("mae"), F.avg("_ape").alias("mape")])
 
 
 def confusion_matrix(df: DataFrame, y: str, yhat: str) -> DataFrame:

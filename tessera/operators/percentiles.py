@@ -7,10 +7,11 @@ rows. Here the k-th smallest value of a group is found in two distributed passes
 1. **profile** - one aggregation per group: the non-NULL count, ``percentile_approx``
    cut points (a bounded sketch that merges map-side, so a hot group is summarised on
    many executors), and any report aggregates the caller adds;
-2. **rank** - every value is tagged with the bucket between two cut points and ranked
-   inside its (group, bucket) window. A hot group is therefore sorted in ``buckets``
-   separate tasks. The first row of each bucket carries the bucket size; cumulative
-   bucket sizes (a tiny table) translate a group rank into (bucket, rank in bucket).
+2. **rank** - equal values are counted first (merging map-side, so a value that fills a
+   group becomes one row), then tagged with the bucket between two cut points and summed
+   up in order inside their (group, bucket) window. A hot group is therefore sorted in
+   ``buckets`` separate tasks. Cumulative bucket sizes (a tiny table) translate a group
+   rank into a rank in a bucket.
 
 The result is exact; only the bucket boundaries are approximate.
 """
@@ -26,21 +27,24 @@ from tessera.operators.joins import null_safe_join
 
 DEFAULT_BUCKETS = 64
 SKETCH_ACCURACY = 10_000
+WHOLE_TABLE = "_all"  # constant key that makes the whole table one group
 
 
 def _with_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
     if keys:
         return df, list(keys), False
-    return df.withColumn("_all", F.lit(1)), ["_all"], True
+    return df.withColumn(WHOLE_TABLE, F.lit(1)), [WHOLE_TABLE], True
 
 
 def profile_groups(df: DataFrame, keys: Sequence[str], value: str, aggs: Sequence[Column] = (),
                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """One aggregation: ``_n`` (non-NULL count of ``value``), ``_cuts`` and ``aggs``."""
     probs = [i / buckets for i in range(1, buckets)]
-    return df.groupBy(*keys).agg(
+    profile = df.groupBy(*keys).agg(
         F.count(value).alias("_n"),
         F.percentile_approx(value, probs, SKETCH_ACCURACY).alias("_cuts"), *aggs)
+    # Without keys the profile is one row, whatever the table's size.
+    return F.broadcast(profile) if list(keys) == [WHOLE_TABLE] else profile
 
 
 def rank_lookup(df: DataFrame, keys: Sequence[str], value: str, profile: DataFrame,
@@ -49,20 +53,22 @@ def rank_lookup(df: DataFrame, keys: Sequence[str], value: str, profile: DataFra
     smallest non-NULL ``value`` of the group. Ranks outside 1..n give no row."""
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    binned = null_safe_join(vals, profile.select(*keys, "_cuts"), keys).select(
-        *keys, "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b"))
-    w = Window.partitionBy(*keys, "_b").orderBy("_v")
-    ranked = binned.select(
-        *keys, "_b", "_v", F.row_number().over(w).alias("_local"),
-        F.count("*").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_cnt"))
-    hist = ranked.where(F.col("_local") == 1).select(*keys, "_b", "_cnt")
+    counted = vals.groupBy(*keys, "_v").agg(F.count("*").alias("_same"))
+    binned = null_safe_join(counted, profile.select(*keys, "_cuts"), keys).select(
+        *keys, "_v", "_same", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b"))
+    w = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = binned.select(*keys, "_b", "_v", "_same", F.sum("_same").over(w).alias("_upto"))
+    hist = binned.groupBy(*keys, "_b").agg(F.sum("_same").alias("_cnt"))
     cw = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_hi", F.sum("_cnt").over(cw)).withColumn("_lo", F.col("_hi") - F.col("_cnt"))
+    if keys == [WHOLE_TABLE]:
+        hist = F.broadcast(hist)  # one row a bucket
     targets = null_safe_join(ranks, hist, keys).where(
         (F.col("_lo") < F.col("_k")) & (F.col("_k") <= F.col("_hi"))
-    ).withColumn("_local", (F.col("_k") - F.col("_lo")).cast("int")).drop("_cnt", "_hi", "_lo")
-    got = null_safe_join(targets, ranked.select(*keys, "_b", "_local", "_v"), keys + ["_b", "_local"])
-    return got.drop("_b", "_local").withColumnRenamed("_v", "_value")
+    ).withColumn("_local", F.col("_k") - F.col("_lo")).drop("_cnt", "_hi", "_lo")
+    got = null_safe_join(targets, ranked, keys + ["_b"]).where(
+        (F.col("_upto") - F.col("_same") < F.col("_local")) & (F.col("_local") <= F.col("_upto")))
+    return got.drop("_b", "_local", "_same", "_upto").withColumnRenamed("_v", "_value")
 
 
 def _probs(probs: Sequence[float]) -> Column:
@@ -87,7 +93,7 @@ def discrete_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs:
     profile = profile_groups(df, keys, value, buckets=buckets)
     got = rank_lookup(df, keys, value, profile, _discrete_ranks(profile, keys, probs))
     out = got.select(*keys, "p", F.col("_value").alias(value))
-    return out.drop("_all") if added else out
+    return out.drop(WHOLE_TABLE) if added else out
 
 
 def percentile_report(df: DataFrame, keys: Sequence[str], value: str, names: dict[float, str],
@@ -122,4 +128,4 @@ def percentile_report(df: DataFrame, keys: Sequence[str], value: str, names: dic
         pick = [F.max(F.when(F.col("p") == p, F.col("_value"))).alias(n) for p, n in names.items()]
     wide = got.groupBy(*keys).agg(*pick)
     out = null_safe_join(profile.drop("_cuts"), wide, keys, "left").drop("_n")
-    return out.drop("_all") if added else out
+    return out.drop(WHOLE_TABLE) if added else out

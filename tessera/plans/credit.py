@@ -19,7 +19,7 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRe
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.ml import (PopulationStandardScaler, balanced_folds, multiclass_report,
+from tessera.operators.ml import (PopulationStandardScaler, balanced_folds, confusion_matrix, multiclass_report,
                                   random_fourier_features, regression_metrics)
 from tessera.plans.applicants import SPLIT_DAY, balance_bin, quartile_table
 from tessera.session import scratch_path
@@ -208,6 +208,11 @@ def balance_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return multiclass_report(balance_quartile_classifier(spark, data_dir), "bin", "predicted")
 
 
+def balance_class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test applicants of each balance class were predicted to be in each class."""
+    return confusion_matrix(balance_quartile_classifier(spark, data_dir), "bin", "predicted")
+
+
 def kernel_regression(spark: SparkSession, data_dir: str, gamma: float = 0.1, components: int = 200) -> DataFrame:
     """Balance regressed with a Huber loss on random Fourier features of the standardised
     inputs (an RBF kernel approximation standing in for support vector regression)."""

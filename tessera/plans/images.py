@@ -501,6 +501,12 @@ def svm_classifier(spark: SparkSession, data_dir: str, kernels: tuple[str, ...]
     return res
 
 
+def svm_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of test images that each kernel's classifier labels correctly."""
+    return svm_classifier(spark, data_dir).groupBy("kernel").agg(
+        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"))
+
+
 def transfer_head(spark: SparkSession, data_dir: str, per_class: int = 100) -> DataFrame:
     """Softmax head on stored embeddings, trained on the ``per_class`` smallest ids of each
     label, classifying every other row."""

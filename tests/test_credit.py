@@ -50,6 +50,7 @@ def test_other_models_run(spark, sf001):
     assert set(b.predicted) <= {0, 1, 2, 3}
     rep = C.balance_class_report(spark, sf001).first()
     assert 0 <= rep.micro_precision <= 1
+    assert C.balance_class_confusion(spark, sf001).agg({"n": "sum"}).first()[0] == len(b)
     k = C.kernel_regression(spark, sf001).toPandas()
     assert len(k) > 0 and k.predicted.notna().all()
 

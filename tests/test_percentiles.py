@@ -50,3 +50,20 @@ def test_global_percentiles(spark, skewed):
     vals = np.sort([v for _, v in rows if v is not None])
     got = {r.p: r.v for r in discrete_percentiles(df, [], "v", [0.5, 0.99]).collect()}
     assert got[0.5] == vals[math.ceil(0.5 * len(vals)) - 1]
+
+
+def test_frequent_value_and_no_keys(spark):
+    # Made-up data for the test: one value fills nine tenths of the table.
+    values = [0.0] * 9000 + [float(v) for v in range(-300, 700)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(8)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rep = percentile_report(df, [], "v", {0.01: "low", 0.5: "mid", 0.95: "high"}, interpolate=True)
+        assert "CartesianProduct" not in rep._jdf.queryExecution().toString()
+        assert tuple(rep.first()) == pytest.approx(tuple(np.quantile(values, [0.01, 0.5, 0.95])))
+        got = discrete_percentiles(df, [], "v", [0.02, 0.5])
+        assert "CartesianProduct" not in got._jdf.queryExecution().toString()
+        assert {r.p: r.v for r in got.collect()} == {0.02: np.sort(values)[199], 0.5: 0.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
