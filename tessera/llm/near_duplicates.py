@@ -30,23 +30,22 @@ from tessera.sources.tables import read_table
 
 #: Ratio of the largest to the smallest set of a band.
 BAND_RATIO = 1.5
-#: Documents that share a block name before the name counts as common wording.
-COMMON_NAME = 24
+#: Words of 64 bits to which sketches are folded for the first comparison; only speed depends on it.
+FOLDED = 4
 #: Bits of the filter that keeps texts without a near partner out of a join; only speed depends on it.
 FILTER_BITS = 1 << 22
 _SETS = "doc long, version int, n_shingles int, node long, sketches array<struct<band:int, sketch:array<long>>>"
 _SKETCHES = pa.list_(pa.struct([("band", pa.int32()), ("sketch", pa.list_(pa.int64()))]))
-_NAMES = "node long, band int, names array<long>"
+_NAMES = "node long, band int, spare int, names array<long>"
 
 
-def _bands(percent: int) -> list[tuple[int, int, int]]:
-    """Smallest set size, number of blocks and of spare blocks for each band."""
+def _bands(percent: int) -> list[tuple[int, int]]:
+    """Smallest set size and number of blocks for each band."""
     found, low = [], 1
     while low < 1 << 31:
         high = max(low, int(low * BAND_RATIO))
         differ = (100 - percent) * 2 * high // (100 + percent)
-        spare = differ // 5 + 2 if differ else 0
-        found.append((low, differ + 1 + spare, spare))
+        found.append((low, differ + 1 + (differ // 5 + 2 if differ else 0)))
         low = high + 1
     return found
 
@@ -73,7 +72,7 @@ def _fold(values: np.ndarray, where: np.ndarray, size: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def own_bands(size: int, percent: int, bands: list[tuple[int, int, int]]) -> Iterator[int]:
+def own_bands(size: int, percent: int, bands: list[tuple[int, int]]) -> Iterator[int]:
     """Bands in which a set of this size can have partners: its own, and the next if near enough."""
     own = bisect_right(bands, (size, 1 << 40)) - 1
     yield own
@@ -81,6 +80,12 @@ def own_bands(size: int, percent: int, bands: list[tuple[int, int, int]]) -> Ite
         yield own + 1
 
 
+def spare_blocks(size: int, band: int, percent: int, bands: list[tuple[int, int]]) -> int:
+    """Blocks in which a set agrees with every partner of the band, beyond the first one."""
+    largest = min(100 * size // percent, bands[band + 1][0] - 1)
+    return bands[band][1] - 1 - (100 - percent) * (size + largest) // (100 + percent)
+
+
 def block_names(shingles: np.ndarray, band: int, blocks: int) -> np.ndarray:
     """XOR of the hashes in each of a band's blocks."""
     return _fold(mix(shingles + np.uint64(band + 1)), (shingles >> np.uint64(32)) % np.uint64(blocks), blocks)
@@ -124,12 +129,13 @@ def _name_rows(length: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, to in slices(batch["text"]):
-                rows = [(set_name(s), b, block_names(s, b, bands[b][1]))
+                rows = [(set_name(s), b, spare_blocks(len(s), b, percent, bands), block_names(s, b, bands[b][1]))
                         for s in shingle_sets(batch["text"].slice(row, to - row), length) if len(s)
                         for b in own_bands(len(s), percent, bands)]
-                nodes, own, names = zip(*rows) if rows else ((), (), ())
-                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(own, pa.int32()),
-                                                  pa.array(names, pa.list_(pa.int64()))], ["node", "band", "names"])
+                nodes, own, spare, names = zip(*rows) if rows else ((), (), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes, pa.int64()), pa.array(own, pa.int32()), pa.array(spare, pa.int32()),
+                     pa.array(names, pa.list_(pa.int64()))], ["node", "band", "spare", "names"])
     return run
 
 
@@ -164,6 +170,12 @@ def _with_partner(pairs: DataFrame) -> Callable[[Column], Column]:
     return F.arrow_udf(test, "boolean")
 
 
+def _near_sizes_and_bits(left: str, right: str, differ: Column, percent: int) -> Column:
+    """Whether two sets may be similar, by their sizes and a lower bound of their difference."""
+    a, b = F.col(f"n_shingles_{left}"), F.col(f"n_shingles_{right}")
+    return (F.least(a, b) * 100 >= F.greatest(a, b) * percent) & (differ * (100 + percent) <= (a + b) * (100 - percent))
+
+
 def _verified(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: DataFrame, length: int,
               percent: int) -> DataFrame:
     """Pairs (a, b) of sets that are similar: first by size and sketch, then by text."""
@@ -173,10 +185,8 @@ def _verified(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: Dat
             for k in "ab"}
     far = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                       lambda total, x: total + x)
-    total = F.col("n_shingles_a") + F.col("n_shingles_b")
-    near = pairs.join(side["a"], ["a", "band"]).join(side["b"], ["b", "band"]).filter(
-        (F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-        & (far * (100 + percent) <= total * (100 - percent)))
+    near = pairs.join(side["a"], ["a", "band"]).join(side["b"], ["b", "band"]) \
+        .filter(_near_sizes_and_bits("a", "b", far, percent))
     near = cut_lineage(spark, near.select("a", "b", "doc_a", "version_a", "doc_b", "version_b").distinct(), "near-pairs")
     texts = texts.filter(_with_partner(near)(F.xxhash64("doc", "version")))
     for k in "ab":
@@ -186,20 +196,49 @@ def _verified(spark: SparkSession, pairs: DataFrame, sets: DataFrame, texts: Dat
 
 
 def _blocks(spark: SparkSession, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Sets by the block names they share with others: columns node, band, name, low, high, n.
+    """Sets by the block names they share with others: columns node, band, name, weight, hub.
 
-    A similar pair agrees in more blocks than the band's spare ones. A set with no more
-    common names than that meets all its partners elsewhere, so its rows there are dropped.
+    A set agrees with each partner in more blocks than its spare ones. It can thus leave that
+    many of its most common names and still meets every partner at another one, as long as
+    all sets rank the names alike.
+    ``weight`` tells how widely a set's names are shared; the hub of a name is its heaviest
+    set, in a group of edited copies the one nearest to their common origin.
     """
-    same = Window.partitionBy("band", "name")
+    same, own = Window.partitionBy("band", "name"), Window.partitionBy("node", "band")
     rows = texts.select("text").mapInArrow(_name_rows(length, percent), _NAMES) \
-        .select("node", "band", F.posexplode("names").alias("block", "name")) \
-        .select("node", "band", F.col("name").bitwiseXOR(F.col("block")).alias("name")) \
+        .select("node", "band", "spare", F.posexplode("names").alias("block", "name")) \
+        .select("node", "band", "spare", F.col("name").bitwiseXOR(F.col("block")).alias("name")) \
         .withColumns({"n": F.count("*").over(same), "low": F.min("node").over(same), "high": F.max("node").over(same)})
-    rows = cut_lineage(spark, rows.filter("low < high").distinct(), "shared-blocks")
-    common = rows.filter(F.col("n") > COMMON_NAME).groupBy("node", "band").agg(F.count("*").alias("met"))
-    spare = F.element_at(F.array(*(F.lit(b[2]) for b in _bands(percent))), F.col("band") + 1)
-    return rows.join(common, ["node", "band"], "left").filter((F.col("n") <= COMMON_NAME) | (F.col("met") > spare))
+    rows = cut_lineage(spark, rows.filter("low < high").drop("low", "high").distinct(), "shared-blocks")
+    return rows.withColumns({"rank": F.row_number().over(own.orderBy(F.desc("n"), "name")), "weight": F.sum("n").over(own)}) \
+        .filter("rank > spare") \
+        .withColumn("hub", F.max(F.struct("weight", "node")).over(same)["node"]) \
+        .select("node", "band", "name", "weight", "hub")
+
+
+def _apart(blocks: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a block, may be similar, and are neither linked nor hub and member.
+
+    Of two sets with different roots, at least one has another root than their hub; only
+    such sets are compared with the rest of the block. Sketches folded to four words travel
+    with the rows (folding never adds to a distance), so most pairs end inside the join.
+    """
+    same = Window.partitionBy("band", "name")
+    folds = [F.aggregate(F.filter("s.sketch", lambda _, i: i % FOLDED == k), F.lit(0).cast("long"),
+                         lambda x, y: x.bitwiseXOR(y)).alias(f"f{k}") for k in range(FOLDED)]
+    folded = sets.select("node", "n_shingles", F.explode("sketches").alias("s")) \
+        .select("node", "n_shingles", F.col("s.band").alias("band"), *folds)
+    rooted = blocks.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")) \
+        .withColumns({"main": F.max(F.struct("weight", "node", "root")).over(same)["root"],
+                      "r0": F.min("root").over(same), "r1": F.max("root").over(same)}) \
+        .filter("r0 < r1 and node != hub").join(folded, ["node", "band"])
+    side = {k: rows.select("band", "name", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "root", *folded.columns[1:])
+                                             if c != "band"))
+            for k, rows in (("x", rooted.filter("root != main")), ("y", rooted))}
+    differ = sum((F.bit_count(F.col(f"f{k}_x").bitwiseXOR(F.col(f"f{k}_y"))) for k in range(FOLDED)), F.lit(0))
+    return side["x"].join(side["y"], ["band", "name"]) \
+        .filter((F.col("root_x") != F.col("root_y")) & _near_sizes_and_bits("x", "y", differ, percent)) \
+        .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b"), "band").distinct()
 
 
 def text_hash(text: Column) -> Column:
@@ -217,9 +256,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     keep; rows that repeat both are one document. Texts without words, and null texts, have no
     n-grams and stay alone, as do rows without a ``doc_id``.
 
-    Each shared block first links its sets to its smallest and its largest name. Only sets
-    that are still apart are then compared with each other, so a large group of copies costs
-    two comparisons a copy.
+    Each shared block first links its sets to its hub. Only sets that are still apart are
+    then compared with the others, so a large group of copies costs about one comparison a copy.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), text_hash(F.col("text")).alias("version"),
                         F.col("text").cast("binary").alias("text"))
@@ -230,18 +268,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, length: int = 5, perce
     sets = cut_lineage(spark, sets, "distinct-sets")
     texts = texts.filter("doc is not null")
     blocks = _blocks(spark, texts, length, percent)
-    stars = blocks.select(F.explode(F.array("low", "high")).alias("end"), "node", "band") \
-        .select(F.least("end", "node").alias("a"), F.greatest("end", "node").alias("b"), "band").filter("a < b").distinct()
+    stars = blocks.filter("node != hub") \
+        .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"), "band").distinct()
     links = _verified(spark, stars, sets, texts, length, percent)
     roots = connected_components(spark, links)
-
-    rooted = blocks.filter("n > 2").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    same = Window.partitionBy("band", "name")
-    rooted = rooted.withColumns({"r0": F.min("root").over(same), "r1": F.max("root").over(same)}).filter("r0 < r1")
-    left, right = (rooted.select("band", "name", "low", "high", F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "ab")
-    apart = left.join(right, ["band", "name", "low", "high"]) \
-        .filter("a < b and root_a != root_b and a != low and b != high")
-    more = _verified(spark, apart.select("a", "b", "band").distinct(), sets, texts, length, percent)
+    more = _verified(spark, _apart(blocks, roots, sets, percent), sets, texts, length, percent)
     roots = connected_components(spark, links.unionByName(more))
 
     classes = sets.select("node", "doc", "version").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -72,9 +72,22 @@ def test_passages_match_brute_force(docs, no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def edited_copies(seed: int = 3) -> list[tuple]:
+    """Copies of one text with up to 14 words changed: some are similar to each other, most only to the original."""
+    rng = random.Random(seed)
+    base, rows = [f"v{rng.randrange(500)}" for _ in range(160)], []
+    for i in range(120):
+        words = list(base)
+        for k in rng.sample(range(160), rng.randint(1, 14)):
+            words[k] = f"edit{rng.randrange(1000)}"
+        rows.append((1000 + i, " ".join(words), None, None, None, None))
+    return rows
+
+
 @pytest.mark.parametrize("length, percent", [(5, 80), (4, 85)])
 def test_near_duplicates_match_brute_force(spark, docs, no_docs, length, percent):
-    rows = [(i, (t or "").encode().lower().split()) for i, t, *_ in made_up_rows() if i is not None]
+    docs = docs.unionByName(spark.createDataFrame(edited_copies(), DOCS))
+    rows = [(i, (t or "").encode().lower().split()) for i, t, *_ in made_up_rows() + edited_copies() if i is not None]
     sets = [(i, {tuple(w[k:k + length]) for k in range(max(1, len(w) - length + 1))} if w else set()) for i, w in rows]
     root = list(range(len(sets)))
     for a, b in itertools.combinations(range(len(sets)), 2):
