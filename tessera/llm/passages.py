@@ -125,8 +125,7 @@ def _window_rows(window: int):
 
 def _cut(window: int):
     """Cut the words of the windows that begin at given words out of each text."""
-    def cut(text: pa.Array, marks: pa.Array) -> pa.Array:
-        text = text.cast(pa.large_binary())
+    def cut_part(text: pa.Array, marks: pa.Array) -> pa.Array:
         words, data = split_words(text), column_bytes(text)[0]
         out, totals, removed = [], np.diff(words.first), np.zeros(len(text), np.int64)
         for i, (value, at) in enumerate(zip(text.to_pylist(), marks)):
@@ -147,6 +146,11 @@ def _cut(window: int):
                                   for a, b in zip(edge[::2], edge[1::2])))
         return pa.StructArray.from_arrays([pa.array(out, pa.binary()).cast(pa.string()), pa.array(totals), pa.array(removed)],
                                           ["text", "n_words", "n_removed"])
+
+    def cut(text: pa.Array, marks: pa.Array) -> pa.Array:
+        text = text.cast(pa.large_binary())
+        parts = [cut_part(text.slice(row, to - row), marks.slice(row, to - row)) for row, to in slices(text)]
+        return pa.concat_arrays(parts or [cut_part(text, marks)])
     return cut
 
 

@@ -108,7 +108,7 @@ def sequences(names: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     return total
 
 
-def slices(column: pa.Array, most: int = 4 * SLICE_BYTES):
+def slices(column: pa.Array, most: int = SLICE_BYTES):
     """Split a column into ranges of rows of about ``most`` bytes: pairs of first row and end."""
     _, offsets = column_bytes(column)
     row = 0
