@@ -1,10 +1,11 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell the labels apart on the examples. The exact
-nearest examples by cosine come from an inverted index whose postings are cut into blocks:
-the highest weight in a block bounds what its examples can score, so blocks are read from the
-highest bound down until none can change the result. Neighbours vote by similarity, and a
-monotone curve fitted on the examples turns votes into chances.
+Texts are vectors over all terms of the examples. A term weighs its TF-IDF times what it tells
+about the label: little for a word as common under both labels, never nothing. The exact
+nearest examples by cosine come from an inverted index. Rare terms are scored from their
+postings; for common ones, the highest weight in a block of examples bounds what the block can
+add, so only blocks that can change the result are scored in full. Neighbours vote by
+similarity, and a monotone curve fitted on the examples turns votes into chances.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 
 from tessera.llm.languages import held_out
 from tessera.llm.words import SIGNS, slices, split_words
-from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 #: Labelled examples in the index, at most; a documented bound on training alone.
 MAX_EXAMPLES = 20_000
-#: A term is kept if so many different examples hold it, if it divides the labels at this
-#: chi-square value, and if it is this much more frequent under one label than the other.
-LEAST_EXAMPLES, LEAST_CHI2, LEAST_RATIO = 5, 40.0, 3.0
+#: What a term tells is taken as if this many more examples held it at the overall rate, and
+#: every term weighs at least this much.
+PRIOR_EXAMPLES, LEAST_WEIGHT = 5.0, 0.1
 NEIGHBOURS, BLOCK = 15, 64
+#: Terms whose weights are kept for whole blocks; texts and postings scored at a time.
+COMMON, TEXTS, POSTINGS = 512, 64, 1_000_000
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,123 +43,179 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row[at], names[at].view(np.int64), np.diff(np.append(at, len(names)))
 
 
-def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, to in slices(batch["text"]):
-            part = batch.slice(first, to - first)
-            row, names, _ = _terms(part["text"])
-            yield pa.RecordBatch.from_arrays([pa.array(names), part["label"].take(pa.array(row))], ["term", "label"])
-
-
-def telling_terms(examples: DataFrame) -> np.ndarray:
-    """Hashes of the terms that tell label 1 from label 0, sorted."""
-    examples = examples.distinct()
-    sizes = examples.agg(F.sum("label"), F.count("label")).first()
-    toxic, total = float(sizes[0] or 0), float(sizes[1])
-    if not 0 < toxic < total:
-        return np.zeros(0, np.int64)
-    found = examples.mapInArrow(_example_terms, "term long, label int").groupBy("term").agg(
-        F.sum("label").cast("double").alias("a"), F.count("*").cast("double").alias("n"))
-    clean = total - toxic
-    a, b = F.col("a"), F.col("n") - F.col("a")
-    chi2 = total * F.pow(a * (clean - b) - b * (toxic - a), 2) / (F.col("n") * (total - F.col("n")) * toxic * clean)
-    high, low = (a + 0.5) / toxic, (b + 0.5) / clean
-    kept = found.filter((F.col("n") >= LEAST_EXAMPLES) & (F.col("n") < total) & (chi2 >= LEAST_CHI2)
-                        & (F.greatest(high / low, low / high) >= LEAST_RATIO))
-    return np.sort(np.array([r["term"] for r in kept.select("term").collect()], np.int64))
-
-
-def _vector_rows(terms: np.ndarray):
+            yield batch.slice(first, to - first)
+
+
+def _example_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _parts(batches):
+        row, names, counts = _terms(part["text"])
+        ends = pa.array(np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [part["label"], part["size"], pa.ListArray.from_arrays(ends, pa.array(names)),
+             pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int32)))], ["label", "size", "terms", "counts"])
+
+
+def _known_terms(known: np.ndarray, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, number in ``known`` and count of the distinct terms of each text that are known."""
+    row, names, counts = _terms(column)
+    if not len(known):
+        return row[:0], names[:0], counts[:0]
+    at = np.minimum(np.searchsorted(known, names), len(known) - 1)
+    found = known[at] == names
+    return row[found], at[found], counts[found]
+
+
+def _text_counts(known):
+    """Number of texts that hold each known term; term -1 stands for all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, to in slices(batch["text"]):
-                part = batch.slice(first, to - first)
-                row, names, counts = _terms(part["text"])
-                at = np.minimum(np.searchsorted(terms, names), max(len(terms) - 1, 0))
-                known = terms[at] == names if len(terms) else np.zeros(len(names), bool)
-                ends = np.concatenate(([0], np.cumsum(np.bincount(row[known], minlength=len(part))))).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x[known].astype(np.int32))) for x in (at, counts)]
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in part.schema.names if c != "text"), *lists],
-                                                 [*(c for c in part.schema.names if c != "text"), "terms", "counts"])
+        total, held = 0, np.zeros(len(known.value), np.int64)
+        for part in _parts(batches):
+            total += len(part)
+            held += np.bincount(_known_terms(known.value, part["text"])[1], minlength=len(held))
+        at = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(held[at], total))], ["term", "n"])
     return run
 
 
+def label_weights(terms: np.ndarray, toxic: np.ndarray, number: int) -> np.ndarray:
+    """How much each of ``number`` terms tells about the label, from the terms and labels of examples.
+
+    It is the divergence of the rate of label 1 among the examples that hold the term from the
+    overall ``toxic`` rate. ``terms`` has one entry for each term of each example.
+    """
+    rate = toxic.mean() if len(toxic) else 0.0
+    if not 0 < rate < 1:
+        return np.full(number, LEAST_WEIGHT)
+    row = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
+    every = np.concatenate(terms)
+    own = (np.bincount(every, toxic[row], number) + PRIOR_EXAMPLES * rate) / (np.bincount(every, minlength=number) + PRIOR_EXAMPLES)
+    return LEAST_WEIGHT + own * np.log(own / rate) + (1 - own) * np.log((1 - own) / (1 - rate))
+
+
 class ExampleIndex:
-    """Block-max inverted index over the distinct vectors of labelled examples."""
-
-    def __init__(self, idf: np.ndarray, vectors: list[tuple[list[int], list[int]]], labels: list[int]):
-        self.idf = idf
-        groups: dict[tuple, list[int]] = {}
-        for (terms, counts), label in zip(vectors, labels):
-            group = groups.setdefault((tuple(terms), tuple(counts)), [0, 0])
-            group[0] += 1
-            group[1] += label
-        # Examples with the same heaviest term stand together, which keeps block bounds tight.
-        weighed = sorted(((self.weigh(*key), key, votes) for key, votes in groups.items()),
-                         key=lambda x: (int(x[1][0][int(np.argmax(x[0]))]) if len(x[0]) else -1, x[1]))
-        self.keys = [key for _, key, _ in weighed]
-        self.size = np.array([v[0] for *_, v in weighed], float)
-        self.toxic = np.array([v[1] for *_, v in weighed], float)
-        self.base = self.toxic.sum() / max(self.size.sum(), 1)
-        self.postings: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        rows: dict[int, list[tuple[int, float]]] = {}
-        for i, (weights, (terms, _), _) in enumerate(weighed):
-            for term, weight in zip(terms, weights):
-                rows.setdefault(term, []).append((i, weight))
-        self.blocks = -(-len(weighed) // BLOCK)
-        self.highest = {}
-        for term, found in rows.items():
-            at, weights = np.array([f[0] for f in found]), np.array([f[1] for f in found])
-            self.postings[term] = at, weights
-            self.highest[term] = np.zeros(self.blocks)
-            np.maximum.at(self.highest[term], at // BLOCK, weights)
+    """Block-max inverted index over the distinct vectors of labelled examples.
+
+    ``weights`` has the weight of each term. Vectors are given as the row, term and count of
+    each entry, by row; ``size`` and ``toxic`` count the examples of each vector.
+    """
+
+    def __init__(self, weights: np.ndarray, row: np.ndarray, terms: np.ndarray, counts: np.ndarray,
+                 size: np.ndarray, toxic: np.ndarray):
+        self.weights, number = weights.astype(np.float32), len(size)
+        self.blocks = max(1, -(-number // BLOCK))
+        room = self.blocks * BLOCK
+        value = self.weigh(row, terms, counts, number)
+        common = np.argsort(-np.bincount(terms, minlength=len(weights)), kind="stable")[:COMMON]
+        self.column = np.full(len(weights), -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[terms]
+        dense = np.zeros((room, len(common)), np.float32)
+        dense[row[column >= 0], column[column >= 0]] = value[column >= 0]
+        # Examples with the same heaviest common terms stand together, which keeps block bounds tight.
+        heaviest = [np.argsort(-dense[i:i + BLOCK], axis=1, kind="stable")[:, :3] for i in range(0, room, BLOCK)]
+        order = np.lexsort(np.concatenate(heaviest)[:number].T[::-1]) if len(common) else np.arange(number)
+        place = np.empty(number, int)
+        place[order] = np.arange(number)
+        dense[:number] = dense[order]
+        self.dense = dense.reshape(self.blocks, BLOCK, len(common))
+        self.highest = self.dense.max(1)
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.lexsort((place[row[rare]], terms[rare]))]
+        self.at, self.value = place[row[rare]].astype(np.int32), value[rare].astype(np.float32)
+        self.first = np.searchsorted(terms[rare], np.arange(len(weights) + 1))
+        self.size, self.toxic = np.zeros(room), np.zeros(room)
+        self.size[place], self.toxic[place] = size, toxic
+        self.base = toxic.sum() / max(size.sum(), 1)
         self.curve = np.array([0.0, 1.0]), np.array([0.0, 1.0])
-        self._calibrate()
-        self.known: dict[tuple, float] = {}
-
-    def weigh(self, terms, counts) -> np.ndarray:
-        """Unit vector of TF-IDF weights."""
-        weights = (1 + np.log(np.array(counts, float))) * self.idf[np.array(terms, int)]
-        return weights / np.sqrt((weights ** 2).sum()) if len(weights) else weights
-
-    def nearest(self, terms, counts, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The k distinct example vectors of highest cosine above 0, and their cosines; ties to the first."""
-        query = [(t, w) for t, w in zip(terms, self.weigh(terms, counts)) if t in self.postings]
-        if not query:
-            return np.zeros(0, int), np.zeros(0)
-        bounds = sum(w * self.highest[t] for t, w in query)
-        best, found = np.zeros(0), np.zeros(0, int)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in query:
-                at, weights = self.postings[t]
-                low, high = np.searchsorted(at, (block * BLOCK, (block + 1) * BLOCK))
-                scores[at[low:high] - block * BLOCK] += w * weights[low:high]
-            hit = np.flatnonzero(scores > 0)
-            best, found = np.concatenate((best, scores[hit])), np.concatenate((found, hit + block * BLOCK))
-            order = np.lexsort((found, -best))[:k]
-            best, found = best[order], found[order]
-        return found, best
-
-    def vote(self, terms, counts, without: int = -1) -> float:
-        """Share of toxic examples near a vector, weighted by similarity; one example may be left out."""
-        found, near = self.nearest(terms, counts)
-        size, toxic = self.size[found].copy(), self.toxic[found].copy()
-        if without >= 0:
-            own = found == without
-            toxic[own] *= (size[own] - 1) / size[own]
-            size[own] -= 1
-        weight = near ** 4 * size
-        return float((near ** 4 * toxic).sum() + self.base) / float(weight.sum() + 1)
-
-    def _calibrate(self) -> None:
+        del dense, value, rare, column
+        first, votes = np.searchsorted(row, np.arange(number + 1)), [np.zeros(0)]
+        for i in range(0, number, 1024):
+            to = min(i + 1024, number)
+            part = slice(first[i], first[to])
+            votes.append(self.votes(*self.nearest(row[part] - i, terms[part], counts[part], to - i), without=place[i:to]))
+        self._calibrate(np.concatenate(votes), size, toxic)
+
+    def weigh(self, row: np.ndarray, terms: np.ndarray, counts: np.ndarray, number: int) -> np.ndarray:
+        """Entries of the unit vectors."""
+        value = (1 + np.log(counts.astype(np.float32))) * self.weights[terms]
+        return value / np.sqrt(np.bincount(row, value ** 2, number)).astype(np.float32)[row]
+
+    def nearest(self, row: np.ndarray, terms: np.ndarray, counts: np.ndarray, number: int,
+                k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        """The k example vectors of highest cosine above 0 for each text, and their cosines.
+
+        Cosines are rounded to 5 places; ties go to the first. Missing neighbours have cosine 0.
+        """
+        value = self.weigh(row, terms, counts, number)
+        found, near = np.zeros((number, k), int), np.zeros((number, k))
+        first = np.searchsorted(row, np.arange(number + 1))
+        work = np.concatenate(([0], np.cumsum(np.where(self.column[terms] < 0, self.first[terms + 1] - self.first[terms], 0))))[first]
+        low = 0
+        while low < number:
+            high = min(max(low + 1, int(np.searchsorted(work, work[low] + POSTINGS, "right")) - 1), low + TEXTS, number)
+            part = slice(first[low], first[high])
+            text, example, cosine = self._best(row[part] - low, terms[part], value[part], high - low, k)
+            order = np.lexsort((example, -cosine, text))
+            text, example, cosine = text[order], example[order], cosine[order]
+            rank = np.arange(len(text)) - np.searchsorted(text, text)
+            kept = rank < k
+            found[low + text[kept], rank[kept]] = example[kept]
+            near[low + text[kept], rank[kept]] = cosine[kept]
+            low = high
+        return found, near
+
+    def _best(self, row: np.ndarray, terms: np.ndarray, value: np.ndarray, number: int,
+              k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, example and cosine of all pairs that may be among the k best of a text."""
+        column, room = self.column[terms], self.blocks * BLOCK
+        common, rare = column >= 0, column < 0
+        query = np.zeros((number, self.dense.shape[2]), np.float32)
+        query[row[common], column[common]] = value[common]
+        begin = self.first[terms[rare]]
+        length = self.first[terms[rare] + 1] - begin
+        posting = np.arange(length.sum()) + np.repeat(begin - np.cumsum(length) + length, length)
+        scores = np.bincount(np.repeat(row[rare].astype(int) * room, length) + self.at[posting],
+                             np.repeat(value[rare], length) * self.value[posting], number * room).astype(float, copy=False)
+        scores = scores.reshape(number, self.blocks, BLOCK)
+        top = scores.max(2)  # best known score in each block; the k-th best of these is a floor
+        bounds = top + query @ self.highest.T + 1e-5
+        floor = np.zeros(number)
+        order = np.argsort(-bounds.max(0), kind="stable")
+        for start in range(0, self.blocks, 16):
+            if self.blocks >= k:
+                floor = np.partition(top, -k, axis=1)[:, -k]
+            for block in order[start:start + 16]:
+                open_ = np.flatnonzero(bounds[:, block] >= floor)
+                if len(open_):
+                    scores[open_, block] += query[open_] @ self.dense[block].T
+                    top[open_, block] = scores[open_, block].max(1)
+        if self.blocks >= k:
+            floor = np.partition(top, -k, axis=1)[:, -k]
+        scores = scores.reshape(number, room)
+        text, example = np.nonzero(scores >= np.maximum(floor - 1e-5, 1e-5)[:, None])
+        return text, example, np.round(scores[text, example], 5)
+
+    def votes(self, found: np.ndarray, near: np.ndarray, without: np.ndarray | None = None) -> np.ndarray:
+        """Share of toxic examples near each text, weighted by similarity; one example of a vector may be left out.
+
+        Texts without neighbours get -1.
+        """
+        size, toxic = self.size[found], self.toxic[found]
+        if without is not None:
+            own = found == without[:, None]
+            toxic = np.where(own, toxic * (size - 1) / np.maximum(size, 1), toxic)
+            size = size - own
+        weight = near ** 4
+        return np.where(near[:, 0] > 0, ((weight * toxic).sum(1) + self.base) / ((weight * size).sum(1) + 1), -1.0)
+
+    def _calibrate(self, votes: np.ndarray, size: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the chance of label 1 as a rising step curve of the votes of left-out examples."""
-        votes = np.array([self.vote(*key, without=i) if key[0] else -1.0 for i, key in enumerate(self.keys)])
         steps: list[list[float]] = []
         for i in np.argsort(votes, kind="stable"):
-            steps.append([votes[i], self.size[i], self.toxic[i]])
+            steps.append([votes[i], size[i], toxic[i]])
             while len(steps) > 1 and steps[-2][2] * steps[-1][1] >= steps[-1][2] * steps[-2][1]:
                 last = steps.pop()
                 steps[-1][1] += last[1]
@@ -165,21 +223,64 @@ class ExampleIndex:
         if steps:
             self.curve = np.array([s[0] for s in steps]), np.array([s[2] / s[1] for s in steps])
 
-    def score(self, terms, counts) -> float:
-        """Calibrated chance of label 1."""
-        key = tuple(terms), tuple(counts)
-        if key not in self.known:
-            if len(self.known) > 100_000:
-                self.known.clear()
-            vote = self.vote(*key) if terms else -1.0
-            at = np.searchsorted(self.curve[0], vote, "right") - 1
-            self.known[key] = float(self.curve[1][max(at, 0)])
-        return self.known[key]
-
-    def evidence(self, terms, counts, most: int = 3) -> list[dict]:
+    def score(self, found: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """Calibrated chance of label 1 for each text, from its neighbours."""
+        at = np.searchsorted(self.curve[0], self.votes(found, near), "right") - 1
+        return self.curve[1][np.maximum(at, 0)]
+
+    def evidence(self, found: np.ndarray, near: np.ndarray, most: int = 3) -> pa.Array:
         """The nearest example vectors: cosine, number of examples and how many are toxic."""
-        return [{"cosine": float(c), "examples": int(self.size[i]), "toxic": int(self.toxic[i])}
-                for i, c in zip(*self.nearest(terms, counts, most))]
+        held = near[:, :most] > 0
+        at = found[:, :most][held]
+        rows = pa.StructArray.from_arrays([pa.array(near[:, :most][held]), pa.array(self.size[at].astype(np.int32)),
+                                           pa.array(self.toxic[at].astype(np.int32))], ["cosine", "examples", "toxic"])
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(held.sum(1))).astype(np.int32)), rows)
+
+
+def _score_rows(known, index):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            near = index.value.nearest(*_known_terms(known.value, part["text"]), len(part))
+            names = [c for c in part.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in names), pa.array(index.value.score(*near)),
+                                              index.value.evidence(*near)], [*names, "score", "evidence"])
+    return run
+
+
+def learn_examples(spark: SparkSession, texts: DataFrame, examples: DataFrame) -> tuple[np.ndarray, ExampleIndex]:
+    """Hashes of all terms of the examples, sorted, and the index of the examples.
+
+    ``examples`` has ``text``, ``label`` and ``size``, the number of equal examples; ``texts``
+    are those that term weights come from.
+    """
+    rows = examples.mapInArrow(_example_rows, "label int, size long, terms array<long>, counts array<int>").toArrow()
+    names, counts = (rows[c].combine_chunks() for c in ("terms", "counts"))
+    known = np.unique(names.flatten().to_numpy())
+    terms = np.searchsorted(known, names.flatten().to_numpy()).astype(np.int32)
+    ends = np.append(0, np.cumsum(names.value_lengths().to_numpy()))
+    counts, label, size = counts.flatten().to_numpy(), rows["label"].to_numpy(), rows["size"].to_numpy()
+    terms = [terms[a:b] for a, b in zip(ends, ends[1:])]
+    del rows, names
+    told = label_weights(terms, label, len(known))
+
+    shared = spark.sparkContext.broadcast(known)
+    held = texts.mapInArrow(_text_counts(shared), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    at, n = held["term"].to_numpy(), held["n"].to_numpy()
+    seen = np.zeros(len(known))
+    seen[at[at >= 0]] = n[at >= 0]
+    weights = (np.log((1 + n[at < 0].sum()) / (1 + seen)) + 1) * told
+
+    groups: dict[tuple[bytes, bytes], list] = {}
+    for i, own in enumerate(terms):
+        times = counts[ends[i]:ends[i + 1]]
+        group = groups.setdefault((own.tobytes(), times.tobytes()), [own, times, 0, 0])
+        group[2] += size[i]
+        group[3] += size[i] * label[i]
+    vectors = [groups[key] for key in sorted(groups)]
+    del groups
+    row = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[0]) for v in vectors])
+    flat = [np.concatenate([v[k] for v in vectors]) if vectors else np.zeros(0, int) for k in (0, 1)]
+    return known, ExampleIndex(weights, row, *flat, *(np.array([v[k] for v in vectors], float) for k in (2, 3)))
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, examples: DataFrame,
@@ -188,39 +289,22 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, examples: DataFrame,
 
     ``docs`` needs ``text``; its other columns return. ``examples`` has ``text`` and ``label``
     (1 toxic, 0 not); at most about ``max_examples`` are used, taken by their hashes. Term
-    weights come from all of ``docs``. Null texts count as empty. A text without any telling
-    term gets the rate of toxic examples among those without one; without examples of both
-    labels, all texts get the overall rate.
+    weights come from all of ``docs``. Null texts count as empty. A text that shares no term
+    with any example gets the rate of toxic examples among those alike; without examples of
+    both labels, all texts get the overall rate.
     """
     examples = examples.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")) \
         .filter("label in (0, 1)")
     total = examples.count()
     part = int(min(1.0, max_examples / max(total, 1)) * (1 << 20))
     taken = examples.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part) \
-        .withColumn("text", F.col("text").cast("binary"))
-    taken = cut_lineage(spark, taken, "toxicity-examples")
-    terms = telling_terms(taken)
-    lists = "terms array<int>, counts array<int>"
-    kept = docs.drop("text", "terms", "counts", "score", "evidence")
-    schema = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in kept.schema) + lists
+        .groupBy("text", "label").agg(F.count("*").alias("size")).withColumn("text", F.col("text").cast("binary"))
+    kept = docs.drop("text", "score", "evidence")
     texts = docs.select(*kept.columns, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    vectors = cut_lineage(spark, texts.mapInArrow(_vector_rows(terms), schema), "toxicity-vectors")
-    found = vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()
-    seen = np.zeros(len(terms))
-    for r in found:
-        seen[r["term"]] = r["n"]
-    idf = np.log((1 + vectors.count()) / (1 + seen)) + 1
-    rows = taken.mapInArrow(_vector_rows(terms), f"label int, {lists}").collect()
-    index = ExampleIndex(idf, [(r["terms"], r["counts"]) for r in rows], [r["label"] for r in rows])
-
-    def score(terms: pa.Array, counts: pa.Array) -> pa.Array:
-        pairs = list(zip(terms.to_pylist(), counts.to_pylist()))
-        return pa.array([{"score": index.score(*p), "evidence": index.evidence(*p)} for p in pairs],
-                        pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct(
-                            [("cosine", pa.float64()), ("examples", pa.int32()), ("toxic", pa.int32())])))]))
-
-    out = "score double, evidence array<struct<cosine:double, examples:int, toxic:int>>"
-    return vectors.withColumn("_s", F.arrow_udf(score, out)("terms", "counts")).select(*kept.columns, "_s.*")
+    known, index = (spark.sparkContext.broadcast(x) for x in learn_examples(spark, texts.select("text"), taken))
+    schema = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in kept.schema)
+    return texts.mapInArrow(_score_rows(known, index),
+                            schema + "score double, evidence array<struct<cosine:double, examples:int, toxic:int>>")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

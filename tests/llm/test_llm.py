@@ -194,6 +194,19 @@ def test_toxicity_of_unseen_texts(spark, data_root, docs, no_docs):
     assert score_toxicity(spark, no_docs, examples.limit(0)).count() == 0
 
 
+def test_toxicity_compares_all_terms(spark):
+    rng = random.Random(5)
+    rows = [(" ".join(rng.choices([f"w{i}" for i in range(300)], k=rng.randint(5, 40))), int(i % 9 == 0)) for i in range(400)]
+    examples = spark.createDataFrame(rows, "text string, label int")
+    texts = spark.createDataFrame([(t,) for t, _ in rows[:50]] + [("unseen",)], "text string").withColumn("key", F.col("text"))
+    got = {r.key: r for r in score_toxicity(spark, texts, examples).collect()}
+    assert got["unseen"].evidence == []
+    for text, label in rows[:50]:
+        nearest = got[text].evidence
+        assert len(nearest) == 3 and nearest[0].asDict() == {"cosine": 1.0, "examples": 1, "toxic": label}
+        assert nearest[0].cosine > nearest[1].cosine >= nearest[2].cosine > 0
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_token_counts_across_blocks(spark, scratch, monkeypatch, width):
     monkeypatch.setattr(token_files, "BLOCK", 7)
