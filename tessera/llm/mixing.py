@@ -3,17 +3,19 @@
 Each source is cut into blocks of equal size. Block i of a source with weight w may not start
 before slot floor(i / w) and is due by slot ceil((i + 1) / w). Serving the due dates in order
 keeps every source within one block of its share at all times (proportionate fairness).
-Weights are rounded to parts of one period, so the schedule repeats: only one period is
-computed, and every document finds its slot by arithmetic.
+The driver makes this schedule, with one number for each block.
 
-When a source runs out, the others go on in their own proportions. No document is dropped
-or repeated.
+When a source runs out, the others go on in their own proportions, counted from there. No
+document is dropped or repeated.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,59 +24,33 @@ from tessera.sources.tables import read_table
 
 #: Characters in a block.
 BLOCK_CHARS = 100_000
-#: Slots in a period for each source; weights are rounded to parts of the period.
-SLOTS = 64
-
-
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Divide a period into whole slots by weight, at least one each, by largest remainders."""
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def fair_schedule(shares: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks in one period, by earliest deadline among the released."""
-    period = sum(shares.values())
-    slots: dict[str, list[int]] = {s: [] for s in shares}
-    waiting = [(0, s) for s in sorted(shares)]
-    ready: list[tuple[int, str]] = []
-    heapq.heapify(waiting)
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, s = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * period // shares[s]), s))
-        _, s = heapq.heappop(ready)
-        slots[s].append(slot)
-        if len(slots[s]) < shares[s]:
-            heapq.heappush(waiting, (len(slots[s]) * period // shares[s], s))
+#: Weights are whole parts of about this number, which makes the dates of all blocks exact.
+PARTS = 1 << 60
+
+
+def fair_slots(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, array]:
+    """Slot of every block of each source, by earliest deadline among the released."""
+    left, slot = {s: n for s, n in blocks.items() if n > 0}, 0
+    slots = {s: array("q") for s in left}
+    while left:
+        total, start = sum(weights[s] for s in left), slot
+        parts = {s: max(1, round(weights[s] / total * PARTS)) for s in left}
+        whole, served = sum(parts.values()), dict.fromkeys(left, 0)
+        waiting, ready = [(0, s) for s in sorted(left)], []
+        while len(served) == len(left):
+            while waiting and waiting[0][0] <= slot - start:
+                _, s = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(served[s] + 1) * whole // parts[s]), s))
+            _, s = heapq.heappop(ready)
+            slots[s].append(slot)
+            slot += 1
+            served[s] += 1
+            heapq.heappush(waiting, (served[s] * whole // parts[s], s))
+            if served[s] == left[s]:
+                left = {s: n - served[s] for s, n in left.items() if n > served[s]}
     return slots
 
 
-def plan_phases(blocks: dict[str, int], weights: dict[str, float]) -> list[dict]:
-    """Stretches of the mix with the same sources: for each source its first block and schedule.
-
-    A phase ends with the period in which a source runs out; sources that do are left out of
-    the next. A row has ``source``, ``first`` and ``last`` (blocks, the latter not included),
-    ``share``, ``start`` (slot of the mix), ``period`` and ``slots``.
-    """
-    left, done, start, rows = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left := {s: n for s, n in left.items() if n > 0}:
-        shares = whole_shares({s: weights[s] for s in left}, SLOTS * len(left))
-        slots, period = fair_schedule(shares), sum(shares.values())
-        turns = max(1, min(n // shares[s] for s, n in left.items()))
-        for s, share in shares.items():
-            rows.append({"source": s, "first": done[s], "last": done[s] + share * turns, "share": share,
-                         "start": start, "period": period, "slots": slots[s]})
-            done[s] += share * turns
-            left[s] -= share * turns
-        start += turns * period
-    return rows
-
-
 def in_blocks(spark: SparkSession, docs: DataFrame, block_chars: int) -> DataFrame:
     """Order the documents of each source by hash and cut them into blocks of ``block_chars``.
 
@@ -107,7 +83,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str | None,
     Without ``weights``, a source weighs its number of characters to the power ``smoothing``,
     which raises small sources. A source missing from ``weights`` gets their mean. A null source
     is a source of its own; null texts have size 0. Rows that repeat ``doc_id`` and text share a place.
-    Sizes and weights of sources are kept on the driver: one row a source.
+    The driver keeps the size and weight of each source and the slot of each block.
     """
     docs = docs.drop("mix_block", "mix_slot", "mix_offset")
     named = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
@@ -125,14 +101,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str | None,
         given = {"" if s is None else f"={s}": w for s, w in weights.items() if w > 0}
         mean = sum(given.values()) / len(given) if given else 1.0
         targets = {r["source"]: given.get(r["source"], mean) for r in sizes}
-    phases = plan_phases({r["source"]: r["blocks"] for r in sizes}, targets)
-    schema = "source string, first long, last long, share long, start long, period long, slots array<int>"
-    plan = spark.createDataFrame(phases, schema)
-    turn = F.floor((F.col("block") - F.col("first")) / F.col("share"))
-    step = F.pmod(F.col("block") - F.col("first"), F.col("share")).cast("int")
-    slot = F.col("start") + turn * F.col("period") + F.get("slots", step)
-    blocks = placed.select("source", "block").distinct().join(plan, "source").filter("block >= first and block < last") \
-        .select("source", "block", slot.alias("slot"))
+    slots = fair_slots({r["source"]: r["blocks"] for r in sizes}, targets)
+    blocks = spark.createDataFrame(pa.table({
+        "source": pa.array([s for s, found in slots.items() for _ in found], pa.string()),
+        "block": np.concatenate([np.zeros(0, int), *(np.arange(len(x)) for x in slots.values())]),
+        "slot": np.concatenate([np.zeros(0, int), *(np.array(x, int) for x in slots.values())])}))
     found = placed.join(blocks, ["source", "block"]).select(
         F.col("doc").alias("_doc"), F.col("version").alias("_version"), F.col("source").alias("_source"),
         F.col("block").alias("mix_block"), F.col("slot").alias("mix_slot"), F.col("offset").alias("mix_offset"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.llm import token_files
 from tessera.llm.fingerprints import deleted, document_fingerprints, fingerprint, inserted
 from tessera.llm.languages import document_languages, identify_languages, learn_languages
-from tessera.llm.mixing import fair_schedule, mix_sources, whole_shares
+from tessera.llm.mixing import fair_slots, mix_sources
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.passages import remove_repeated_passages
@@ -138,10 +138,13 @@ def test_packing_keeps_every_token(spark, docs, no_docs):
 
 
 def test_mix_keeps_shares_and_rows(spark, docs, no_docs):
-    shares = whole_shares({"a": 5.0, "b": 2.0, "c": 0.1}, 60)
-    for source, slots in fair_schedule(shares).items():
-        for slot in range(60):
-            assert abs(sum(s < slot for s in slots) - slot * shares[source] / 60) < 1
+    for weights in ({"a": 5.0, "b": 2.0, "c": 0.1}, {"big": 10.0, **{f"s{i}": 1 + i / 37 for i in range(20)}}):
+        blocks = {s: int(30_000 * w / sum(weights.values())) + 2 for s, w in weights.items()}
+        found = fair_slots(blocks, weights)
+        assert sorted(itertools.chain(*found.values())) == list(range(sum(blocks.values())))
+        for source, slots in found.items():
+            served = np.searchsorted(slots, np.arange(30_000))
+            assert np.abs(served - np.arange(30_000) * weights[source] / sum(weights.values())).max() < 1
     got = mix_sources(spark, docs, block_chars=100)
     assert got.count() == docs.count()
     blocks = got.select("source", "mix_block", "mix_slot").distinct().toPandas()
