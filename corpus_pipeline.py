@@ -47,8 +47,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into sequences; neighbours in the mix stay near each other."""
-    return pack_documents(spark, docs)
+    """Pack the documents into sequences whose ids rise with the mix.
+
+    The mix is the order of the rows in the files of the stage before, which readers do not keep.
+    """
+    placed = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return pack_documents(spark, placed, order=["file", "row"])
 
 
 STAGES = [

@@ -8,7 +8,7 @@ that held them, and puts the displaced pieces back where they fit best.
 Several islands evolve each stretch from different beginnings, and after each epoch every
 island passes its best solution to the next. Stretches whose solution meets the lower bound,
 the tokens divided by the length, are finished and leave early. At last the pieces of all
-badly filled sequences are packed once more, with those of other stretches.
+badly filled sequences are packed once more, with those of the stretches around.
 """
 
 from __future__ import annotations
@@ -174,7 +174,7 @@ def _piece_rows(path: str, room: int, end: int):
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, length: int = 1024, end_id: int = 2,
-                   vocabulary: str | None = None) -> DataFrame:
+                   vocabulary: str | None = None, order: list[str] | None = None) -> DataFrame:
     """Pack the token ids of documents into as few sequences of ``length`` as can be found.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Every document ends with
@@ -183,9 +183,12 @@ def pack_documents(spark: SparkSession, docs: DataFrame, length: int = 1024, end
 
     One row returns per piece: ``doc_id``, ``piece`` from 0, ``start`` and ``length`` in its
     document, ``ids_crc32`` of its ids as little-endian unsigned 32-bit integers,
-    ``sequence_id``, and ``offset`` in the sequence. Pieces that stand near each other in the
-    input share sequences, save for those of badly filled ones.
+    ``sequence_id``, and ``offset`` in the sequence. Pieces that stand near each other share
+    sequences. Documents are taken as they are read, or by the columns ``order``: then sequence
+    ids rise in that order from stretch to stretch.
     """
+    if order:
+        docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     pieces = texts.mapInArrow(_piece_rows(vocabulary or default_vocabulary(), length, end_id), _PIECES)
     pieces = cut_lineage(spark, pieces, "packing-pieces")
@@ -195,19 +198,21 @@ def pack_documents(spark: SparkSession, docs: DataFrame, length: int = 1024, end
     rated = bins.withColumn("poor", F.sum("length").over(in_bin) < WELL_FILLED * length)
     good = rated.filter("not poor").drop("poor")
     again = rated.filter("poor").drop("poor", "place")
-    number = again.count()
-    groups = max(1, number // STRETCH)
-    order = Window.partitionBy("group").orderBy("stretch", "item")
-    again = again.withColumn("group", F.pmod(F.xxhash64("stretch", "item"), F.lit(groups))) \
-        .withColumn("item2", F.row_number().over(order))
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)  # one row per stretch
+    groups = again.groupBy("stretch").agg(F.count("*").alias("n")).select(
+        "stretch", F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / STRETCH).alias("group"))
+    ranked = Window.partitionBy("group").orderBy("stretch", "item")
+    again = again.join(groups, "stretch").withColumn("item2", F.row_number().over(ranked))
     moved = again.select(F.col("group").alias("stretch"), F.col("item2").alias("item"), "length")
     moved = _packed(spark, moved, length).select(F.col("stretch").alias("group"), F.col("item").alias("item2"), "place")
-    again = again.join(moved, ["group", "item2"]).withColumn("stretch", -1 - F.col("group")).drop("group", "item2")
+    again = again.join(moved, ["group", "item2"]).withColumns({
+        "stretch": F.min("stretch").over(Window.partitionBy("group", "place")),
+        "place": F.col("place") + 2 * STRETCH}).drop("group", "item2")
     whole = pieces.filter(F.col("length") == length).withColumn("place", F.col("item") + STRETCH)
     packed = good.unionByName(again).unionByName(whole)
     ahead = Window.partitionBy("stretch", "place").orderBy("doc_id", "piece", "item").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("length").over(ahead), F.lit(0))
-    sequence = F.col("stretch") * (1 << 13) + F.col("place")
+    sequence = F.col("stretch") * 4 * STRETCH + F.col("place")
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", sequence.alias("sequence_id"), offset.alias("offset"))
 
 

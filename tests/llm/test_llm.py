@@ -14,6 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import token_files
 from tessera.llm.fingerprints import deleted, document_fingerprints, fingerprint, inserted
 from tessera.llm.languages import document_languages, identify_languages, learn_languages
@@ -137,6 +138,17 @@ def test_packing_keeps_every_token(spark, docs, no_docs):
     assert pack_documents(spark, no_docs).count() == 0
 
 
+def test_packing_follows_the_written_order(spark, scratch):
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices(["a", "b", "cd"], k=rng.randint(1, 40 if i < 9000 else 400)))) for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/docs")
+    got = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{scratch}/docs"), scratch).toPandas()
+    assert sorted(got.doc_id) == list(range(12_000)) and (got.groupby("sequence_id").length.sum() <= 1024).all()
+    first = got.groupby("sequence_id").doc_id.min().sort_index().to_numpy()
+    assert (np.maximum.accumulate(first) - first).max() <= 4096
+
+
 def test_mix_keeps_shares_and_rows(spark, docs, no_docs):
     for weights in ({"a": 5.0, "b": 2.0, "c": 0.1}, {"big": 10.0, **{f"s{i}": 1 + i / 37 for i in range(20)}}):
         blocks = {s: int(30_000 * w / sum(weights.values())) + 2 for s, w in weights.items()}
