@@ -25,7 +25,7 @@ _MASK = 1 | 1 << _PACKED | 1 << 2 * _PACKED
 _LIKE = 3 * _PACKED
 _FIRST = 5
 #: Every lane is kept modulo 2 to this power.
-POWERS = [32] * _FIRST + [16] * _LIKE
+POWERS = [32] * (_FIRST + _LIKE)
 #: Characters beyond which a text's counts are summed in parts, so that no packed sum overflows.
 _LONG_TEXT = 1 << 21
 
@@ -77,14 +77,14 @@ def likeness(left: Column, right: Column) -> Column:
     A triple adds plus or minus one to each lane, so lanes of different triples cancel out and
     the cosine of two vectors estimates their overlap, within about 0.13. Equal vectors give 1.
     """
-    half, full = 1 << 15, 1 << 16
+    half, full = 1 << 31, 1 << 32
 
     def signed(vector: Column) -> Column:
         lanes = F.slice(vector, _FIRST + 1, _LIKE)
         return F.transform(lanes, lambda x: F.pmod(x * 2 - F.element_at(vector, 1) + half, F.lit(full)) - half)
 
     def product(a: Column, b: Column) -> Column:
-        return F.aggregate(F.zip_with(a, b, lambda x, y: (x * y).cast("double")), F.lit(0.0), lambda s, x: s + x)
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
 
     a, b = signed(left), signed(right)
     norm = F.sqrt(product(a, a) * product(b, b))
@@ -94,9 +94,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 def as_text(fingerprint: Column) -> Column:
     """Fingerprint as a string of hexadecimal digits."""
-    wide = F.transform(F.slice(fingerprint, 1, _FIRST), lambda x: F.lpad(F.hex(x), 8, "0"))
-    narrow = F.transform(F.slice(fingerprint, _FIRST + 1, _LIKE), lambda x: F.lpad(F.hex(x), 4, "0"))
-    return F.lower(F.concat(F.array_join(wide, ""), F.array_join(narrow, "")))
+    return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
 def successors(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import token_files
-from tessera.llm.fingerprints import deleted, document_fingerprints, fingerprint, inserted
+from tessera.llm.fingerprints import deleted, document_fingerprints, fingerprint, inserted, likeness
 from tessera.llm.languages import document_languages, identify_languages, learn_languages
 from tessera.llm.mixing import fair_slots, mix_sources
 from tessera.llm.near_duplicates import near_duplicates
@@ -120,6 +120,13 @@ def test_fingerprints_ignore_order_and_can_be_edited(spark, sf0001):
     assert found.fingerprint.nunique() == len(set(texts))
 
 
+def test_fingerprints_of_long_repeated_lines_stay_alike(spark):
+    lines = "one two three four\nfive six seven\n" * 15_000
+    prints = fingerprint(spark.createDataFrame([(1, lines), (2, lines + "a new end")], "id long, text string"), ["id"])
+    wide = prints.groupBy().pivot("id", [1, 2]).agg(F.first("fingerprint"))
+    assert wide.select(likeness(F.col("1"), F.col("2"))).first()[0] > 0.99
+
+
 def test_packing_keeps_every_token(spark, docs, no_docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
