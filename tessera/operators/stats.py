@@ -68,9 +68,9 @@ def principal_axis_factors(R: np.ndarray, k: int, iters: int = 500, tol: float =
         L = vecs[:, :k] * np.sqrt(np.clip(vals[:k], 0, None))
         new_h = np.clip((L ** 2).sum(axis=1), 0, 1)
         if np.max(np.abs(new_h - h)) < tol:
-            break
+            return L
         h = new_h
-    return L
+    raise RuntimeError(f"factor loadings have not converged after {iters} iterations")
 
 
 def elastic_net_gram(G: np.ndarray, c: np.ndarray, n: float, alpha: float, l1_ratio: float,
@@ -90,5 +90,5 @@ def elastic_net_gram(G: np.ndarray, c: np.ndarray, n: float, alpha: float, l1_ra
             delta = max(delta, abs(new - b[j]))
             b[j] = new
         if delta < tol * max(1.0, np.abs(b).max()):
-            break
-    return b
+            return b
+    raise RuntimeError(f"coefficients have not converged after {iters} iterations")

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tessera.operators import allocation as al
+from tessera.operators import stats
 from tessera.plans import portfolios as P
 from tests.oracle import assert_same
 
@@ -107,3 +108,20 @@ def test_candidate_searches(spark, sf001):
         assert abs(g.weight.sum() - 1) < 1e-9
     cv = P.min_cvar_candidate(spark, sf001, candidates=200).toPandas()
     assert len(cv) > 0 and np.allclose(cv.groupby("market").weight.sum(), 1.0)
+    rets = P.study_returns(spark, sf001).where("r is not null").toPandas()
+    more = P.min_cvar_candidate(spark, sf001).toPandas()
+    assert more.candidate.max() >= 2_000 and (more.groupby("market").cvar.first() <= cv.groupby("market").cvar.first()).all()
+    for market, g in more.groupby("market"):
+        wide = rets[rets.market == market].pivot(index="day", columns="ticker", values="r").fillna(0)
+        daily = np.sort(wide.to_numpy() @ g.set_index("ticker").weight[wide.columns].to_numpy())
+        assert np.isclose(-daily[:-(-len(daily) // 20)].mean(), g.cvar.iloc[0])
+
+
+def test_unfinished_loops_raise():
+    S = np.array([[2.0, 0.5], [0.5, 1.0]])
+    with pytest.raises(RuntimeError):
+        al.active_set_qp(S, np.zeros(2), np.ones((1, 2)), np.ones(1), np.full(2, 0.5), max_iter=1)
+    with pytest.raises(RuntimeError):
+        stats.elastic_net_gram(S, np.ones(2), 2.0, 0.1, 0.5, iters=1)
+    with pytest.raises(RuntimeError):
+        stats.principal_axis_factors(np.array([[1, 0.5, 0.4], [0.5, 1, 0.3], [0.4, 0.3, 1]]), 1, iters=1)
