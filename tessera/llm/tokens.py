@@ -25,14 +25,16 @@ def _byte_of_sign() -> dict[str, int]:
 
 
 class Encoder:
-    """Ids of texts as little-endian unsigned 32-bit integers; special tokens are ordinary text."""
+    """Ids of texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        byte, special = _byte_of_sign(), {t["content"] for t in content["added_tokens"]}
+        byte, special = _byte_of_sign(), {t["content"]: t["id"] for t in content["added_tokens"]}
         ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-        self.encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    def ids(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+    def ids(self, text: str, added: bool = True) -> bytes:
+        """Ids of a text; the vocabulary's added tokens have their own ids, or are ordinary text."""
+        found = self.encoding.encode(text, allowed_special="all") if added else self.encoding.encode_ordinary(text)
+        return array("I", found).tobytes()

@@ -39,6 +39,7 @@ def made_up_rows(seed: int = 7) -> list[tuple]:
     texts += [f"{text(30)}\n{passage}\t{text(30)}" for _ in range(8)]
     texts += [" ".join(base[:k] + ["changed"] + base[k + 1:]) for k in range(0, 150, 12)]
     texts += [texts[0]] * 3 + ["a " * 40, "a " * 60, "b a " * 30, "", "   ", None, "one", "x" * 3000]
+    texts[2] += " a <|endoftext|> b<|endoftext|>"
     rows = [(i, t, "en", f"s{i % 3}", "kept?", i) for i, t in enumerate(texts)]
     return [*rows, rows[3], rows[3], (None, "no id", None, None, None, None), (5, passage, "en", None, None, 0)]
 
