@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tessera.functions.columns import safe_div
 from tessera.operators.bars import previous, rolling_mean, trailing
@@ -85,6 +86,14 @@ def _rsi_ewm(close: pd.Series, n: int) -> pd.Series:
     return clean(100 * up / tot.where(tot != 0))
 
 
+def smoothed_rsi(rows: DataFrame) -> DataFrame:
+    """Add ``rsi``, from exponentially smoothed gains and losses of the close, to rows of ticker and day."""
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        return pdf.assign(rsi=_rsi_ewm(pdf["close"], RSI_N))
+    return rows.groupBy("ticker").applyInPandas(add, StructType([*rows.schema.fields, StructField("rsi", DoubleType())]))
+
+
 def _stoch_rsi_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("day")
     rsi = _rsi_ewm(pdf["close"], RSI_N)
@@ -119,21 +128,35 @@ TABLE_COLUMNS = ["ticker", "day", "close", "sma_5", "sma_15", "sma_30", "sma_60"
                  "atr", "adx", "rsi", "profit", "profit_pct"]
 
 
+def _directional_lines(pdf: pd.DataFrame) -> tuple[pd.Series, pd.Series, pd.Series]:
+    """+DI, -DI and the ADX of one series in order of day, with its ``atr``."""
+    high, low, alpha = pdf["high"], pdf["low"], 1.0 / ADX_N
+    up = (high - high.shift(1)).clip(lower=0)            # NaN on the first bar stays NaN
+    down = (low - low.shift(1)).clip(upper=0).abs()
+    plus, minus = 100 * ewm_adjusted(up, alpha) / pdf["atr"], 100 * ewm_adjusted(down, alpha) / pdf["atr"]
+    dx = clean(100 * (plus - minus).abs() / (plus + minus).abs())
+    adx = ewm_adjusted(((ADX_N - 1) * dx.shift(1) + dx) / ADX_N, alpha)
+    return clean(plus), clean(minus), clean(adx)
+
+
+def directional_index(bars: DataFrame) -> DataFrame:
+    """Upward (+DI) and downward (-DI) movement per ticker and day relative to the true range, and the ADX."""
+    def lines(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day").reset_index(drop=True)
+        plus, minus, adx = _directional_lines(pdf)
+        return pdf[["ticker", "day"]].assign(plus_di=plus, minus_di=minus, adx=adx)
+    return true_range(bars).select("ticker", "day", "high", "low", "atr").groupBy("ticker").applyInPandas(
+        lines, "ticker string, day date, plus_di double, minus_di double, adx double")
+
+
 def _smoothed_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("day").reset_index(drop=True)
-    c, h, l, atr = pdf["close"], pdf["high"], pdf["low"], pdf["atr"]
+    c = pdf["close"]
     macd = ewm_recursive(c, span_alpha(12)) - ewm_recursive(c, span_alpha(26))
     signal = ewm_recursive(macd, span_alpha(9))
-    a = 1.0 / ADX_N
-    dm_p = (h - h.shift(1)).clip(lower=0)            # NaN on the first bar stays NaN
-    dm_m = (l - l.shift(1)).clip(upper=0).abs()
-    di_p = 100 * ewm_adjusted(dm_p, a) / atr
-    di_m = 100 * ewm_adjusted(dm_m, a) / atr
-    dx = clean(100 * (di_p - di_m).abs() / (di_p + di_m).abs())
-    adx = ewm_adjusted(((ADX_N - 1) * dx.shift(1) + dx) / ADX_N, a)
     out = pdf[["ticker", "day", "close", "sma_5", "sma_15", "sma_30", "sma_60", "atr", "profit", "profit_pct"]].copy()
     out["macd"], out["macd_signal"] = macd, signal
-    out["adx"], out["rsi"] = clean(adx), _rsi_ewm(c, RSI_N)
+    out["adx"], out["rsi"] = _directional_lines(pdf)[2], _rsi_ewm(c, RSI_N)
     return out[TABLE_COLUMNS]
 
 

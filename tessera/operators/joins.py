@@ -1,4 +1,4 @@
-"""Join helpers: NULL-safe key joins and size-checked broadcasts."""
+"""Joins on keys that may be NULL."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension-like side may have before it is broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
                    broadcast_right: bool = False) -> DataFrame:
@@ -34,17 +31,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return out
     return out.drop(*tmp.values())
-
-
-def join_checked(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                 max_rows: int = BROADCAST_MAX_ROWS, null_safe: bool = True) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when its row count is within ``max_rows``.
-
-    The count is an action on the (aggregated) small side; beyond the bound the join
-    is left to a shuffle, where adaptive execution splits skewed partitions.
-    """
-    fits = small.count() <= max_rows
-    if null_safe:
-        return null_safe_join(big, small, keys, how, broadcast_right=fits)
-    s = F.broadcast(small) if fits else small
-    return big.join(s, list(keys), how)

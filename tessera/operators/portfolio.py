@@ -3,9 +3,9 @@
 * :func:`study_universe` / :func:`aligned_closes` - the tickers that cover a study
   window and their closes on the market's trading calendar, carried forward;
 * :func:`pairwise_moments` - pairwise-complete covariance sums from per-block Gram
-  matrices: days are cut into blocks, each (market, block) group becomes one small
-  dense day x ticker matrix in pandas, and the per-block sums are added by a Spark
-  aggregation. This never materialises one row per (day, ticker pair);
+  matrices: days are cut into blocks and tickers into tiles, each block of two tiles
+  becomes one small dense day x ticker matrix in pandas, and the per-block sums are added
+  by a Spark aggregation. This never materialises one row per (day, ticker pair);
 * :func:`equal_weight_backtest` - the cost-aware daily rebalancing ledger written as
   aggregations and running window products, with no loop over days.
 """
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tessera.operators.bars import ticker_market
 
 BLOCK_DAYS = 256  # days per Gram block: block matrices stay small, sums merge in Spark
+TILE = 512  # tickers per side of a Gram block
 
 
 def study_universe(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -60,28 +61,42 @@ _MOMENT_SCHEMA = ("market string, ticker_a string, ticker_b string, n long, sa d
 
 
 def _block_gram(pdf: pd.DataFrame) -> pd.DataFrame:
-    wide = pdf.pivot_table(index="day", columns="ticker", values="r", aggfunc="first")
-    names = list(wide.columns)
+    """Sums over one block of days for every pair of tickers of two tiles, or within one."""
+    wide = pdf.pivot_table(index="day", columns=["tile", "ticker"], values="r", aggfunc="first")
+    tiles, names = (wide.columns.get_level_values(k).to_numpy() for k in (0, 1))
     x = wide.to_numpy(dtype=float)
     m = (~np.isnan(x)).astype(float)
     x = np.nan_to_num(x)
-    n, s1, p, q = m.T @ m, x.T @ m, x.T @ x, (x * x).T @ m
-    ia, ib = np.triu_indices(len(names))
-    return pd.DataFrame({
-        "market": pdf["market"].iloc[0], "ticker_a": np.asarray(names, dtype=object)[ia],
-        "ticker_b": np.asarray(names, dtype=object)[ib], "n": n[ia, ib].astype("int64"),
-        "sa": s1[ia, ib], "sb": s1[ib, ia], "sab": p[ia, ib], "saa": q[ia, ib], "sbb": q[ib, ia]})
-
-
-def pairwise_moments(returns: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:
+    left, right = tiles == pdf["tile_a"].iloc[0], tiles == pdf["tile_b"].iloc[0]
+    (ma, mb), (xa, xb) = ((v[:, left], v[:, right]) for v in (m, x))
+    sums = {"n": ma.T @ mb, "sa": xa.T @ mb, "sb": ma.T @ xb, "sab": xa.T @ xb, "saa": (xa * xa).T @ mb, "sbb": ma.T @ (xb * xb)}
+    a, b = (np.repeat(names[left], right.sum()), np.tile(names[right], left.sum()))
+    pairs = pd.DataFrame({"ticker_a": a, "ticker_b": b, **{k: v.ravel() for k, v in sums.items()}})
+    if pdf["tile_a"].iloc[0] == pdf["tile_b"].iloc[0]:
+        pairs = pairs[pairs["ticker_a"] <= pairs["ticker_b"]]
+    turned = pairs["ticker_a"] > pairs["ticker_b"]  # pairs are named in order of ticker, whatever their tiles
+    swapped = pairs[turned].rename(columns={"ticker_a": "ticker_b", "ticker_b": "ticker_a", "sa": "sb", "sb": "sa", "saa": "sbb", "sbb": "saa"})
+    return pd.concat([pairs[~turned], swapped]).assign(market=pdf["market"].iloc[0], n=lambda p: p["n"].astype("int64"))[
+        ["market", "ticker_a", "ticker_b", "n", "sa", "sb", "sab", "saa", "sbb"]]
+
+
+def pairwise_moments(returns: DataFrame, block_days: int = BLOCK_DAYS, tile: int = TILE) -> DataFrame:
     """Per market and ticker pair (a <= b by name): common-day count and the sums needed
-    for pairwise-complete covariance and correlation. ``returns``: market, ticker, day, r."""
+    for pairwise-complete covariance and correlation. ``returns``: market, ticker, day, r.
+
+    Tickers are dealt into tiles of about ``tile``; a task sees two tiles over ``block_days``
+    days, so its memory does not grow with the market."""
+    tickers = returns.select("market", "ticker").distinct()
+    largest = tickers.groupBy("market").count().agg(F.max("count")).first()[0] or 1
+    tiles = -(-largest // tile)
+    other = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
     r = returns.where(F.col("r").isNotNull()).select(
-        "market", "ticker", "day", "r", F.floor(F.unix_date("day") / block_days).alias("block"))
-    parts = r.groupBy("market", "block").applyInPandas(_block_gram, _MOMENT_SCHEMA)
+        "market", "ticker", "day", "r", F.floor(F.unix_date("day") / block_days).alias("block"),
+        F.pmod(F.xxhash64("ticker"), F.lit(tiles)).cast("int").alias("tile"), other.alias("other"))
+    r = r.withColumns({"tile_a": F.least("tile", "other"), "tile_b": F.greatest("tile", "other")}).drop("other")
+    parts = r.groupBy("market", "block", "tile_a", "tile_b").applyInPandas(_block_gram, _MOMENT_SCHEMA)
     sums = parts.groupBy("market", "ticker_a", "ticker_b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "sab", "saa", "sbb")])
-    tickers = returns.select("market", "ticker").distinct()
     pairs = tickers.alias("a").join(tickers.alias("b"), "market").where(F.col("a.ticker") <= F.col("b.ticker")).select(
         "market", F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b"))
     return pairs.join(sums, ["market", "ticker_a", "ticker_b"], "left").fillna(0, ["n", "sa", "sb", "sab", "saa", "sbb"])

@@ -56,7 +56,7 @@ def signed_eigh(R: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vals, vecs
 
 
-def principal_axis_factors(R: np.ndarray, k: int, iters: int = 500, tol: float = 1e-10) -> np.ndarray:
+def principal_axis_factors(R: np.ndarray, k: int, iters: int = 50_000, tol: float = 1e-10) -> np.ndarray:
     """Loadings (p x k) by iterated principal axis factoring, starting from squared
     multiple correlations as communalities."""
     h = 1.0 - 1.0 / np.diag(np.linalg.inv(R))

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.density import joint_density
 from tessera.operators.percentiles import percentile_report
 from tessera.sources.tables import read_table
 
@@ -199,6 +200,24 @@ def applicant_density(spark: SparkSession, data_dir: str, column: str = "income"
                        (F.col("g.s") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
 
 
+def applicant_joint_density(spark: SparkSession, data_dir: str, points: int = DENSITY_POINTS) -> DataFrame:
+    """Gaussian kernel density of income and card balance together, on a square grid over both ranges."""
+    return joint_density(_applicants(spark, data_dir), "income", "balance", points) \
+        .select("i", "j", F.col("x").alias("income"), F.col("y").alias("balance"), "density")
+
+
+APPLICANT_JOINT_DENSITY_SQL = """
+WITH p AS (SELECT income AS x, balance AS y FROM applicants WHERE income IS NOT NULL AND balance IS NOT NULL),
+s AS (SELECT count(*) AS n, min(x) AS x0, max(x) AS x1, stddev_samp(x) * count(*) ** (-1.0 / 6) AS hx,
+             min(y) AS y0, max(y) AS y1, stddev_samp(y) * count(*) ** (-1.0 / 6) AS hy FROM p),
+g AS (SELECT i.range AS i, j.range AS j, x0 + i.range * (x1 - x0) / 99 AS income, y0 + j.range * (y1 - y0) / 99 AS balance, n, hx, hy
+      FROM s, range(100) AS i, range(100) AS j)
+SELECT i, j, income, balance,
+       sum(exp(-0.5 * (((income - x) / hx) ** 2 + ((balance - y) / hy) ** 2))) / (2 * pi() * any_value(n) * any_value(hx) * any_value(hy)) AS density
+FROM g, p GROUP BY i, j, income, balance
+"""
+
+
 def feature_correlation(spark: SparkSession, data_dir: str, cols: list[str] = NUMERIC) -> DataFrame:
     """Pearson correlation of every ordered column pair over complete rows (1 on the
     diagonal; NULL for a constant column). One aggregation computes every pair."""

@@ -18,12 +18,13 @@ from pyspark.ml.classification import (LinearSVC, LogisticRegression, Multilayer
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import normal_draw, share_of, unit_uniform
 from tessera.operators.neighbors import k_nearest, pairs_within
 from tessera.operators.ordering import with_position
+from tessera.operators.pixels import augmented, channel_statistics, standardized
 from tessera.session import cut_lineage, scratch_path
 from tessera.sources.store import write_parquet
 from tessera.sources.tables import read_table
@@ -89,6 +90,25 @@ FROM s
 """
 
 
+def image_dataset_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid images centred and scaled by each channel's mean and deviation over all training images."""
+    v = valid_images(spark, data_dir).drop("pixels").withColumnRenamed("x", "pixels")
+    statistics = channel_statistics(v.where("split = 'train'"))
+    return v.crossJoin(F.broadcast(statistics)) \
+        .select("image_id", "label", standardized("pixels", "channels", "statistics").alias("standardized"))
+
+
+IMAGE_DATASET_SCALING_SQL = """
+WITH v AS (SELECT image_id, label, channels, list_transform(pixels, lambda p: p / 255.0) AS x FROM image_samples
+           WHERE label IS NOT NULL AND len(pixels) = height * width * channels),
+e AS (SELECT image_id, channels, unnest(x) AS x, unnest(range(len(x))) AS i FROM v),
+s AS (SELECT i % channels AS channel, avg(x) AS m, stddev_pop(x) AS s FROM e WHERE image_id % 5 <> 0 GROUP BY 1),
+z AS (SELECT image_id, list(CASE WHEN s = 0 THEN 0 ELSE (x - m) / s END ORDER BY i) AS standardized
+      FROM e LEFT JOIN s ON s.channel = e.i % e.channels GROUP BY image_id)
+SELECT image_id, label, standardized FROM v JOIN z USING (image_id)
+"""
+
+
 def _label_positions(v: DataFrame, order_key: Column) -> DataFrame:
     """Rank of each image within its label by ``order_key``: global positions ordered by
     (label, key) are contiguous per label, so rank = position - the label's first one."""
@@ -179,51 +199,22 @@ def image_noise_pairs(spark: SparkSession, data_dir: str, sigma: float = 0.3, se
 
 # ------------------------------------------------------------------ augmentation
 
-def _augment_one(img: np.ndarray, rng: np.random.Generator, size: int) -> np.ndarray:
-    h, w = img.shape
-    zoom = rng.uniform(0.85, 1.0)
-    ch, cw = max(2, int(round(h * zoom))), max(2, int(round(w * zoom)))
-    y0, x0 = rng.integers(0, h - ch + 1), rng.integers(0, w - cw + 1)
-    crop = img[y0:y0 + ch, x0:x0 + cw]
-    if rng.random() < 0.5:
-        crop = crop[:, ::-1]
-    if rng.random() < 0.2:
-        crop = crop[::-1, :]
-    angle, shear = math.radians(rng.uniform(-15, 15)), rng.uniform(-0.1, 0.1)
-    shift = rng.uniform(-0.1, 0.1, size=2) * size
-    # Inverse affine map from output to crop coordinates, then bilinear sampling.
-    c, s = math.cos(angle), math.sin(angle)
-    A = np.array([[c, -s + shear], [s, c]]) * np.array([[ch / size], [cw / size]])
-    yy, xx = np.mgrid[0:size, 0:size].astype(float)
-    pts = np.stack([yy.ravel() - size / 2 - shift[0], xx.ravel() - size / 2 - shift[1]])
-    src = A @ pts + np.array([[ch / 2], [cw / 2]])
-    sy, sx = np.clip(src[0], 0, ch - 1), np.clip(src[1], 0, cw - 1)
-    y_lo, x_lo = np.floor(sy).astype(int), np.floor(sx).astype(int)
-    y_hi, x_hi = np.minimum(y_lo + 1, ch - 1), np.minimum(x_lo + 1, cw - 1)
-    fy, fx = sy - y_lo, sx - x_lo
-    out = (crop[y_lo, x_lo] * (1 - fy) * (1 - fx) + crop[y_hi, x_lo] * fy * (1 - fx)
-           + crop[y_lo, x_hi] * (1 - fy) * fx + crop[y_hi, x_hi] * fy * fx)
-    out = out * rng.uniform(0.8, 1.2)
-    return np.clip(out, 0.0, 1.0)
-
-
 def image_augmentation(spark: SparkSession, data_dir: str, copies: int = 2, size: int = 28,
                        seed: int = SEED) -> DataFrame:
-    """``copies`` seeded augmented versions of every valid single-channel image: zoom
-    crop, flips, brightness, shift, rotation and shear, resampled bilinearly to
-    ``size`` x ``size``."""
-    v = valid_images(spark, data_dir).select("image_id", "label", "height", "width", "x")
+    """``copies`` seeded variants of every valid image, with all its channels: a square crop with
+    zoom, flips, brightness, shift, rotation and shear, resized to ``size`` x ``size``."""
+    v = valid_images(spark, data_dir).select("image_id", "label", "height", "width", "channels", "x")
 
-    def run(it):
-        for pdf in it:
+    def run(batches):
+        for batch in batches:
             rows = []
-            for iid, lab, h, w, x in zip(pdf["image_id"], pdf["label"], pdf["height"], pdf["width"], pdf["x"]):
-                img = np.asarray(x, dtype=float).reshape(h, w, -1)[:, :, 0]
+            for image_id, label, h, w, channels, x in batch.itertuples(index=False):
+                image = np.asarray(x, dtype=float).reshape(h, w, channels)
                 for c in range(copies):
-                    rng = np.random.default_rng([seed, int(iid), c])
-                    rows.append((iid, lab, c, _augment_one(img, rng, size).ravel().tolist()))
+                    rng = np.random.default_rng([seed, int(image_id), c])
+                    rows.append((image_id, label, c, augmented(image, rng, size).ravel().tolist()))
             yield pd.DataFrame(rows, columns=["image_id", "label", "copy", "pixels"])
-    return v.mapInPandas(run, "image_id long, label int, copy int, pixels array<double>")
+    return v.filter(F.size("x") > 0).mapInPandas(run, "image_id long, label int, copy int, pixels array<double>")
 
 
 # ------------------------------------------------------------------ clustering
@@ -492,7 +483,7 @@ def svm_classifier(spark: SparkSession, data_dir: str, kernels: tuple[str, ...]
             tr, te = mapped(train), mapped(test)
         tr = tr.select("label_d", "features").persist()
         svc = LinearSVC(regParam=1.0 / n_train, maxIter=100)
-        model = OneVsRest(classifier=svc, labelCol="label_d", parallelism=8).fit(tr)
+        model = OneVsRest(classifier=svc, labelCol="label_d").fit(tr)
         outs.append(model.transform(te).select("image_id", F.lit(kernel).alias("kernel"), "label",
                                                F.element_at(back, F.col("prediction").cast("int") + 1).alias("predicted")))
     res = outs[0]
@@ -511,11 +502,11 @@ def transfer_head(spark: SparkSession, data_dir: str, per_class: int = 100) -> D
     """Softmax head on stored embeddings, trained on the ``per_class`` smallest ids of each
     label, classifying every other row."""
     e = read_table(spark, data_dir, "embeddings").where(F.col("label").isNotNull() & F.col("embedding").isNotNull())
-    e = e.withColumn("image_id", F.col("vec_id"))
-    p = _label_positions(e, F.col("vec_id"))
-    p = p.withColumn("features", array_to_vector(F.col("embedding").cast("array<double>"))).withColumn(
-        "label_d", F.col("label").cast("double"))
-    train, rest = p.where(F.col("_rank") < per_class), p.where(F.col("_rank") >= per_class)
+    place = F.row_number().over(Window.partitionBy("label").orderBy("vec_id"))
+    first = e.select("label", "vec_id").withColumn("place", place).where(F.col("place") <= per_class)
+    p = e.join(first.groupBy("label").agg(F.max("vec_id").alias("last")), "label").withColumns({
+        "features": array_to_vector(F.col("embedding").cast("array<double>")), "label_d": F.col("label").cast("double")})
+    train, rest = p.where("vec_id <= last"), p.where("vec_id > last")
     model = LogisticRegression(family="multinomial", labelCol="label_d", maxIter=200).fit(train)
     out = model.transform(rest)
     return out.select("vec_id", "label", F.col("prediction").cast("int").alias("predicted"),

@@ -116,6 +116,11 @@ def quote_stochastic(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.stochastic(bars(spark, data_dir)).select("ticker", "day", "k", "d")
 
 
+def quote_directional_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both lines of directional movement with the ADX built from them, warm-up bars included."""
+    return ind.directional_index(bars(spark, data_dir))
+
+
 def quote_rate_of_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.rate_of_change(bars(spark, data_dir)).select("ticker", "day", "roc")
 

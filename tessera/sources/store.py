@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -33,34 +33,37 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing has been written there yet."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def append_new(spark: SparkSession, batch: DataFrame, target: str, keys: Sequence[str],
-               order: Sequence[str], drop: Sequence[str] = (), bucket_of: str | None = None,
-               buckets: int = 64) -> None:
+               order: Sequence[str], drop: Sequence[str] = (), month_of: str | None = None) -> None:
     """Insert-or-ignore: append the rows of ``batch`` whose ``keys`` are not yet stored.
 
     Within the batch the first row per key by ``order`` wins; a key already in the
-    store is never replaced, so replaying a batch adds nothing. Parquet has no key
+    store is never replaced. So batches that arrive in ``order`` give the same store
+    however they are cut, and replaying them adds nothing. Parquet has no key
     constraint, so one writer per target is assumed. ``drop`` lists ordering columns
     that are not stored.
 
-    With ``bucket_of`` the store is partitioned by ``bucket`` = a hash of that key
-    column modulo ``buckets``, and only the batch's buckets are read for the anti-join,
-    so the cost of a batch does not grow with the whole store.
+    With ``month_of``, a date among the keys, the store is partitioned by ``month``
+    (yyyymm), and the anti-join reads only the months of the batch: the cost of a day's
+    batch does not grow with the history, however many series it holds.
     """
-    from pyspark.sql import Window
-
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     first = batch.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", *drop)
-    if bucket_of:
-        first = first.withColumn("bucket", F.pmod(F.xxhash64(bucket_of), F.lit(buckets)).cast("int"))
+    if month_of:
+        first = first.withColumn("month", F.year(month_of) * 100 + F.month(month_of))
     if _exists(spark, target):
         stored = spark.read.parquet(target)
-        if bucket_of:
-            wanted = [r[0] for r in first.select("bucket").distinct().collect()]   # at most ``buckets`` values
-            stored = stored.where(F.col("bucket").isin(wanted))
+        if month_of:
+            months = [r[0] for r in batch.select(F.year(month_of) * 100 + F.month(month_of)).distinct().collect()]
+            stored = stored.where(F.col("month").isin(months))
         first = first.join(stored.select(*keys), keys, "left_anti")
-    writer = first.write.mode("append")
-    if bucket_of:
-        writer = writer.partitionBy("bucket")
-    writer.parquet(target)
+    if month_of:
+        first.repartition("month").write.mode("append").partitionBy("month").parquet(target)
+    else:
+        first.write.mode("append").parquet(target)

@@ -24,7 +24,7 @@ def merge_batch(batch: DataFrame, store: str, quarantine: str) -> None:
     spark = batch.sparkSession
     cand = quote_candidates(batch).persist()
     good = cand.where(F.col("reason").isNull()).select(*STORE_COLUMNS, "fetched_at")
-    append_new(spark, good, store, BAR_KEYS, ARRIVAL, drop=["fetched_at"], bucket_of="ticker")
+    append_new(spark, good, store, BAR_KEYS, ARRIVAL, drop=["fetched_at"], month_of="day")
     append_new(spark, quarantined(cand), quarantine, ["page_id", "row_no"], ["page_id"])
     cand.unpersist()
 

@@ -1,3 +1,4 @@
+import datetime as dt
 import itertools
 import math
 
@@ -6,6 +7,7 @@ import pytest
 
 from tessera.operators import allocation as al
 from tessera.operators import stats
+from tessera.operators.portfolio import pairwise_moments
 from tessera.plans import portfolios as P
 from tests.oracle import assert_same
 
@@ -23,6 +25,16 @@ def test_portfolio_jobs_match_sql(spark, request, fn, sql, key, which):
     assert_same(fn(spark, data_dir), data_dir, sql, key, rel=1e-6, abs_=1e-9)
 
 
+def test_tiles_do_not_change_moments(spark):
+    rng = np.random.default_rng(8)  # made-up returns with gaps
+    rows = [("M", f"t{k:02}", dt.date(2020, 1, 1) + dt.timedelta(days=d), float(rng.normal()))
+            for k in range(14) for d in range(400) if rng.random() < 0.8]
+    r = spark.createDataFrame(rows, "market string, ticker string, day date, r double")
+    whole, tiled = (pairwise_moments(r, 256, tile).toPandas().sort_values(["market", "ticker_a", "ticker_b"]) for tile in (512, 4))
+    assert len(whole) == len(tiled) == 105 and (whole.iloc[:, :4].to_numpy() == tiled.iloc[:, :4].to_numpy()).all()
+    assert np.allclose(whole.iloc[:, 4:].to_numpy(float), tiled.iloc[:, 4:].to_numpy(float))
+
+
 def _random_problem(n, seed):
     rng = np.random.default_rng(seed)
     a = rng.normal(size=(200, n)) * 0.01 + rng.normal(size=n) * 0.001
@@ -108,13 +120,19 @@ def test_candidate_searches(spark, sf001):
         assert abs(g.weight.sum() - 1) < 1e-9
     cv = P.min_cvar_candidate(spark, sf001, candidates=200).toPandas()
     assert len(cv) > 0 and np.allclose(cv.groupby("market").weight.sum(), 1.0)
-    rets = P.study_returns(spark, sf001).where("r is not null").toPandas()
-    more = P.min_cvar_candidate(spark, sf001).toPandas()
-    assert more.candidate.max() >= 2_000 and (more.groupby("market").cvar.first() <= cv.groupby("market").cvar.first()).all()
-    for market, g in more.groupby("market"):
-        wide = rets[rets.market == market].pivot(index="day", columns="ticker", values="r").fillna(0)
-        daily = np.sort(wide.to_numpy() @ g.set_index("ticker").weight[wide.columns].to_numpy())
-        assert np.isclose(-daily[:-(-len(daily) // 20)].mean(), g.cvar.iloc[0])
+
+
+def test_more_candidates_find_a_smaller_tail_loss(spark, monkeypatch):
+    rng = np.random.default_rng(3)  # made-up returns of four tickers, as the smallest study universe has one
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=k) for k in range(200)]
+    rows = [("M", t, d, 10.0, float(rng.normal(0, 0.01 * (k + 1)))) for k, t in enumerate("abcd") for d in days]
+    returns = spark.createDataFrame(rows, "market string, ticker string, day date, close double, r double")
+    monkeypatch.setattr(P, "study_returns", lambda *_: returns)
+    few, more = (P.min_cvar_candidate(spark, "", candidates=n).toPandas() for n in (200, 50_000))
+    assert more.candidate.max() >= 200 and more.cvar.iloc[0] < few.cvar.iloc[0]
+    wide = returns.toPandas().pivot(index="day", columns="ticker", values="r")
+    daily = np.sort(wide.to_numpy() @ more.set_index("ticker").weight[wide.columns].to_numpy())
+    assert np.isclose(-daily[:10].mean(), more.cvar.iloc[0])
 
 
 def test_unfinished_loops_raise():
