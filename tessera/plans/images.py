@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import normal_draw, share_of, unit_uniform
+from tessera.operators.ml import fit_one_vs_rest
 from tessera.operators.neighbors import k_nearest, pairs_within
 from tessera.operators.ordering import with_position
 from tessera.operators.pixels import augmented, channel_statistics, standardized
@@ -483,7 +484,7 @@ def svm_classifier(spark: SparkSession, data_dir: str, kernels: tuple[str, ...]
             tr, te = mapped(train), mapped(test)
         tr = tr.select("label_d", "features").persist()
         svc = LinearSVC(regParam=1.0 / n_train, maxIter=100)
-        model = OneVsRest(classifier=svc, labelCol="label_d").fit(tr)
+        model = fit_one_vs_rest(OneVsRest(classifier=svc, labelCol="label_d"), tr)
         outs.append(model.transform(te).select("image_id", F.lit(kernel).alias("kernel"), "label",
                                                F.element_at(back, F.col("prediction").cast("int") + 1).alias("predicted")))
     res = outs[0]
