@@ -21,9 +21,8 @@ from tessera.sources.tables import read_table
 
 #: Runs of signs that are no white space, and the signs that count as symbols.
 WORDS = r"[^\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-MARKS = "!?"
+WHITE = " \t\n\x0b\x0c\r"
+SYMBOLS = "[#*$%&|<>]"
 #: What rules compare: a count and the count it is divided by.
 RATIOS = {
     "word_length": ("word_chars", "n_words"),
@@ -68,8 +67,8 @@ def _bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _count(text: Column, signs: str) -> Column:
-    return (F.length(text) - F.length(F.translate(text, signs, ""))).cast("long")
+def _count(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
 def _repeated_words(words: Column, length: int = 3) -> Column:
@@ -101,13 +100,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORDS), F.lit(0))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, " \t\n\x0b\x0c\r", "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(WHITE)) != "")
     counts = F.struct(
         _bound(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words"))).alias("w"),
         _bound(lines, lambda x: F.struct(F.size(x).cast("long").alias("n_lines"),
                                          (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("l"),
-        F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
-        _count(text, SYMBOLS).alias("n_symbols"), _count(text, CAPITALS).alias("n_capitals"), _count(text, MARKS).alias("n_marks"))
+        (F.length(text) - _count(text, f"[{WHITE}]")).alias("word_chars"),
+        _count(text, SYMBOLS).alias("n_symbols"), _count(text, "[A-Z]").alias("n_capitals"), _count(text, "[!?]").alias("n_marks"))
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
     group = {"n_words": "w.", "n_repeat_words": "w.", "n_lines": "l.", "n_dup_lines": "l."}
     found = docs.select(*(c for c in docs.columns if c not in names and c != "_counts"), F.explode(F.array(counts)).alias("_counts"))
