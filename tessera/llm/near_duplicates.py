@@ -31,7 +31,7 @@ from tessera.sources.tables import read_table
 #: Ratio of the largest to the smallest set of a band.
 BAND_RATIO = 1.5
 #: Words of 64 bits to which sketches are folded for the first comparison; only speed depends on it.
-FOLDED = 4
+FOLDED = 16
 #: Bits of the filter that keeps texts without a near partner out of a join; only speed depends on it.
 FILTER_BITS = 1 << 22
 _SETS = "doc long, version int, n_shingles int, node long, sketches array<struct<band:int, sketch:array<long>>>"
@@ -220,7 +220,7 @@ def _apart(blocks: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -
     """Pairs that share a block, may be similar, and are neither linked nor hub and member.
 
     Of two sets with different roots, at least one has another root than their hub; only
-    such sets are compared with the rest of the block. Sketches folded to four words travel
+    such sets are compared with the rest of the block. Sketches folded to a few words travel
     with the rows (folding never adds to a distance), so most pairs end inside the join.
     """
     same = Window.partitionBy("band", "name")
