@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at a time; bounds the 64-bit scratch arrays, not the length of a text.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 #: Bytes that separate words: white space alone, or every ASCII sign but letters and digits.
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
