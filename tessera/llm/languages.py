@@ -101,16 +101,16 @@ class LanguageModel:
         return self.names[top], float(np.clip(score, 0, 1)), 1.0 - float(share.get(unknown, 0.0))
 
 
-def learn_languages(texts: DataFrame, max_examples: int = MAX_EXAMPLES) -> LanguageModel:
+def learn_languages(texts: DataFrame, max_examples: int = MAX_EXAMPLES) -> LanguageModel | None:
     """Learn from rows with ``text`` and ``lang``, at most about ``max_examples`` a language.
 
     Which texts are taken depends on their hashes alone. Rows without text or language are
-    left out; at least one must remain.
+    left out; if none remains, there is no model.
     """
     texts = texts.select("text", "lang").filter("text is not null and lang is not null")
     sizes = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     part = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, max_examples / n))))
     taken = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(part, F.col("lang")) * (1 << 20))
     rows = taken.select("lang", F.lower("text").cast("binary").alias("text")) \
@@ -123,12 +123,13 @@ def learn_languages(texts: DataFrame, max_examples: int = MAX_EXAMPLES) -> Langu
     return LanguageModel(names, counts)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``known`` to rows with a ``text``.
 
     ``lang_pred`` is the language with the largest share, ``score`` rates it from 0 to 1, and
     ``known`` is the share of text in any known language. Texts that are null or hold no letter
-    get ``und`` with a score and share of 0. Columns of the same names are replaced.
+    get ``und`` with a score and share of 0, and so do all texts without a model. Columns of the
+    same names are replaced. An empty table gives no rows.
     """
     def guess(text: pa.Array) -> pa.Array:
         rows = []
@@ -141,6 +142,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     worded = F.when(letters, F.lower("text")).otherwise("").cast("binary")
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "known")]
+    if model is None:
+        return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("known"))
     return docs.withColumn("_guess", F.arrow_udf(guess, _GUESS)(worded)).select(*kept, "_guess.*")
 
 

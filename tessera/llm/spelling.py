@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
-from tessera.sources.tables import read_table
 
 #: Runs of letters: ASCII and Latin-1, as they stand in Java's and Python's patterns.
 LETTERS = "[A-Za-zÀ-ÿ]+"
@@ -155,9 +154,3 @@ def _roots(spark: SparkSession, found: DataFrame) -> DataFrame:
         if not steps.filter("moved").take(1):
             return steps.drop("moved")
         steps = steps.drop("moved")
-
-
-def document_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spelling variants among all words of the stored documents."""
-    docs = read_table(spark, data_dir, "documents")
-    return spelling_variants(spark, count_words(docs.select(F.explode(letter_runs(F.col("text"))).alias("word"))))
