@@ -14,11 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.languages import held_out
 from tessera.llm.words import SIGNS, slices, split_words
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 #: Labelled examples in the index, at most; a documented bound on training alone.
@@ -80,76 +83,85 @@ def _text_counts(known):
     return run
 
 
-def label_weights(terms: np.ndarray, toxic: np.ndarray, number: int) -> np.ndarray:
-    """How much each of ``number`` terms tells about the label, from the terms and labels of examples.
+def label_weights(held: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarray:
+    """How much each term tells about the label.
 
-    It is the divergence of the rate of label 1 among the examples that hold the term from the
-    overall ``toxic`` rate. ``terms`` has one entry for each term of each example.
+    ``held`` and ``toxic`` count the examples that hold the term, and those of label 1 among
+    them. The weight is the divergence of their rate from the overall ``rate`` of label 1.
     """
-    rate = toxic.mean() if len(toxic) else 0.0
     if not 0 < rate < 1:
-        return np.full(number, LEAST_WEIGHT)
-    row = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-    every = np.concatenate(terms)
-    own = (np.bincount(every, toxic[row], number) + PRIOR_EXAMPLES * rate) / (np.bincount(every, minlength=number) + PRIOR_EXAMPLES)
+        return np.full(len(held), LEAST_WEIGHT)
+    own = (toxic + PRIOR_EXAMPLES * rate) / (held + PRIOR_EXAMPLES)
     return LEAST_WEIGHT + own * np.log(own / rate) + (1 - own) * np.log((1 - own) / (1 - rate))
 
 
+def _weigh(weights: np.ndarray, row: np.ndarray, terms: np.ndarray, counts: np.ndarray, number: int) -> np.ndarray:
+    """Entries of the unit vectors of ``number`` texts."""
+    value = (1 + np.log(counts.astype(np.float32))) * weights[terms]
+    return value / np.sqrt(np.bincount(row, value ** 2, number)).astype(np.float32)[row]
+
+
+def _example_vectors(shared):
+    """Weigh the examples' terms, and name the heaviest common terms of each example."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, weights, common = (shared.value[c] for c in ("known", "weights", "common"))
+        column = np.full(len(known), -1)
+        column[common] = np.arange(len(common))
+        for batch in batches:
+            names, counts = batch["terms"], batch["counts"].flatten().to_numpy()
+            ends = np.append(0, np.cumsum(names.value_lengths().to_numpy())).astype(np.int32)
+            terms = np.searchsorted(known, names.flatten().to_numpy()).astype(np.int32)
+            row = np.repeat(np.arange(len(batch)), np.diff(ends))
+            value = _weigh(weights, row, terms, counts, len(batch))
+            frequent = np.flatnonzero(column[terms] >= 0)
+            frequent = frequent[np.lexsort((column[terms[frequent]], -value[frequent], row[frequent]))]
+            rank = np.arange(len(frequent)) - np.searchsorted(row[frequent], row[frequent])
+            heaviest = np.full((len(batch), 3), -1)
+            heaviest[row[frequent[rank < 3]], rank[rank < 3]] = column[terms[frequent[rank < 3]]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["size"], batch["toxic"], *(pa.array(h.astype(np.int32)) for h in heaviest.T), names, batch["counts"],
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(terms)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(value))],
+                ["size", "toxic", "h0", "h1", "h2", "terms", "counts", "numbers", "weights"])
+    return run
+
+
 class ExampleIndex:
     """Block-max inverted index over the distinct vectors of labelled examples.
 
-    ``weights`` has the weight of each term. Vectors are given as the row, term and count of
-    each entry, by row; ``size`` and ``toxic`` count the examples of each vector.
+    The vectors are flat arrays: ``terms`` and ``values`` of all entries, and the ``ends`` of
+    the vectors in them. ``size`` and ``toxic`` count the examples of each vector. Vectors that
+    stand together should share their heaviest ``common`` terms, which keeps block bounds tight.
     """
 
-    def __init__(self, weights: np.ndarray, row: np.ndarray, terms: np.ndarray, counts: np.ndarray,
+    def __init__(self, weights: np.ndarray, common: np.ndarray, ends: np.ndarray, terms: np.ndarray, values: np.ndarray,
                  size: np.ndarray, toxic: np.ndarray):
-        self.weights, number = weights.astype(np.float32), len(size)
+        number = len(size)
+        self.vectors, self.number = (ends, terms, values), number
         self.blocks = max(1, -(-number // BLOCK))
         room = self.blocks * BLOCK
-        value = self.weigh(row, terms, counts, number)
-        common = np.argsort(-np.bincount(terms, minlength=len(weights)), kind="stable")[:COMMON]
         self.column = np.full(len(weights), -1)
         self.column[common] = np.arange(len(common))
+        place = np.repeat(np.arange(number, dtype=np.int32), np.diff(ends))
         column = self.column[terms]
         dense = np.zeros((room, len(common)), np.float32)
-        dense[row[column >= 0], column[column >= 0]] = value[column >= 0]
-        # Examples with the same heaviest common terms stand together, which keeps block bounds tight.
-        heaviest = [np.argsort(-dense[i:i + BLOCK], axis=1, kind="stable")[:, :3] for i in range(0, room, BLOCK)]
-        order = np.lexsort(np.concatenate(heaviest)[:number].T[::-1]) if len(common) else np.arange(number)
-        place = np.empty(number, int)
-        place[order] = np.arange(number)
-        dense[:number] = dense[order]
+        dense[place[column >= 0], column[column >= 0]] = values[column >= 0]
         self.dense = dense.reshape(self.blocks, BLOCK, len(common))
         self.highest = self.dense.max(1)
         rare = np.flatnonzero(column < 0)
-        rare = rare[np.lexsort((place[row[rare]], terms[rare]))]
-        self.at, self.value = place[row[rare]].astype(np.int32), value[rare].astype(np.float32)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.at, self.value = place[rare], values[rare]
         self.first = np.searchsorted(terms[rare], np.arange(len(weights) + 1))
         self.size, self.toxic = np.zeros(room), np.zeros(room)
-        self.size[place], self.toxic[place] = size, toxic
+        self.size[:number], self.toxic[:number] = size, toxic
         self.base = toxic.sum() / max(size.sum(), 1)
-        self.curve = np.array([0.0, 1.0]), np.array([0.0, 1.0])
-        del dense, value, rare, column
-        first, votes = np.searchsorted(row, np.arange(number + 1)), [np.zeros(0)]
-        for i in range(0, number, 1024):
-            to = min(i + 1024, number)
-            part = slice(first[i], first[to])
-            votes.append(self.votes(*self.nearest(row[part] - i, terms[part], counts[part], to - i), without=place[i:to]))
-        self._calibrate(np.concatenate(votes), size, toxic)
-
-    def weigh(self, row: np.ndarray, terms: np.ndarray, counts: np.ndarray, number: int) -> np.ndarray:
-        """Entries of the unit vectors."""
-        value = (1 + np.log(counts.astype(np.float32))) * self.weights[terms]
-        return value / np.sqrt(np.bincount(row, value ** 2, number)).astype(np.float32)[row]
-
-    def nearest(self, row: np.ndarray, terms: np.ndarray, counts: np.ndarray, number: int,
+
+    def nearest(self, row: np.ndarray, terms: np.ndarray, value: np.ndarray, number: int,
                 k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The k example vectors of highest cosine above 0 for each text, and their cosines.
 
-        Cosines are rounded to 5 places; ties go to the first. Missing neighbours have cosine 0.
+        Texts are given as the row, term and weight of each entry of their unit vectors. Cosines are rounded to 5 places; ties go to the first. Missing neighbours have cosine 0.
         """
-        value = self.weigh(row, terms, counts, number)
         found, near = np.zeros((number, k), int), np.zeros((number, k))
         first = np.searchsorted(row, np.arange(number + 1))
         work = np.concatenate(([0], np.cumsum(np.where(self.column[terms] < 0, self.first[terms + 1] - self.first[terms], 0))))[first]
@@ -211,22 +223,13 @@ class ExampleIndex:
         weight = near ** 4
         return np.where(near[:, 0] > 0, ((weight * toxic).sum(1) + self.base) / ((weight * size).sum(1) + 1), -1.0)
 
-    def _calibrate(self, votes: np.ndarray, size: np.ndarray, toxic: np.ndarray) -> None:
-        """Fit the chance of label 1 as a rising step curve of the votes of left-out examples."""
-        steps: list[list[float]] = []
-        for i in np.argsort(votes, kind="stable"):
-            steps.append([votes[i], size[i], toxic[i]])
-            while len(steps) > 1 and steps[-2][2] * steps[-1][1] >= steps[-1][2] * steps[-2][1]:
-                last = steps.pop()
-                steps[-1][1] += last[1]
-                steps[-1][2] += last[2]
-        if steps:
-            self.curve = np.array([s[0] for s in steps]), np.array([s[2] / s[1] for s in steps])
-
-    def score(self, found: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """Calibrated chance of label 1 for each text, from its neighbours."""
-        at = np.searchsorted(self.curve[0], self.votes(found, near), "right") - 1
-        return self.curve[1][np.maximum(at, 0)]
+    def left_out_votes(self, places: np.ndarray) -> np.ndarray:
+        """Votes about examples of the index, each from all the others."""
+        ends, terms, values = self.vectors
+        length = ends[places + 1] - ends[places]
+        entry = np.arange(length.sum()) + np.repeat(ends[places] - np.cumsum(length) + length, length)
+        row = np.repeat(np.arange(len(places)), length)
+        return self.votes(*self.nearest(row, terms[entry], values[entry], len(places)), without=places)
 
     def evidence(self, found: np.ndarray, near: np.ndarray, most: int = 3) -> pa.Array:
         """The nearest example vectors: cosine, number of examples and how many are toxic."""
@@ -237,50 +240,91 @@ class ExampleIndex:
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(held.sum(1))).astype(np.int32)), rows)
 
 
-def _score_rows(known, index):
+def rising_curve(votes: np.ndarray, size: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of label 1 as a rising step curve of votes: where each step starts, and its chance."""
+    steps: list[list[float]] = []
+    for i in np.argsort(votes, kind="stable"):
+        steps.append([votes[i], size[i], toxic[i]])
+        while len(steps) > 1 and steps[-2][2] * steps[-1][1] >= steps[-1][2] * steps[-2][1]:
+            last = steps.pop()
+            steps[-1][1] += last[1]
+            steps[-1][2] += last[2]
+    if not steps:
+        return np.array([0.0, 1.0]), np.array([0.0, 1.0])
+    return np.array([s[0] for s in steps]), np.array([s[2] / s[1] for s in steps])
+
+
+def _index(shared) -> ExampleIndex:
+    """Index over the broadcast arrays; a Python process builds it once and keeps it beside them."""
+    arrays = shared.value
+    if "index" not in arrays:
+        arrays["index"] = ExampleIndex(*(arrays[c] for c in ("weights", "common", "ends", "terms", "values", "size", "toxic")))
+    return arrays["index"]
+
+
+def _left_out_rows(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 1024):
+                places = batch["id"].slice(i, 1024)
+                votes = _index(shared).left_out_votes(places.to_numpy())
+                yield pa.RecordBatch.from_arrays([places, pa.array(votes)], ["id", "vote"])
+    return run
+
+
+def _score_rows(shared, curve):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, known, weights = _index(shared), shared.value["known"], shared.value["weights"]
+        starts, chances = curve
         for part in _parts(batches):
-            near = index.value.nearest(*_known_terms(known.value, part["text"]), len(part))
+            row, terms, counts = _known_terms(known, part["text"])
+            near = index.nearest(row, terms, _weigh(weights, row, terms, counts, len(part)), len(part))
+            step = np.searchsorted(starts, index.votes(*near), "right") - 1
             names = [c for c in part.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays([*(part[c] for c in names), pa.array(index.value.score(*near)),
-                                              index.value.evidence(*near)], [*names, "score", "evidence"])
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in names), pa.array(chances[np.maximum(step, 0)]),
+                                              index.evidence(*near)], [*names, "score", "evidence"])
     return run
 
 
-def learn_examples(spark: SparkSession, texts: DataFrame, examples: DataFrame) -> tuple[np.ndarray, ExampleIndex]:
-    """Hashes of all terms of the examples, sorted, and the index of the examples.
+def learn_examples(spark: SparkSession, texts: DataFrame, examples: DataFrame) -> tuple[Broadcast, tuple[np.ndarray, np.ndarray]]:
+    """Broadcast arrays of the examples' weighed vectors, and the curve that turns votes into chances.
 
     ``examples`` has ``text``, ``label`` and ``size``, the number of equal examples; ``texts``
-    are those that term weights come from.
+    are those that term weights come from. Spark counts and weighs the terms, joins equal
+    vectors, sorts them and collects the votes of left-out examples. The driver only passes on
+    flat arrays, whose size the number of examples bounds.
     """
-    rows = examples.mapInArrow(_example_rows, "label int, size long, terms array<long>, counts array<int>").toArrow()
-    names, counts = (rows[c].combine_chunks() for c in ("terms", "counts"))
-    known = np.unique(names.flatten().to_numpy())
-    terms = np.searchsorted(known, names.flatten().to_numpy()).astype(np.int32)
-    ends = np.append(0, np.cumsum(names.value_lengths().to_numpy()))
-    counts, label, size = counts.flatten().to_numpy(), rows["label"].to_numpy(), rows["size"].to_numpy()
-    terms = [terms[a:b] for a, b in zip(ends, ends[1:])]
-    del rows, names
-    told = label_weights(terms, label, len(known))
-
-    shared = spark.sparkContext.broadcast(known)
-    held = texts.mapInArrow(_text_counts(shared), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    at, n = held["term"].to_numpy(), held["n"].to_numpy()
+    context = spark.sparkContext
+    parsed = cut_lineage(spark, examples.mapInArrow(
+        _example_rows, "label int, size long, terms array<long>, counts array<int>"), "toxicity-examples")
+    number, positive = parsed.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    told = parsed.select("label", F.explode("terms").alias("term")).groupBy("term") \
+        .agg(F.count("*").alias("held"), F.sum("label").alias("toxic")).orderBy("term").toArrow()
+    known, held, toxic = (told[c].to_numpy() for c in ("term", "held", "toxic"))
+
+    counts = texts.mapInArrow(_text_counts(context.broadcast(known)), "term long, n long") \
+        .groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    at, n = counts["term"].to_numpy(), counts["n"].to_numpy()
     seen = np.zeros(len(known))
     seen[at[at >= 0]] = n[at >= 0]
-    weights = (np.log((1 + n[at < 0].sum()) / (1 + seen)) + 1) * told
-
-    groups: dict[tuple[bytes, bytes], list] = {}
-    for i, own in enumerate(terms):
-        times = counts[ends[i]:ends[i + 1]]
-        group = groups.setdefault((own.tobytes(), times.tobytes()), [own, times, 0, 0])
-        group[2] += size[i]
-        group[3] += size[i] * label[i]
-    vectors = [groups[key] for key in sorted(groups)]
-    del groups
-    row = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v[0]) for v in vectors])
-    flat = [np.concatenate([v[k] for v in vectors]) if vectors else np.zeros(0, int) for k in (0, 1)]
-    return known, ExampleIndex(weights, row, *flat, *(np.array([v[k] for v in vectors], float) for k in (2, 3)))
+    weights = (np.log((1 + n[at < 0].sum()) / (1 + seen)) + 1) * label_weights(held, toxic, positive / max(number, 1))
+    arrays = {"known": known, "weights": weights.astype(np.float32), "common": np.argsort(-held, kind="stable")[:COMMON]}
+
+    vectors = parsed.groupBy("terms", "counts").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("label")).alias("toxic")) \
+        .mapInArrow(_example_vectors(context.broadcast(arrays)),
+                    "size long, toxic long, h0 int, h1 int, h2 int, terms array<long>, counts array<int>, "
+                    "numbers array<int>, weights array<float>") \
+        .orderBy("h0", "h1", "h2", "terms", "counts").select("size", "toxic", "numbers", "weights").toArrow()
+    lengths = [chunk.value_lengths().to_numpy() for chunk in vectors["numbers"].chunks]
+    arrays |= {"ends": np.cumsum(np.concatenate([[0], *lengths]), dtype=np.int64),
+               "terms": pc.list_flatten(vectors["numbers"]).to_numpy(), "values": pc.list_flatten(vectors["weights"]).to_numpy(),
+               "size": vectors["size"].to_numpy().astype(float), "toxic": vectors["toxic"].to_numpy().astype(float)}
+    del vectors
+    shared = context.broadcast(arrays)
+    size, toxic = arrays["size"], arrays["toxic"]
+    votes = spark.range(0, len(size), 1, -(-len(size) // 1024) or 1) \
+        .mapInArrow(_left_out_rows(shared), "id long, vote double").orderBy("id").toArrow()
+    return shared, rising_curve(votes["vote"].to_numpy(), size, toxic)
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, examples: DataFrame,
@@ -301,9 +345,9 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, examples: DataFrame,
         .groupBy("text", "label").agg(F.count("*").alias("size")).withColumn("text", F.col("text").cast("binary"))
     kept = docs.drop("text", "score", "evidence")
     texts = docs.select(*kept.columns, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    known, index = (spark.sparkContext.broadcast(x) for x in learn_examples(spark, texts.select("text"), taken))
+    shared, curve = learn_examples(spark, texts.select("text"), taken)
     schema = "".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}, " for f in kept.schema)
-    return texts.mapInArrow(_score_rows(known, index),
+    return texts.mapInArrow(_score_rows(shared, curve),
                             schema + "score double, evidence array<struct<cosine:double, examples:int, toxic:int>>")
 
 

@@ -22,7 +22,7 @@ from tessera.llm.mixing import fair_slots, mix_sources
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.passages import remove_repeated_passages
-from tessera.llm.toxicity import document_toxicity, score_toxicity
+from tessera.llm.toxicity import ExampleIndex, document_toxicity, score_toxicity
 from tessera.llm.url_filter import PAGE_RULES, filter_urls
 from tessera.llm.vector_search import top_inner_products
 
@@ -230,6 +230,22 @@ def test_toxicity_compares_all_terms(spark):
         assert nearest[0].cosine > nearest[1].cosine >= nearest[2].cosine > 0
 
 
+def test_nearest_examples_match_brute_force():
+    rng = np.random.default_rng(3)
+    dense = np.where(rng.random((700, 900)) < 40 / np.arange(40, 940), rng.random((700, 900)), 0).astype(np.float32)
+    dense[5] = dense[6]
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
+    examples, queries = dense[:600], dense[600:]
+    row, terms = np.nonzero(examples)
+    index = ExampleIndex(np.ones(900, np.float32), np.arange(100), np.append(0, np.cumsum(np.bincount(row, minlength=600))),
+                         terms, examples[row, terms], np.ones(600), np.zeros(600))
+    row, terms = np.nonzero(queries)
+    found, near = index.nearest(row, terms, queries[row, terms], len(queries), k=10)
+    cosines = queries.astype(float) @ examples.T.astype(float)
+    assert np.allclose(near, -np.sort(-cosines, axis=1)[:, :10], atol=2e-5)
+    assert np.allclose(near, np.take_along_axis(cosines, found, 1), atol=2e-5)
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_token_counts_across_blocks(spark, scratch, monkeypatch, width):
     monkeypatch.setattr(token_files, "BLOCK", 7)
