@@ -36,15 +36,18 @@ def fingerprint(texts: DataFrame, keys: list[str], text: str = "text") -> DataFr
     ``keys`` must tell the rows apart. A null text counts as empty. Paragraphs are lines.
     """
     value = F.coalesce(text, F.lit(""))
-    lines = texts.select(*keys, (F.length(value) > _LONG_TEXT).alias("_long"), F.explode(F.split(value, "\n")).alias("_line"))
-    words = lines.withColumn("_words", F.split("_line", r"[\x20\x09-\x0D]+"))
+    # Texts are measured, and lines hashed and split, below the step that takes them apart: once, not once for each part.
+    texts = texts.select(*keys, value.alias("_text"), (F.length(value) > _LONG_TEXT).alias("_long"))
+    lines = texts.select(*keys, "_long", F.posexplode(F.split("_text", "\n")).alias("_row", "_line"))
+    words = lines.select(*keys, "_long", "_row", F.xxhash64("_line").alias("_a"), F.xxhash64("_line", F.lit(1)).alias("_b"),
+                         F.split("_line", r"[\x20\x09-\x0D]+").alias("_words"))
     triples = F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
-    rows = words.select(*keys, "_long", F.xxhash64("_line").alias("_a"), F.xxhash64("_line", F.lit(1)).alias("_b"),
-                        F.posexplode(triples).alias("_at", "_h"))
+    rows = words.select(*keys, "_long", "_row", "_a", "_b", F.posexplode(triples).alias("_at", "_h"))
     low = F.lit(0xFFFFFFFF)
     halves = [h for c in ("_a", "_b") for h in (F.col(c).bitwiseAND(low), F.shiftright(c, 32).bitwiseAND(low))]
-    part = F.when(F.col("_long"), F.col("_h").bitwiseAND(F.lit(1023))).otherwise(F.lit(0))
-    packed = rows.groupBy(*keys, part.alias("_part")).agg(
+    # A part of a long text has at most 1024 lines with 1024 words of each, which no packed sum overflows.
+    parts = [F.when(F.col("_long"), F.shiftright(c, 10)).otherwise(F.lit(0)).alias(f"{c}s") for c in ("_row", "_at")]
+    packed = rows.groupBy(*keys, *parts).agg(
         F.count("*").alias("_0"),
         *(F.sum(F.when(F.col("_at") == 0, h).otherwise(F.lit(0))).alias(f"_{k + 1}") for k, h in enumerate(halves)),
         *(F.sum(F.shiftright("_h", k).bitwiseAND(F.lit(_MASK))).alias(f"_p{k}") for k in range(_PACKED)))

@@ -121,6 +121,12 @@ def test_fingerprints_ignore_order_and_can_be_edited(spark, sf0001):
     assert found.fingerprint.nunique() == len(set(texts))
 
 
+def test_fingerprint_counts_one_triple_of_millions(spark):
+    text = spark.range(1).select("id", F.repeat(F.lit("w "), 2_200_000).alias("text"))
+    lanes = fingerprint(text, ["id"]).first().fingerprint
+    assert lanes[0] == 2_200_001 and all(min(n, 2_200_001 - n) <= 3 for n in lanes[5:])
+
+
 def test_fingerprints_of_long_repeated_lines_stay_alike(spark):
     lines = "one two three four\nfive six seven\n" * 15_000
     prints = fingerprint(spark.createDataFrame([(1, lines), (2, lines + "a new end")], "id long, text string"), ["id"])
