@@ -31,7 +31,7 @@ MAX_EXAMPLES = 20_000
 PRIOR_EXAMPLES, LEAST_WEIGHT = 5.0, 0.1
 NEIGHBOURS, BLOCK = 15, 64
 #: Terms whose weights are kept for whole blocks; texts and postings scored at a time.
-COMMON, TEXTS, POSTINGS = 512, 64, 1_000_000
+COMMON, TEXTS, POSTINGS = 512, 256, 1_000_000
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,14 +160,13 @@ class ExampleIndex:
                 k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The k example vectors of highest cosine above 0 for each text, and their cosines.
 
-        Texts are given as the row, term and weight of each entry of their unit vectors. Cosines are rounded to 5 places; ties go to the first. Missing neighbours have cosine 0.
+        Texts are given as the row, term and weight of each entry of their unit vectors. Cosines
+        are rounded to 5 places; ties go to the first. Missing neighbours have cosine 0.
         """
         found, near = np.zeros((number, k), int), np.zeros((number, k))
         first = np.searchsorted(row, np.arange(number + 1))
-        work = np.concatenate(([0], np.cumsum(np.where(self.column[terms] < 0, self.first[terms + 1] - self.first[terms], 0))))[first]
-        low = 0
-        while low < number:
-            high = min(max(low + 1, int(np.searchsorted(work, work[low] + POSTINGS, "right")) - 1), low + TEXTS, number)
+        for low in range(0, number, TEXTS):
+            high = min(low + TEXTS, number)
             part = slice(first[low], first[high])
             text, example, cosine = self._best(row[part] - low, terms[part], value[part], high - low, k)
             order = np.lexsort((example, -cosine, text))
@@ -176,9 +175,28 @@ class ExampleIndex:
             kept = rank < k
             found[low + text[kept], rank[kept]] = example[kept]
             near[low + text[kept], rank[kept]] = cosine[kept]
-            low = high
         return found, near
 
+    def _rare_scores(self, row: np.ndarray, terms: np.ndarray, value: np.ndarray, number: int) -> np.ndarray:
+        """What the rare terms add to the cosine of each text and example, from about ``POSTINGS`` postings at a time."""
+        room = self.blocks * BLOCK
+        scores = np.empty((number, room))
+        begin = self.first[terms]
+        length = self.first[terms + 1] - begin
+        first = np.searchsorted(row, np.arange(number + 1))
+        work = np.append(0, np.cumsum(length))[first]
+        low = 0
+        while low < number:
+            high = min(max(low + 1, int(np.searchsorted(work, work[low] + POSTINGS, "right")) - 1), number)
+            part = slice(first[low], first[high])
+            times = length[part]
+            posting = np.arange(times.sum()) + np.repeat(begin[part] - np.cumsum(times) + times, times)
+            cell = np.repeat((row[part] - low).astype(int) * room, times) + self.at[posting]
+            scores[low:high] = np.bincount(cell, np.repeat(value[part], times) * self.value[posting],
+                                           (high - low) * room).reshape(-1, room)
+            low = high
+        return scores
+
     def _best(self, row: np.ndarray, terms: np.ndarray, value: np.ndarray, number: int,
               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, example and cosine of all pairs that may be among the k best of a text."""
@@ -186,11 +204,7 @@ class ExampleIndex:
         common, rare = column >= 0, column < 0
         query = np.zeros((number, self.dense.shape[2]), np.float32)
         query[row[common], column[common]] = value[common]
-        begin = self.first[terms[rare]]
-        length = self.first[terms[rare] + 1] - begin
-        posting = np.arange(length.sum()) + np.repeat(begin - np.cumsum(length) + length, length)
-        scores = np.bincount(np.repeat(row[rare].astype(int) * room, length) + self.at[posting],
-                             np.repeat(value[rare], length) * self.value[posting], number * room).astype(float, copy=False)
+        scores = self._rare_scores(row[rare], terms[rare], value[rare], number)
         scores = scores.reshape(number, self.blocks, BLOCK)
         top = scores.max(2)  # best known score in each block; the k-th best of these is a floor
         bounds = top + query @ self.highest.T + 1e-5
@@ -276,8 +290,12 @@ def _score_rows(shared, curve):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, known, weights = _index(shared), shared.value["known"], shared.value["weights"]
         starts, chances = curve
-        for part in _parts(batches):
-            row, terms, counts = _known_terms(known, part["text"])
+        for part in (batch.slice(i, TEXTS) for batch in batches for i in range(0, len(batch), TEXTS)):
+            entries = []
+            for first, to in slices(part["text"]):
+                row, terms, counts = _known_terms(known, part["text"].slice(first, to - first))
+                entries.append((row + first, terms, counts))
+            row, terms, counts = (np.concatenate(column) for column in zip(*entries))
             near = index.nearest(row, terms, _weigh(weights, row, terms, counts, len(part)), len(part))
             step = np.searchsorted(starts, index.votes(*near), "right") - 1
             names = [c for c in part.schema.names if c != "text"]
