@@ -164,7 +164,7 @@ def _piece_rows(path: str, room: int, end: int):
                 starts = [0, *range(total % room or room, total, room)]
                 for piece, (start, to) in enumerate(zip(starts, [*starts[1:], total])):
                     rows.append((doc, piece, start, to - start, zlib.crc32(ids[4 * start:4 * to]),
-                                 (task << 32) + count // STRETCH, count % STRETCH))
+                                 (task << 24) + count // STRETCH, count % STRETCH))
                     count += 1
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "stretch", "item"]
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32()]
