@@ -144,8 +144,8 @@ def roc_curve(df: DataFrame, y: str, score: str) -> DataFrame:
     c = prefix_sums(c.withColumn("_desc", -F.col("threshold")), "_desc", ["pos", "neg"])
     tot = c.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     j = c.withColumn("_one", F.lit(1)).join(tot.withColumn("_one", F.lit(1)), "_one")
-    return j.select("threshold", "pos", "neg", (F.col("cum_neg") / F.col("N")).alias("fpr"),
-                    (F.col("cum_pos") / F.col("P")).alias("tpr"), "cum_neg", "N", "P")
+    return j.select("threshold", "pos", "neg", F.try_divide("cum_neg", "N").alias("fpr"),
+                    F.try_divide("cum_pos", "P").alias("tpr"), "cum_pos", "cum_neg", "N", "P")
 
 
 def roc_auc(roc: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import normal_draw, share_of, unit_uniform
+from tessera.operators.graph import connected_components
 from tessera.operators.ml import fit_one_vs_rest
 from tessera.operators.neighbors import k_nearest, pairs_within
 from tessera.operators.ordering import with_position
@@ -279,29 +280,6 @@ def cluster_count_selection(spark: SparkSession, data_dir: str, ks: range = rang
         "k", "ari", (F.col("k") == F.col("best")).alias("chosen"))
 
 
-def _components(spark: SparkSession, edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Connected components by minimum-label propagation with pointer jumping over
-    ``edges`` (a, b); each node's label becomes the smallest id in its component. Each round's labels are written
-    under the shared checkpoint root, so a lost executor never replays the history."""
-    labels = nodes.select(F.col("id"), F.col("id").alias("comp"))
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    while True:
-        prop = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.min("comp").alias("nc"))
-        new = labels.join(prop.withColumnRenamed("a", "id"), "id", "left").select(
-            "id", F.least("comp", F.coalesce("nc", "comp")).alias("comp"))
-        # Pointer jumping: a node also takes its label's label, which shortens the
-        # number of rounds from the component diameter to about its logarithm.
-        jump = new.select(F.col("id").alias("_l"), F.col("comp").alias("_lc"))
-        new = new.join(jump, new["comp"] == jump["_l"], "left").select(
-            "id", F.least("comp", F.coalesce("_lc", "comp")).alias("comp"))
-        new = cut_lineage(spark, new, "components")
-        changed = new.join(labels.withColumnRenamed("comp", "old"), "id").where(F.col("comp") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def image_dbscan(spark: SparkSession, data_dir: str, eps: float = DBSCAN_EPS, min_samples: int = DBSCAN_MIN) -> DataFrame:
     """Density clusters of the scaled pixel vectors: cores have at least ``min_samples``
     images (themselves included) within ``eps``; connected cores form a cluster named by
@@ -314,7 +292,7 @@ def image_dbscan(spark: SparkSession, data_dir: str, eps: float = DBSCAN_EPS, mi
     nodes = v.select("id").join(deg, "id", "left").withColumn("is_core", F.coalesce("deg", F.lit(0)) + 1 >= min_samples)
     cores = nodes.where("is_core").select("id")
     core_edges = pairs.join(cores.withColumnRenamed("id", "a"), "a").join(cores.withColumnRenamed("id", "b"), "b")
-    comp = _components(spark, core_edges, cores)
+    comp = connected_components(spark, core_edges, cores)
     # Border images: the smallest cluster among their core neighbours.
     nb = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     border = nb.join(comp.select(F.col("id").alias("b"), "comp"), "b").groupBy("a").agg(F.min("comp").alias("bc"))

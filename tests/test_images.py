@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tessera.operators.graph import connected_components
 from tessera.plans import images as I
 from tessera.streaming.image_stream import image_stream_scoring
 from tests.oracle import assert_same, duck
@@ -154,7 +155,7 @@ def test_components_on_long_chain(spark):
     edges = [(i, i + 1) for i in range(200, 399)] + [(1000, 1001), (1001, 1002), (1000, 1002)]
     e = spark.createDataFrame(edges, "a long, b long")
     nodes = spark.createDataFrame([(i,) for i in list(range(200, 400)) + [1000, 1001, 1002, 5000]], "id long")
-    got = {r.id: r.comp for r in I._components(spark, e, nodes).collect()}
+    got = {r.id: r.comp for r in connected_components(spark, e, nodes).collect()}
     assert all(got[i] == 200 for i in range(200, 400))
     assert got[1001] == got[1002] == 1000 and got[5000] == 5000
 
