@@ -174,3 +174,23 @@ def indicator_table(bars: DataFrame) -> DataFrame:
                        for c in TABLE_COLUMNS)
     out = b.select(*cols).groupBy("ticker").applyInPandas(_smoothed_frame, schema)
     return out.dropna()
+
+
+INPUT_COLUMNS = ["close", "volume", "sma_5", "sma_10", "sma_20", "sma_100", "macd", "macd_signal", "atr", "plus_di",
+                 "minus_di", "adx", "rsi", "profit"]
+
+
+def _input_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("day").reset_index(drop=True)
+    macd = ewm_recursive(pdf["close"], span_alpha(12)) - ewm_recursive(pdf["close"], span_alpha(26))
+    plus, minus, adx = _directional_lines(pdf)
+    return pdf.assign(macd=macd, macd_signal=ewm_recursive(macd, span_alpha(9)), plus_di=plus, minus_di=minus, adx=adx,
+                      rsi=_rsi_ewm(pdf["close"], RSI_N))[["ticker", "day", *INPUT_COLUMNS]]
+
+
+def forecast_inputs(bars: DataFrame) -> DataFrame:
+    """``INPUT_COLUMNS`` of every bar, warm-up bars included; what is not defined yet is NULL."""
+    b = true_range(bars).withColumn("profit", F.col("close") - F.nullif("open", F.lit(0.0)))
+    b = b.withColumns({f"sma_{n}": rolling_mean("close", n) for n in (5, 10, 20, 100)})
+    return b.select("ticker", "day", "high", "low", "close", "volume", "atr", "profit", "sma_5", "sma_10", "sma_20", "sma_100") \
+        .groupBy("ticker").applyInPandas(_input_frame, "ticker string, day date, " + ", ".join(f"{c} double" for c in INPUT_COLUMNS))
