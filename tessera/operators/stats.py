@@ -58,21 +58,46 @@ def signed_eigh(R: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def principal_axis_factors(R: np.ndarray, k: int, iters: int = 50_000, tol: float = 1e-10) -> np.ndarray:
     """Loadings (p x k) by iterated principal axis factoring, starting from squared
-    multiple correlations as communalities."""
+    multiple correlations as communalities.
+
+    The steps shrink ever more slowly where a variable shares next to nothing with the others. If
+    they have not settled after ``iters`` rounds, :func:`_fitted_loadings` finishes the solution,
+    which must then pass the same test."""
     h = 1.0 - 1.0 / np.diag(np.linalg.inv(R))
     L = None
-    for _ in range(iters):
-        Rh = R.copy()
-        np.fill_diagonal(Rh, h)
-        vals, vecs = signed_eigh(Rh)
-        L = vecs[:, :k] * np.sqrt(np.clip(vals[:k], 0, None))
-        new_h = np.clip((L ** 2).sum(axis=1), 0, 1)
-        if np.max(np.abs(new_h - h)) < tol:
-            return L
-        h = new_h
+    for finished in (False, True):
+        if finished:
+            h = np.clip((_fitted_loadings(R, L) ** 2).sum(axis=1), 0, 1)
+        for _ in range(iters):
+            Rh = R.copy()
+            np.fill_diagonal(Rh, h)
+            vals, vecs = signed_eigh(Rh)
+            L = vecs[:, :k] * np.sqrt(np.clip(vals[:k], 0, None))
+            new_h = np.clip((L ** 2).sum(axis=1), 0, 1)
+            if np.max(np.abs(new_h - h)) < tol:
+                return L
+            h = new_h
     raise RuntimeError(f"factor loadings have not converged after {iters} iterations")
 
 
+def _fitted_loadings(R: np.ndarray, L: np.ndarray, iters: int = 100) -> np.ndarray:
+    """Loadings near ``L`` that reproduce the correlations between different variables (Gauss-Newton
+    steps of least length), with communalities of at most 1."""
+    p, k = L.shape
+    i, j = np.triu_indices(p, 1)
+    pair = np.arange(len(i))
+    for _ in range(iters):
+        over = np.flatnonzero((L ** 2).sum(axis=1) > 1)
+        miss = np.concatenate([R[i, j] - (L[i] * L[j]).sum(axis=1), 1 - (L[over] ** 2).sum(axis=1)])
+        if np.max(np.abs(miss)) < 1e-14:
+            break
+        slope = np.zeros((len(miss), p, k))
+        slope[pair, i], slope[pair, j] = L[j], L[i]
+        slope[len(i) + np.arange(len(over)), over] = 2 * L[over]
+        L = L + np.linalg.lstsq(slope.reshape(len(miss), -1), miss, rcond=None)[0].reshape(p, k)
+    return L
+
+
 def elastic_net_gram(G: np.ndarray, c: np.ndarray, n: float, alpha: float, l1_ratio: float,
                      iters: int = 100_000, tol: float = 1e-13) -> np.ndarray:
     """Coefficients minimising ``(1/2n)|y - Xb|^2 + alpha (r |b|_1 + (1 - r)/2 |b|^2)`` for

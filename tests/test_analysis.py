@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from tessera.functions.special import chi2_sf, t_ppf
+from tessera.operators.stats import principal_axis_factors
 from tessera.plans import analysis as N
 from tessera.plans.applicants import NUMERIC
 from tests.oracle import duck
@@ -59,6 +60,16 @@ def test_factor_analysis_reproduces_correlations(spark, sf001):
     assert N.factor_analysis(spark, sf001).count() == len(_matrix(sf001))
 
 
+def test_factors_settle_with_a_nearly_unrelated_variable():
+    # Made-up correlations: the last but one variable hardly shares anything with the others.
+    R = np.array([[1, .836, .837, -.009, -.016, 3e-4, .408], [.836, 1, .991, .105, .053, 2.5e-4, .731],
+                  [.837, .991, 1, .107, .054, 2.5e-4, .717], [-.009, .105, .107, 1, .023, -1e-4, .164],
+                  [-.016, .053, .054, .023, 1, -2e-4, .071], [3e-4, 2.5e-4, 2.5e-4, -1e-4, -2e-4, 1, 2e-4],
+                  [.408, .731, .717, .164, .071, 2e-4, 1]])
+    L = principal_axis_factors(R, 5)
+    assert np.abs((L @ L.T - R)[~np.eye(7, dtype=bool)]).max() < 1e-9 and (L ** 2).sum(axis=1).max() < 1 + 1e-9
+
+
 def test_linear_fit_matches_numpy(spark, sf001):
     XY = _matrix(sf001, ["rating", "credit_limit"])
     x, y = XY[:, 0], XY[:, 1]
