@@ -95,8 +95,8 @@ def applicant_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _project(df: DataFrame, model: DataFrame, weights_col: str, k: int, p: int, name: str) -> DataFrame:
     """Scores ``sum_j z_j w[j, c]`` for c < k, where ``z`` is standardised with the model's
-    mean and population std; the one-row model joins every row on a constant key."""
-    j = df.withColumn("_one", F.lit(1)).join(model.withColumn("_one", F.lit(1)), "_one")
+    mean and population std; the one-row model is sent to every task."""
+    j = df.crossJoin(F.broadcast(model))
     z = F.array(*[(F.col(c) - F.col("mean")[i]) / F.col("sd")[i] for i, c in enumerate(NUMERIC)])
     j = j.withColumn("_z", z)
     score = lambda c: F.aggregate(F.sequence(F.lit(0), F.lit(p - 1)), F.lit(0.0),
