@@ -12,16 +12,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.words import column_bytes, mix
+from tessera.operators.ml import roc_curve
 from tessera.sources.tables import read_table
 
 #: Longest context in bytes, and the weight of a shorter context's prediction in counts.
 LONGEST, SHORTER = 6, 1.5
-#: Distinct URLs a model learns from, at most; a documented bound on training alone.
-MAX_URLS = 20_000
+#: Places for the counts of all contexts, shared by those whose hashes meet: the models' size is fixed.
+PLACES = 2 ** 22
 
 
 class Rule(NamedTuple):
@@ -32,28 +34,6 @@ class Rule(NamedTuple):
     path: str
 
 
-class CharacterModel:
-    """Counts of bytes after contexts of up to ``LONGEST`` bytes."""
-
-    def __init__(self, urls: pa.Array):
-        _, contexts, grams = _grams(urls)
-        self.tables = [tuple(np.unique(keys, return_counts=True) for keys in pair) for pair in zip(contexts, grams)]
-
-    def log_likelihoods(self, contexts: list[np.ndarray], grams: list[np.ndarray]) -> np.ndarray:
-        chance = np.full(len(grams[0]), 1 / 256)
-        for (seen, followed), context, gram in zip(self.tables, contexts, grams):
-            chance = (_count(followed, gram) + SHORTER * chance) / (_count(seen, context) + SHORTER)
-        return np.log(chance)
-
-
-def _count(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    known, counts = table
-    if not len(known):
-        return np.zeros(len(keys))
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, counts[at], 0)
-
-
 def _grams(urls: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Row of every byte, and for each context length the hashes of context, and context with byte."""
     data, offsets = column_bytes(urls.cast(pa.binary()))
@@ -71,25 +51,53 @@ def _grams(urls: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarra
     return row, contexts, grams
 
 
-class UrlModel:
-    """Length-normalised log-likelihood ratio of accepted to rejected URLs, with its threshold."""
-
-    def __init__(self, accepted: list[str], rejected: list[str]):
-        learn, held = (([u for i, u in enumerate(urls) if (i % 5 == 4) is part] for urls in (accepted, rejected))
-                       for part in (False, True))
-        self.accepted, self.rejected = (CharacterModel(pa.array(urls, pa.string())) for urls in learn)
-        good, bad = (np.sort(self.scores(pa.array(urls, pa.string()))) for urls in held)
-        self.threshold = 0.0
-        if len(good) and len(bad):
-            cuts = np.unique(np.concatenate((good, bad, [0.0])))
-            errors = np.searchsorted(good, cuts) / len(good) + 1 - np.searchsorted(bad, cuts) / len(bad)
-            best = cuts[errors == errors.min()]
-            self.threshold = float((best[0] + best[-1]) / 2)
-
-    def scores(self, urls: pa.Array) -> np.ndarray:
-        row, contexts, grams = _grams(urls)
-        ratio = self.accepted.log_likelihoods(contexts, grams) - self.rejected.log_likelihoods(contexts, grams)
-        return np.bincount(row, ratio, len(urls)) / np.maximum(np.bincount(row, minlength=len(urls)), 1)
+def _places(keys: np.ndarray, length: int, followed: bool, verdict: int) -> np.ndarray:
+    """Where the counts of contexts of ``length`` bytes stand, alone or ``followed`` by a byte."""
+    salt = np.uint64((4 * length + 2 * followed + verdict + 1) * 0xD1B54A32D192ED03 % 2 ** 64)
+    return (mix(keys ^ salt) % np.uint64(PLACES)).astype(np.int64)
+
+
+def _counts(known: DataFrame) -> np.ndarray:
+    """How often each context occurs in the accepted and in the rejected URLs of ``known``."""
+    def count(batches):
+        total = np.zeros(PLACES, np.int64)
+        for batch in batches:
+            for verdict, name in enumerate(("block", "allow")):
+                _, contexts, grams = _grams(batch["known_url"].filter(pc.equal(batch["verdict"], name)))
+                for length, pair in enumerate(zip(contexts, grams)):
+                    for followed, keys in enumerate(pair):
+                        place, n = np.unique(_places(keys, length, followed, verdict), return_counts=True)
+                        total[place] += n
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"place": place, "n": total[place]})
+    found = known.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(PLACES, np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _ratios(counts: np.ndarray, urls: pa.Array) -> np.ndarray:
+    """Length-normalised log-likelihood ratio of accepted to rejected URLs."""
+    row, contexts, grams = _grams(urls)
+    chances = []
+    for verdict in (0, 1):
+        chance = np.full(len(row), 1 / 256)
+        for length, (context, gram) in enumerate(zip(contexts, grams)):
+            seen, followed = (counts[_places(keys, length, f, verdict)] for f, keys in enumerate((context, gram)))
+            # A place may hold counts of several contexts; no byte follows more often than its context occurs.
+            chance = (np.minimum(followed, seen) + SHORTER * chance) / (seen + SHORTER)
+        chances.append(chance)
+    return np.bincount(row, np.log(chances[1] / chances[0]), len(urls)) / np.maximum(np.bincount(row, minlength=len(urls)), 1)
+
+
+def _threshold(held: DataFrame) -> float:
+    """The ``url_score`` that best parts accepted from rejected URLs: the middle, if several do; 0 without both."""
+    none = held.sparkSession.createDataFrame([(None, 0.0)], "accepted int, url_score double")
+    curve = roc_curve(held.select((F.col("verdict") == "allow").cast("int").alias("accepted"), "url_score").unionByName(none),
+                      "accepted", "url_score")
+    best = curve.groupBy((F.col("tpr") - F.col("fpr")).alias("gain")).agg(
+        F.min("threshold").alias("low"), F.max("threshold").alias("high")).orderBy(F.desc("gain")).first()
+    return 0.0 if best["gain"] is None else (best["low"] + best["high"]) / 2
 
 
 def url_host(url: Column) -> Column:
@@ -103,12 +111,12 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def filter_urls(pages: DataFrame, rules: list[Rule], max_urls: int = MAX_URLS) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``url_score`` to rows with a ``url``.
 
     The longest rule that fits decides; ``rule`` names it. Elsewhere ``rule`` is null and the
-    models' score decides, learnt from at most ``max_urls`` distinct URLs a verdict, taken in
-    order of their hashes. A missing URL, or one without ``://``, has nothing to fetch: it is
+    models' score decides. They count all distinct URLs with a rule but every fifth, by hash, and
+    those held back set the score from which a URL is accepted. A missing URL, or one without ``://``, has nothing to fetch: it is
     blocked with a null score. Columns of the same names are replaced.
     """
     pages = pages.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
@@ -119,12 +127,12 @@ def filter_urls(pages: DataFrame, rules: list[Rule], max_urls: int = MAX_URLS) -
     pages = pages.withColumn("rule", rule).withColumn("verdict", ruled)
     text = F.concat("host", "path")
     known = pages.filter("verdict is not null").select("verdict", text.alias("known_url")).distinct()
-    examples = {v: [x[0] for x in known.filter(F.col("verdict") == v).select("known_url")
-                    .orderBy(F.xxhash64("known_url"), "known_url").limit(max_urls).collect()] for v in ("allow", "block")}
-    model = UrlModel(examples["allow"], examples["block"])
-    score = F.arrow_udf(lambda urls: pa.array(model.scores(urls)), "double")(text)
-    pages = pages.withColumn("url_score", F.when(text != "", score))
-    accepted = F.when(F.col("url_score") >= model.threshold, "allow").otherwise("block")
+    held = F.pmod(F.xxhash64("known_url"), F.lit(5)) == 4
+    counts = pages.sparkSession.sparkContext.broadcast(_counts(known.filter(~held)))
+    score = F.arrow_udf(lambda urls: pa.array(_ratios(counts.value, urls), pa.float64()), "double")
+    threshold = _threshold(known.filter(held).withColumn("url_score", score("known_url")))
+    pages = pages.withColumn("url_score", F.when(text != "", score(text)))
+    accepted = F.when(F.col("url_score") >= threshold, "allow").otherwise("block")
     return pages.withColumn("verdict", F.coalesce("verdict", accepted))
 
 

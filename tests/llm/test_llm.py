@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tessera.llm import token_files
+from tessera.llm import token_files, url_filter
 from tessera.llm.fingerprints import deleted, document_fingerprints, fingerprint, inserted, likeness
 from tessera.llm.languages import document_languages, identify_languages, learn_languages
 from tessera.llm.mixing import fair_slots, mix_sources
@@ -203,6 +203,17 @@ def test_url_rules_and_models(spark):
     assert got.loc["http://notorg/", "rule"] is None
 
 
+def test_url_models_count_every_known_url(spark):
+    # Made-up addresses: the models need the 24,000 accepted ones and the 600 rejected ones alike.
+    known = spark.range(24_600).selectExpr("if(id < 24000, concat('http://a', id, '.org/'), concat('http://b', id, '.com/de/')) AS url")
+    learnt = known.select(F.when(F.col("url").contains(".org"), "allow").otherwise("block").alias("verdict"),
+                          F.col("url").alias("known_url"))
+    counts = url_filter._counts(learnt)
+    start = np.zeros(1, np.uint64)
+    assert [counts[url_filter._places(start, 0, False, v)][0] for v in (0, 1)] == [
+        learnt.filter(F.col("verdict") == v).agg(F.sum(F.length("known_url"))).first()[0] for v in ("block", "allow")]
+
+
 def test_languages_of_unseen_texts(spark, sf001, docs, no_docs):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     found = document_languages(spark, sf001).filter("held_out").join(truth, "doc_id").toPandas()
