@@ -143,3 +143,16 @@ def test_unfinished_loops_raise():
         stats.elastic_net_gram(S, np.ones(2), 2.0, 0.1, 0.5, iters=1)
     with pytest.raises(RuntimeError):
         stats.principal_axis_factors(np.array([[1, 0.5, 0.4], [0.5, 1, 0.3], [0.4, 0.3, 1]]), 1, iters=1)
+
+
+def test_portfolios_along_the_frontier_start_from_their_neighbours(monkeypatch):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(900, 5)) @ rng.normal(0.7, 0.4, (5, 120)) * 0.01 + rng.normal(0.0003, 0.02, (900, 120))
+    S, mu = np.cov(x.T), x.mean(0)
+    steps, step = [], al._step
+    monkeypatch.setattr(al, "_step", lambda *a: steps.append(1) or step(*a))
+    w = al.min_value_at_risk(S, mu)
+    assert len(steps) < 1500
+    assert w.min() >= 0 and w.sum() == pytest.approx(1)
+    near = [al.min_variance_at(S, mu, float(w @ mu) + d) for d in (-1e-5, 0, 1e-5)]
+    assert al.value_at_risk(w, mu, S) <= min(al.value_at_risk(v, mu, S) for v in near) * (1 + 1e-6)
