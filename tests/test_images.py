@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.operators.graph import connected_components
@@ -164,3 +165,10 @@ def test_knn_matches_sql(spark, sf001, odd_dir):
     from tests.oracle import assert_same
     for d in (sf001, odd_dir):
         assert_same(I.knn_image_classify(spark, d), d, I.KNN_IMAGE_CLASSIFY_SQL, ["image_id"])
+
+
+def test_tasks_take_few_images_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"image_id": list(range(1000)), "x": [[0.5, i] for i in range(1000)]})
+    parts = list(I._few_images([batch]))
+    assert max(map(len, parts)) <= 256 and [i for p in parts for i in p.image_id] == list(range(1000))
+    assert I._array_column(np.stack(parts[0].x)).to_pylist() == batch["x"].slice(0, len(parts[0])).to_pylist()
