@@ -2,7 +2,7 @@
 
 Both sides are cut into hash blocks; every (left block, right block) combination is a
 co-grouped pandas task that computes its distance matrix with NumPy and emits only
-what is needed - the k nearest per left row, or the pairs within a radius. All-pairs
+what is needed - the k nearest per left row, or links between close rows. All-pairs
 rows are never materialised. Each row is replicated once per block of the other
 side, which is the inherent cost of an exact search.
 """
@@ -14,7 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.vectors import packed, unpacked
+
 BLOCK_ROWS = 2048
+#: Rows of a block of packed vectors, and of a tile of its distance matrix.
+LINK_BLOCK_ROWS, TILE_ROWS = 16384, 1024
 
 
 def _blocks(df: DataFrame, block_rows: int) -> int:
@@ -73,26 +77,92 @@ def k_nearest(queries: DataFrame, refs: DataFrame, k: int, id_col: str = "id", v
         "extra", extra)
 
 
-def pairs_within(points: DataFrame, eps: float, id_col: str = "id", vec_col: str = "x",
-                 block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """All unordered pairs ``(a, b)``, ``a < b``, at Euclidean distance at most ``eps``."""
+def _earlier_links(nodes: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """For each link, how many its node has before it; ``seen`` counts those of earlier calls."""
+    order = np.argsort(nodes, kind="stable")
+    ordered = nodes[order]
+    rank = np.empty(len(nodes), np.int64)
+    rank[order] = np.arange(len(nodes)) - np.searchsorted(ordered, ordered)
+    return rank + seen[nodes]
+
+
+def _joining(a: np.ndarray, b: np.ndarray, root: np.ndarray) -> list[np.ndarray]:
+    """Links among ``a``-``b`` that connect what was apart, as rows (a, b). ``root`` names each node's group and is updated."""
+    found = []
+    while True:
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+        if not len(a):
+            return found
+        # Every group takes one link to a group of smaller name, so links never close a circle.
+        high, first = np.unique(np.maximum(root[a], root[b]), return_index=True)
+        found.append(np.stack([a[first], b[first]], axis=1))
+        root[high] = np.minimum(root[a[first]], root[b[first]])
+        while (root != root[root]).any():
+            root[:] = root[root]
+
+
+def _close(left: np.ndarray, right: np.ndarray, eps: float, unit: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``left`` and ``right`` that lie within ``eps`` after division by ``unit``.
+
+    One matrix product decides most pairs. Those that its rounding leaves in doubt are computed one by one."""
+    kind = np.float32 if left.dtype == right.dtype == np.uint8 else np.float64
+    a, b = left.astype(kind), right.astype(kind)
+    na, nb = (np.einsum("ij,ij->i", x, x, dtype=np.float64) for x in (a, b))
+    dist2 = a @ b.T
+    dist2 *= -2
+    dist2 += na.astype(kind)[:, None]
+    dist2 += nb.astype(kind)
+    room = np.finfo(kind).eps * (a.shape[1] + 4) * (np.nanmax(na, initial=0) + np.nanmax(nb, initial=0))
+    limit = (eps * unit) ** 2
+    i, j = np.nonzero(dist2 <= limit + room)
+    doubt = np.flatnonzero(dist2[i, j] >= limit - room)
+    near = np.ones(len(i), bool)
+    for at in range(0, len(doubt), TILE_ROWS):
+        some = doubt[at:at + TILE_ROWS]
+        near[some] = _exact2(left[i[some]] / unit, right[j[some]] / unit) <= eps * eps
+    return i[near], j[near]
+
+
+def density_links(points: DataFrame, eps: float, min_samples: int, id_col: str = "id", vec_col: str = "x",
+                  unit: float = 1.0, block_rows: int = LINK_BLOCK_ROWS) -> DataFrame:
+    """Pairs ``(a, b)``, ``a < b``, at Euclidean distance at most ``eps``, as many as density clustering needs.
+
+    Vectors are divided by ``unit`` first. All pairs are compared, but a dense region has far more close pairs than
+    points. So a task returns every point's first ``min_samples - 1`` pairs, and of the others, whose two points are
+    cores by then, only those that connect cores not yet connected. Cores, clusters and the neighbours of all other
+    points are the same as with every pair."""
     nb = _blocks(points, block_rows)
-    base = _tag(points.select(F.col(id_col).alias("pid"), F.col(vec_col).alias("px")), "pid", nb, "blk")
-    left = base.withColumn("other", F.explode(F.sequence(F.col("blk"), F.lit(nb - 1)))).select(
-        F.col("blk").alias("b1"), F.col("other").alias("b2"), "pid", "px")
-    right = base.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blk")))).select(
-        F.col("other").alias("b1"), F.col("blk").alias("b2"), "pid", "px")
-    eps2 = eps * eps
-
-    def close(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+    base = _tag(packed(points, id_col, vec_col).withColumnRenamed(id_col, "pid"), "pid", nb, "blk")
+    left = base.withColumn("b2", F.explode(F.sequence(F.col("blk"), F.lit(nb - 1)))).withColumnRenamed("blk", "b1")
+    right = base.withColumn("b1", F.explode(F.sequence(F.lit(0), F.col("blk")))).withColumnRenamed("blk", "b2")
+    enough = min_samples - 1
+
+    def links(lp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         if lp.empty or rp.empty:
             return pd.DataFrame({"a": [], "b": []})
-        A, B = np.stack(lp["px"].to_numpy()), np.stack(rp["px"].to_numpy())
-        ia, ib = lp["pid"].to_numpy(), rp["pid"].to_numpy()
-        near = np.argwhere(_dist2(A, B) <= eps2 * (1 + 1e-9) + 1e-9)
-        keep = [(min(ia[i], ib[j]), max(ia[i], ib[j])) for i, j in near
-                if ia[i] != ib[j] and _exact2(A[i], B[j]) <= eps2]
-        return pd.DataFrame(keep, columns=["a", "b"]) if keep else pd.DataFrame({"a": [], "b": []})
-
-    return left.groupBy("b1", "b2").cogroup(right.groupBy("b1", "b2")).applyInPandas(
-        close, "a long, b long").distinct()
+        x, y = unpacked(lp), unpacked(rp)
+        ids, node = np.unique(np.concatenate([lp["pid"], rp["pid"]]), return_inverse=True)
+        left_node, right_node = node[:len(x)], node[len(x):]
+        same_block = lp["b1"].iat[0] == lp["b2"].iat[0]
+        root, found = np.arange(len(ids)), [np.zeros((0, 2), np.int64)]
+        seen_left, seen_right = np.zeros((2, len(ids)), np.int64)
+        for p in range(0, len(x), TILE_ROWS):
+            for q in range(0, len(y), TILE_ROWS):
+                i, j = _close(x[p:p + TILE_ROWS], y[q:q + TILE_ROWS], eps, unit)
+                a, b = left_node[p + i], right_node[q + j]
+                keep = a < b if same_block else a != b
+                a, b = a[keep], b[keep]
+                new = np.flatnonzero((seen_left[a] < enough) | (seen_right[b] < enough))
+                first = np.zeros(len(a), bool)
+                first[new] = (_earlier_links(a[new], seen_left) < enough) | (_earlier_links(b[new], seen_right) < enough)
+                seen_left += np.bincount(a, minlength=len(ids))
+                seen_right += np.bincount(b, minlength=len(ids))
+                found.append(np.stack([a[first], b[first]], axis=1))
+                core = first & (seen_left + seen_right >= enough)[np.stack([a, b])].all(0)
+                _joining(a[core], b[core], root)
+                found += _joining(a[~first], b[~first], root)
+        pairs = np.unique(np.sort(ids[np.concatenate(found)], axis=1), axis=0)
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return left.groupBy("b1", "b2").cogroup(right.groupBy("b1", "b2")).applyInPandas(links, "a long, b long")
