@@ -31,3 +31,12 @@ def test_links_keep_cores_clusters_and_borders(spark, min_samples):
     pairs = _close_pairs(x, 0.7)
     assert set(links) <= set(pairs) and len(links) == len(set(links))
     assert _state(150, links, min_samples) == _state(150, pairs, min_samples)
+
+
+def test_a_dense_region_gives_few_links(spark):
+    """Made-up images: 300 that are all close to each other, so 44,850 pairs, and one far away."""
+    x = np.random.default_rng(4).integers(100, 103, (301, 20)).astype(float)
+    x[300] = 0
+    points = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "id long, x array<double>")
+    links = [tuple(r) for r in density_links(points, 1.0, 2, unit=255.0).collect()]
+    assert len(links) <= 600 and _state(301, links, 2)[1] == [0] * 300 + [300]
