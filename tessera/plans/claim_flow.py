@@ -83,24 +83,26 @@ def claimant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims whose payouts went to the same account, directly or through chains of other claims: each
     claim's group (its smallest claim id) with the group's claims, accounts and total amount.
 
-    Spaces in accounts do not count; payouts without an account are left out. Each claim is linked only to
-    the first claim of its account, so an agency's account with many claims adds one link a claim."""
-    claims = read_table(spark, data_dir, "claims").select("claim_id", "amount")
+    Spaces in accounts do not count; payouts without an account are left out. An account is named by its
+    first claim. Only claims with several accounts link accounts, so all others stay out of the search for
+    chains and take the group of their account."""
+    claims = read_table(spark, data_dir, "claims").groupBy("claim_id").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
     account = F.nullif(F.replace("account", F.lit(" "), F.lit("")), F.lit(""))
     used = read_table(spark, data_dir, "payouts").select("claim_id", account.alias("account")).where(
-        F.col("account").isNotNull()).join(claims.select("claim_id"), "claim_id", "left_semi").distinct()
-    used = cut_lineage(spark, used, "claim-accounts")
-    first = used.groupBy("account").agg(F.min("claim_id").alias("first"))
-    links = used.join(first, "account").where(F.col("claim_id") != F.col("first")).select(
-        F.col("first").alias("a"), F.col("claim_id").alias("b"))
-    groups = connected_components(spark, cut_lineage(spark, links, "claim-links"),
-                                  used.select(F.col("claim_id").alias("id")).distinct()).select(
-        F.col("id").alias("claim_id"), F.col("comp").alias("group_id"))
-    sizes = groups.join(claims, "claim_id").groupBy("group_id").agg(
-        F.count("*").alias("n_claims"), F.sum("amount").alias("total_amount"))
-    accounts = first.join(groups, first["first"] == groups["claim_id"]).groupBy("group_id").agg(
-        F.count("*").alias("n_accounts"))
-    return groups.join(sizes.join(accounts, "group_id"), "group_id").select(
+        F.col("account").isNotNull()).join(claims, "claim_id").dropDuplicates(["claim_id", "account"])
+    named = used.withColumn("first", F.min("claim_id").over(Window.partitionBy("account"))).drop("account")
+    own = Window.partitionBy("claim_id")
+    named = cut_lineage(spark, named.withColumns({
+        "place": F.row_number().over(own.orderBy("first")), "lowest": F.min("first").over(own),
+        "accounts": F.count(F.when(F.col("first") == F.col("claim_id"), 1)).over(own)}), "claim-accounts")
+    links = cut_lineage(spark, named.where("first > lowest").select(
+        F.col("lowest").alias("a"), F.col("first").alias("b")).distinct(), "account-links")
+    linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    chains = connected_components(spark, links, linked).select(F.col("id").alias("lowest"), "comp")
+    groups = named.where("place = 1").join(chains, "lowest", "left").withColumn("group_id", F.coalesce("comp", "lowest"))
+    sizes = groups.groupBy("group_id").agg(F.sum("n").alias("n_claims"), F.sum("accounts").alias("n_accounts"),
+                                           F.sum("amount").alias("total_amount"))
+    return groups.select("claim_id", "group_id").join(sizes, "group_id").select(
         "claim_id", "group_id", "n_claims", "n_accounts", "total_amount")
 
 

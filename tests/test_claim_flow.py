@@ -32,3 +32,16 @@ def test_claimants_linked_through_a_chain(spark, scratch):
         f"{scratch}/payouts.parquet")
     got = {r.claim_id: tuple(r)[1:] for r in C.claimant_groups(spark, scratch).collect()}
     assert got == {**{i: (1, 40, 40, 400.0) for i in range(1, 41)}, 41: (41, 1, 1, 10.0)}
+
+
+def test_only_claims_with_several_accounts_link_accounts(spark, scratch, monkeypatch):
+    """Thirty claims share one account and five another; one claim was paid to both."""
+    spark.createDataFrame([(i, 1.0) for i in range(1, 36)], "claim_id long, amount double").write.parquet(f"{scratch}/claims.parquet")
+    paid = [(i, "A") for i in range(1, 31)] + [(i, "B") for i in range(30, 36)]
+    spark.createDataFrame([(n, c, a, dt.datetime(2025, 1, 1)) for n, (c, a) in enumerate(paid)],
+                          "payout_id long, claim_id long, account string, paid_at timestamp_ntz").write.parquet(
+        f"{scratch}/payouts.parquet")
+    searched, search = [], C.connected_components
+    monkeypatch.setattr(C, "connected_components", lambda s, edges, nodes: searched.append(nodes.count()) or search(s, edges, nodes))
+    assert {tuple(r)[1:] for r in C.claimant_groups(spark, scratch).collect()} == {(1, 35, 2, 35.0)}
+    assert searched == [2]
