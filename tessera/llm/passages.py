@@ -193,9 +193,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         marks = marks.select(F.col("doc").alias("_d"), F.col("tag").alias("_t"), "at")
         return keyed.join(marks, (F.col("doc_id") == F.col("_d")) & (F.col("_tag") == F.col("_t")), "left").drop("_d", "_t")
 
+    others = [F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others")] if len(docs.columns) > 2 else []
+
     def texts(marks: DataFrame) -> DataFrame:
+        """Marked texts for a task. The other columns come along: without them Spark would shuffle the texts once more."""
         return marked(marks).select(F.col("doc_id").cast("long").alias("doc"), F.col("_tag").alias("tag"),
-                                    F.col("text").cast("binary").alias("text"), "at")
+                                    F.col("text").cast("binary").alias("text"), "at", *others)
 
     copies = _copies(keyed)
     marks = _shared(texts(copies).mapInArrow(_anchor_rows(window), _ANCHORS), ["key"], "low < high")

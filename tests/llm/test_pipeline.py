@@ -1,9 +1,11 @@
 """All stages of the corpus pipeline in a row, on made-up documents and on none."""
 
 import os
+import re
 
 import corpus_pipeline
 from tessera.llm.languages import identify_languages, learn_languages
+from tessera.llm.passages import remove_repeated_passages
 from tests.llm.test_llm import DOCS, made_up_rows
 
 
@@ -31,3 +33,13 @@ def test_texts_without_labels_have_no_language(spark):
     assert learn_languages(texts) is None
     found = identify_languages(texts, None).first()
     assert (found.lang_pred, found.score, found.known) == ("und", 0.0, 0.0)
+
+
+def test_passages_shuffle_texts_once_beside_other_columns(spark):
+    """Made-up texts: the second repeats a passage of the first."""
+    words = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, words, "en"), (2, f"x y {words} z", "en")], "doc_id long, text string, lang string")
+    cut = remove_repeated_passages(docs)
+    assert [(r.doc_id, r.lang, r.n_removed) for r in sorted(cut.collect())] == [(1, "en", 0), (2, "en", 40)]
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(doc_id", plan)) == 1
