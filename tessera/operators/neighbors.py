@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.vectors import packed, unpacked
+from tessera.session import cut_lineage
 
 BLOCK_ROWS = 2048
-#: Rows of a block of packed vectors, and of a tile of its distance matrix.
-LINK_BLOCK_ROWS, TILE_ROWS = 16384, 1024
+#: Blocks of packed vectors for a search of links, and the rows each has at least and bytes it has at most.
+LINK_BLOCKS, LEAST_ROWS, MOST_BYTES = 12, 512, 100 << 20
+#: Rows of a tile of a distance matrix.
+TILE_ROWS = 1024
 
 
 def _blocks(df: DataFrame, block_rows: int) -> int:
@@ -124,16 +127,25 @@ def _close(left: np.ndarray, right: np.ndarray, eps: float, unit: float) -> tupl
     return i[near], j[near]
 
 
+def link_blocks(rows: int, size: int) -> int:
+    """Number of blocks for ``rows`` vectors of ``size`` bytes in all.
+
+    Each vector goes to every block, so their number stays the same until a block no longer fits a task."""
+    return max(1, min(LINK_BLOCKS, -(-rows // LEAST_ROWS)), -(-size // MOST_BYTES))
+
+
 def density_links(points: DataFrame, eps: float, min_samples: int, id_col: str = "id", vec_col: str = "x",
-                  unit: float = 1.0, block_rows: int = LINK_BLOCK_ROWS) -> DataFrame:
+                  unit: float = 1.0, block_rows: int | None = None) -> DataFrame:
     """Pairs ``(a, b)``, ``a < b``, at Euclidean distance at most ``eps``, as many as density clustering needs.
 
     Vectors are divided by ``unit`` first. All pairs are compared, but a dense region has far more close pairs than
     points. So a task returns every point's first ``min_samples - 1`` pairs, and of the others, whose two points are
     cores by then, only those that connect cores not yet connected. Cores, clusters and the neighbours of all other
-    points are the same as with every pair."""
-    nb = _blocks(points, block_rows)
-    base = _tag(packed(points, id_col, vec_col).withColumnRenamed(id_col, "pid"), "pid", nb, "blk")
+    points are the same as with every pair. The packed vectors are written to the shared checkpoint folder once."""
+    vectors = cut_lineage(points.sparkSession, packed(points, id_col, vec_col).withColumnRenamed(id_col, "pid"), "vectors")
+    rows, size = vectors.agg(F.count("*"), F.coalesce(F.sum(F.length("vector")), F.lit(0))).first()
+    nb = max(1, -(-rows // block_rows)) if block_rows else link_blocks(rows, size)
+    base = _tag(vectors, "pid", nb, "blk")
     left = base.withColumn("b2", F.explode(F.sequence(F.col("blk"), F.lit(nb - 1)))).withColumnRenamed("blk", "b1")
     right = base.withColumn("b1", F.explode(F.sequence(F.lit(0), F.col("blk")))).withColumnRenamed("blk", "b2")
     enough = min_samples - 1

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tessera.operators.neighbors import density_links
+from tessera.operators.neighbors import density_links, link_blocks
 
 
 def _state(n, links, min_samples):
@@ -40,3 +40,17 @@ def test_a_dense_region_gives_few_links(spark):
     points = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "id long, x array<double>")
     links = [tuple(r) for r in density_links(points, 1.0, 2, unit=255.0).collect()]
     assert len(links) <= 600 and _state(301, links, 2)[1] == [0] * 300 + [300]
+
+
+def test_more_vectors_are_not_sent_to_more_blocks():
+    assert link_blocks(8_000, 8_000 * 784) == link_blocks(80_000, 80_000 * 784) == link_blocks(1_000_000, 1_000_000 * 784)
+    assert link_blocks(0, 0) == link_blocks(300, 300 * 784) == 1
+    assert link_blocks(100_000_000, 100_000_000 * 784) > 700  # a block has to fit a task
+
+
+def test_links_over_the_usual_blocks(spark):
+    x = np.random.default_rng(5).uniform(0, 40, (1500, 2)).round(1)
+    points = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "id long, x array<double>")
+    links = [tuple(r) for r in density_links(points, 0.7, 3).collect()]
+    assert link_blocks(1500, 1500 * 16) == 3
+    assert _state(1500, links, 3) == _state(1500, _close_pairs(x, 0.7), 3)
