@@ -27,10 +27,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates."""
-    first = near_duplicates(spark, docs).filter("is_first").select(F.col("doc_id").alias("_id"), "text_hash").distinct()
-    hashed = docs.withColumn("_hash", text_hash(F.col("text"))).dropDuplicates(["doc_id", "_hash"])
-    kept = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("text_hash"))
-    return hashed.join(first, kept, "left_semi").select(docs.columns)
+    # Both steps use the same plain keys, so the texts are shuffled and sorted once.
+    known = {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "_known": F.col("doc_id").isNotNull()}
+    key = [*known, "_hash"]
+    first = near_duplicates(spark, docs).filter("is_first").withColumns(known).withColumnRenamed("text_hash", "_hash").select(key)
+    hashed = docs.withColumns({**known, "_hash": text_hash(F.col("text"))})
+    return hashed.join(first, key, "left_semi").dropDuplicates(key).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

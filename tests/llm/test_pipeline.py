@@ -43,3 +43,19 @@ def test_passages_shuffle_texts_once_beside_other_columns(spark):
     assert [(r.doc_id, r.lang, r.n_removed) for r in sorted(cut.collect())] == [(1, "en", 0), (2, "en", 40)]
     plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert len(re.findall(r"- Exchange hashpartitioning\(doc_id", plan)) == 1
+
+
+def test_groups_shuffle_texts_once(spark):
+    """Made-up texts: rows that repeat, one without an id, and a copy under another id."""
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (0, "g h i"), (None, "j k l"), (None, "j k l"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+        found = [tuple(r) for r in kept.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(found, key=str) == sorted([(1, "a b c d e f"), (0, "g h i"), (None, "j k l"), (3, None)], key=str)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^]]*\b(?:text|valueSet)#", plan)) == 1
