@@ -4,7 +4,7 @@ Both sides are cut into hash blocks; every (left block, right block) combination
 co-grouped pandas task that computes its distance matrix with NumPy and emits only
 what is needed - the k nearest per left row, or links between close rows. All-pairs
 rows are never materialised. Each row is replicated once per block of the other
-side, which is the inherent cost of an exact search.
+side, so vectors travel packed, and in as few blocks as tasks and their memory allow.
 """
 
 from __future__ import annotations
@@ -17,61 +17,104 @@ from pyspark.sql import functions as F
 from tessera.operators.vectors import packed, unpacked
 from tessera.session import cut_lineage
 
+#: Rows of a block in a small search of the nearest.
 BLOCK_ROWS = 2048
+#: Tasks of a larger one, and the bytes of packed vectors that a block has at most, whatever the number of tasks.
+SEARCH_TASKS, SEARCH_BYTES = 16, 24 << 20
 #: Blocks of packed vectors for a search of links, and the rows each has at least and bytes it has at most.
 LINK_BLOCKS, LEAST_ROWS, MOST_BYTES = 12, 512, 100 << 20
 #: Rows of a tile of a distance matrix.
 TILE_ROWS = 1024
 
 
-def _blocks(df: DataFrame, block_rows: int) -> int:
-    return max(1, -(-df.count() // block_rows))
-
-
 def _tag(df: DataFrame, id_col: str, n_blocks: int, name: str) -> DataFrame:
     return df.withColumn(name, F.pmod(F.xxhash64(id_col), F.lit(n_blocks)).cast("int"))
 
 
-def _dist2(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    d = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
-    return np.maximum(d, 0.0)
-
-
 def _exact2(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a - b) ** 2).sum(-1)
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Squared distances of all rows by one matrix product, the squared lengths of both sides, and the product's precision."""
+    kind = np.float32 if left.dtype == right.dtype == np.uint8 else np.float64
+    a, b = left.astype(kind), right.astype(kind)
+    na, nb = (np.einsum("ij,ij->i", x, x, dtype=np.float64) for x in (a, b))
+    dist2 = a @ b.T
+    dist2 *= -2
+    dist2 += na.astype(kind)[:, None]
+    dist2 += nb.astype(kind)
+    return dist2, na, nb, np.finfo(kind).eps * (a.shape[1] + 4)
+
+
+def search_blocks(rows: tuple[int, int], sizes: tuple[int, int], block_rows: int = BLOCK_ROWS) -> list[int]:
+    """Numbers of blocks for the two sides of a search, whose packed vectors have ``sizes`` bytes.
+
+    Each vector goes to every block of the other side. So there are only as many blocks as ``SEARCH_TASKS`` tasks
+    need, or as it takes for a block to fit a task, and the side with the larger blocks is cut first."""
+    blocks = [1, 1]
+    while True:
+        block = [size / n for size, n in zip(sizes, blocks)]
+        tasks = min(SEARCH_TASKS, rows[0] * rows[1] / block_rows ** 2)
+        if max(block) <= SEARCH_BYTES and blocks[0] * blocks[1] >= tasks:
+            return blocks
+        blocks[block.index(max(block))] += 1
+
+
+def _k_best(row: np.ndarray, dist2: np.ndarray, rid: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``k`` nearest pairs of each row (equal distances: the smaller id first), and their ranks."""
+    order = np.lexsort((rid, dist2, row))
+    rank = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+    return order[rank < k], rank[rank < k]
+
+
+def _nearest_in_block(left: np.ndarray, refs: pd.DataFrame, k: int, unit: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest rows of ``refs`` for each row of ``left``: row of each side and squared distance.
+
+    Matrix products leave few candidates, whose distances are then computed exactly."""
+    i, j, dist2 = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    rid, farthest = refs["rid"].to_numpy(), np.full(len(left), np.inf)  # the k-th best distance so far
+    for at in range(0, len(refs), BLOCK_ROWS):
+        right = unpacked(refs.iloc[at:at + BLOCK_ROWS])
+        approx, na, nb, precision = _products(left, right)
+        room = precision * (na + np.nanmax(nb, initial=0))
+        top = farthest * unit ** 2 + room
+        if np.isinf(farthest).any():
+            m = min(len(right), k) - 1
+            top = np.fmin(top, np.partition(approx, m, axis=1)[:, m] + 2 * room)
+        # All rows up to the k-th distance stay, with room for rounding, so ties are never cut. Vectors with a missing value have no distance.
+        a, b = np.nonzero(approx <= top[:, None])
+        exact = [_exact2(left[a[p:p + TILE_ROWS]] / unit, right[b[p:p + TILE_ROWS]] / unit) for p in range(0, len(a), TILE_ROWS)]
+        i, j, dist2 = np.append(i, a), np.append(j, b + at), np.concatenate([dist2, *exact])
+        best, rank = _k_best(i, dist2, rid[j], k)
+        i, j, dist2 = i[best], j[best], dist2[best]
+        farthest[i[rank == k - 1]] = dist2[rank == k - 1]
+    return i, j, dist2
+
+
 def k_nearest(queries: DataFrame, refs: DataFrame, k: int, id_col: str = "id", vec_col: str = "x",
-              extra: str = "label", block_rows: int = BLOCK_ROWS) -> DataFrame:
+              extra: str = "label", block_rows: int = BLOCK_ROWS, unit: float = 1.0) -> DataFrame:
     """For each query the ``k`` nearest rows of ``refs`` (Euclidean; equal distances: the
-    smaller id first): ``qid, rid, dist2, <extra>``."""
-    bq, br = _blocks(queries, block_rows), _blocks(refs, block_rows)
-    q = _tag(queries.select(F.col(id_col).alias("qid"), F.col(vec_col).alias("qx")), "qid", bq, "qb")
-    r = _tag(refs.select(F.col(id_col).alias("rid"), F.col(vec_col).alias("rx"), F.col(extra).alias("extra")),
-             "rid", br, "rb")
-    q = q.withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
-    r = r.withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
+    smaller id first): ``qid, rid, dist2, <extra>``.
+
+    Vectors are divided by ``unit`` first. The packed vectors are written to the shared checkpoint folder once."""
+    spark = queries.sparkSession
+    q = cut_lineage(spark, packed(queries, id_col, vec_col).withColumnRenamed(id_col, "qid"), "queries")
+    named = refs.select(F.col(id_col).alias("rid"), F.col(extra).alias("extra"), vec_col)
+    r = cut_lineage(spark, packed(named, ["rid", "extra"], vec_col), "references")
+    rows, sizes = zip(*(side.agg(F.count("*"), F.coalesce(F.sum(F.length("vector")), F.lit(0))).first() for side in (q, r)))
+    bq, br = search_blocks(rows, sizes, block_rows)
+    q = _tag(q, "qid", bq, "qb").withColumn("rb", F.explode(F.sequence(F.lit(0), F.lit(br - 1))))
+    r = _tag(r, "rid", br, "rb").withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))
 
     def local_top(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-        if qp.empty or rp.empty:
-            return pd.DataFrame({"qid": [], "rid": [], "dist2": [], "extra": []})
-        Q, R = np.stack(qp["qx"].to_numpy()), np.stack(rp["rx"].to_numpy())
-        rid = rp["rid"].to_numpy()
-        approx = _dist2(Q, R)
-        m = min(len(rid), k)
-        # All rows up to the k-th distance stay, with room for rounding, so ties are never cut.
-        room = 1e-9 * ((Q * Q).sum(1) + (R * R).sum(1).max()) + 1e-12
-        cand = [np.flatnonzero(row <= top) for row, top in
-                zip(approx, np.partition(approx, m - 1, axis=1)[:, m - 1] + room)]
-        out_q, out_r, out_d, out_e = [], [], [], []
-        for i, row in enumerate(cand):
-            d = _exact2(Q[i][None, :], R[row])
-            order = np.lexsort((rid[row], d))[:k]
-            out_q += [qp["qid"].iat[i]] * len(order)
-            out_r += list(rid[row][order])
-            out_d += list(d[order])
-            out_e += list(rp["extra"].to_numpy()[row][order])
-        return pd.DataFrame({"qid": out_q, "rid": out_r, "dist2": out_d, "extra": out_e})
+        found = [pd.DataFrame({"qid": [], "rid": [], "dist2": [], "extra": []})]
+        for at in range(0, len(qp) if len(rp) else 0, TILE_ROWS):
+            some = qp.iloc[at:at + TILE_ROWS]
+            i, j, dist2 = _nearest_in_block(unpacked(some), rp, k, unit)
+            found.append(pd.DataFrame({"qid": some["qid"].to_numpy()[i], "rid": rp["rid"].to_numpy()[j], "dist2": dist2,
+                                       "extra": rp["extra"].to_numpy()[j]}))
+        return pd.concat(found[1:] or found)
 
     local = q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb")).applyInPandas(
         local_top, f"qid long, rid long, dist2 double, extra {dict(refs.dtypes)[extra]}")
@@ -109,14 +152,8 @@ def _close(left: np.ndarray, right: np.ndarray, eps: float, unit: float) -> tupl
     """Rows of ``left`` and ``right`` that lie within ``eps`` after division by ``unit``.
 
     One matrix product decides most pairs. Those that its rounding leaves in doubt are computed one by one."""
-    kind = np.float32 if left.dtype == right.dtype == np.uint8 else np.float64
-    a, b = left.astype(kind), right.astype(kind)
-    na, nb = (np.einsum("ij,ij->i", x, x, dtype=np.float64) for x in (a, b))
-    dist2 = a @ b.T
-    dist2 *= -2
-    dist2 += na.astype(kind)[:, None]
-    dist2 += nb.astype(kind)
-    room = np.finfo(kind).eps * (a.shape[1] + 4) * (np.nanmax(na, initial=0) + np.nanmax(nb, initial=0))
+    dist2, na, nb, precision = _products(left, right)
+    room = precision * (np.nanmax(na, initial=0) + np.nanmax(nb, initial=0))
     limit = (eps * unit) ** 2
     i, j = np.nonzero(dist2 <= limit + room)
     doubt = np.flatnonzero(dist2[i, j] >= limit - room)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tessera.operators.neighbors import density_links, link_blocks
+from tessera.operators.neighbors import density_links, k_nearest, link_blocks, search_blocks
 
 
 def _state(n, links, min_samples):
@@ -54,3 +54,34 @@ def test_links_over_the_usual_blocks(spark):
     links = [tuple(r) for r in density_links(points, 0.7, 3).collect()]
     assert link_blocks(1500, 1500 * 16) == 3
     assert _state(1500, links, 3) == _state(1500, _close_pairs(x, 0.7), 3)
+
+
+def test_a_larger_search_sends_vectors_to_few_blocks():
+    def blocks(images):
+        return search_blocks((images // 5, images * 4 // 5), (images // 5 * 784, images * 4 // 5 * 784))
+    assert blocks(0) == blocks(1000) == [1, 1]
+    assert blocks(80_000) == blocks(150_000) and np.prod(blocks(80_000)) >= 16
+    few, many = blocks(10_000_000), blocks(100_000_000)  # a block has to fit a task
+    assert few[1] > 100 and many[1] > 9 * few[1]
+
+
+@pytest.mark.parametrize("unit", [1.0, 255.0])
+def test_nearest_rows_match_every_distance(spark, unit):
+    """Made-up vectors with many equal distances, also fractions, a missing value on each side and an id that comes twice."""
+    rng = np.random.default_rng(6)
+    x, y = rng.integers(0, 4, (90, 3)).astype(float), rng.integers(0, 4, (400, 3)).astype(float)
+    x[5, 1], y[7, 2] = 0.5, 1.25
+    x[6, 0] = y[8, 0] = None
+    asked = [(i, v.tolist(), 0) for i, v in enumerate(x)] + [(3, x[3].tolist(), 0)]
+    known = [(i, v.tolist(), i % 7) for i, v in enumerate(y)]
+    schema = "id long, x array<double>, label int"
+    got = k_nearest(spark.createDataFrame(asked, schema), spark.createDataFrame(known, schema), 4, block_rows=60, unit=unit).collect()
+    found = {}
+    for r in got:
+        assert r.label == r.rid % 7
+        found.setdefault(r.qid, []).append((r.dist2, r.rid))
+    for i in set(range(90)) - {6}:
+        near = sorted((((x[i] / unit - v / unit) ** 2).sum(), j) for j, v in enumerate(y) if j != 8)
+        # Each row of an id that comes twice brings its own neighbours.
+        assert sorted(found[i]) == (sorted(near[:2] * 2) if i == 3 else near[:4])
+    assert 6 not in found
