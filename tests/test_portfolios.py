@@ -35,6 +35,12 @@ def test_tiles_do_not_change_moments(spark):
     assert np.allclose(whole.iloc[:, 4:].to_numpy(float), tiled.iloc[:, 4:].to_numpy(float))
 
 
+def test_covariances_read_and_shuffle_the_quotes_once(spark, sf0001):
+    plan = P.return_covariance(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "quotes.parquet" not in plan  # they went into the returns, which the covariances were computed from
+    assert plan.count("Exchange hashpartitioning(market") == plan.count("Exchange") == 1
+
+
 def _random_problem(n, seed):
     rng = np.random.default_rng(seed)
     a = rng.normal(size=(200, n)) * 0.01 + rng.normal(size=n) * 0.001
