@@ -32,6 +32,8 @@ PRIOR_EXAMPLES, LEAST_WEIGHT = 5.0, 0.1
 NEIGHBOURS, BLOCK = 15, 64
 #: Terms whose weights are kept for whole blocks; texts and postings scored at a time.
 COMMON, TEXTS, POSTINGS = 512, 256, 1_000_000
+#: Columns of the example vectors: the numbers of examples they stand for, and what tells them apart and sorts them.
+_SIZES, _ORDER = ["size", "toxic"], ["h0", "h1", "h2", "numbers", "counts"]
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,7 +109,7 @@ def _example_vectors(shared):
         known, weights, common = (shared.value[c] for c in ("known", "weights", "common"))
         column = np.full(len(known), -1)
         column[common] = np.arange(len(common))
-        for batch in batches:
+        for batch in (batch.slice(i, 1024) for batch in batches for i in range(0, len(batch), 1024)):
             names, counts = batch["terms"], batch["counts"].flatten().to_numpy()
             ends = np.append(0, np.cumsum(names.value_lengths().to_numpy())).astype(np.int32)
             terms = np.searchsorted(known, names.flatten().to_numpy()).astype(np.int32)
@@ -119,13 +121,24 @@ def _example_vectors(shared):
             heaviest = np.full((len(batch), 3), -1)
             heaviest[row[frequent[rank < 3]], rank[rank < 3]] = column[terms[frequent[rank < 3]]]
             yield pa.RecordBatch.from_arrays(
-                [batch["size"], batch["toxic"], *(pa.array(h.astype(np.int32)) for h in heaviest.T), names, batch["counts"],
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(terms)),
+                [batch["size"], batch["toxic"], *(pa.array(h.astype(np.int32)) for h in heaviest.T),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(terms)), batch["counts"],
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(value))],
-                ["size", "toxic", "h0", "h1", "h2", "terms", "counts", "numbers", "weights"])
+                [*_SIZES, *_ORDER, "weights"])
     return run
 
 
+def _sorted_vectors(parsed: DataFrame, shared: Broadcast) -> DataFrame:
+    """Weighed vectors of the examples, equal ones joined, in the order of the index.
+
+    Terms go by their numbers, and one shuffle serves both to join and to sort."""
+    weighed = parsed.withColumn("toxic", F.col("size") * F.col("label")).mapInArrow(
+        _example_vectors(shared), "size long, toxic long, h0 int, h1 int, h2 int, numbers array<int>, counts array<int>, weights array<float>")
+    return weighed.repartitionByRange(*_ORDER).groupBy(*_ORDER) \
+        .agg(*(F.sum(c).alias(c) for c in _SIZES), F.first("weights").alias("weights")) \
+        .orderBy(*_ORDER).select(*_SIZES, "numbers", "weights")
+
+
 class ExampleIndex:
     """Block-max inverted index over the distinct vectors of labelled examples.
 
@@ -309,15 +322,15 @@ def learn_examples(spark: SparkSession, texts: DataFrame, examples: DataFrame) -
 
     ``examples`` has ``text``, ``label`` and ``size``, the number of equal examples; ``texts``
     are those that term weights come from. Spark counts and weighs the terms, joins equal
-    vectors, sorts them and collects the votes of left-out examples. The driver only passes on
-    flat arrays, whose size the number of examples bounds.
+    vectors, sorts them and collects the votes of left-out examples. The driver only sorts terms and
+    votes and passes on flat arrays, whose size the number of examples bounds.
     """
     context = spark.sparkContext
     parsed = cut_lineage(spark, examples.mapInArrow(
         _example_rows, "label int, size long, terms array<long>, counts array<int>"), "toxicity-examples")
     number, positive = parsed.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     told = parsed.select("label", F.explode("terms").alias("term")).groupBy("term") \
-        .agg(F.count("*").alias("held"), F.sum("label").alias("toxic")).orderBy("term").toArrow()
+        .agg(F.count("*").alias("held"), F.sum("label").alias("toxic")).toArrow().sort_by("term")
     known, held, toxic = (told[c].to_numpy() for c in ("term", "held", "toxic"))
 
     counts = texts.mapInArrow(_text_counts(context.broadcast(known)), "term long, n long") \
@@ -328,11 +341,7 @@ def learn_examples(spark: SparkSession, texts: DataFrame, examples: DataFrame) -
     weights = (np.log((1 + n[at < 0].sum()) / (1 + seen)) + 1) * label_weights(held, toxic, positive / max(number, 1))
     arrays = {"known": known, "weights": weights.astype(np.float32), "common": np.argsort(-held, kind="stable")[:COMMON]}
 
-    vectors = parsed.groupBy("terms", "counts").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("label")).alias("toxic")) \
-        .mapInArrow(_example_vectors(context.broadcast(arrays)),
-                    "size long, toxic long, h0 int, h1 int, h2 int, terms array<long>, counts array<int>, "
-                    "numbers array<int>, weights array<float>") \
-        .orderBy("h0", "h1", "h2", "terms", "counts").select("size", "toxic", "numbers", "weights").toArrow()
+    vectors = _sorted_vectors(parsed, context.broadcast(arrays)).toArrow()
     lengths = [chunk.value_lengths().to_numpy() for chunk in vectors["numbers"].chunks]
     arrays |= {"ends": np.cumsum(np.concatenate([[0], *lengths]), dtype=np.int64),
                "terms": pc.list_flatten(vectors["numbers"]).to_numpy(), "values": pc.list_flatten(vectors["weights"]).to_numpy(),
@@ -341,7 +350,7 @@ def learn_examples(spark: SparkSession, texts: DataFrame, examples: DataFrame) -
     shared = context.broadcast(arrays)
     size, toxic = arrays["size"], arrays["toxic"]
     votes = spark.range(0, len(size), 1, -(-len(size) // 1024) or 1) \
-        .mapInArrow(_left_out_rows(shared), "id long, vote double").orderBy("id").toArrow()
+        .mapInArrow(_left_out_rows(shared), "id long, vote double").toArrow().sort_by("id")
     return shared, rising_curve(votes["vote"].to_numpy(), size, toxic)
 
 

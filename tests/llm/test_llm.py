@@ -22,7 +22,7 @@ from tessera.llm.mixing import fair_slots, mix_sources
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.passages import remove_repeated_passages
-from tessera.llm.toxicity import ExampleIndex, document_toxicity, score_toxicity
+from tessera.llm.toxicity import ExampleIndex, _sorted_vectors, document_toxicity, score_toxicity
 from tessera.llm.url_filter import PAGE_RULES, filter_urls
 from tessera.llm.vector_search import top_inner_products
 
@@ -234,6 +234,16 @@ def test_toxicity_of_unseen_texts(spark, data_root, docs, no_docs):
     assert score_toxicity(spark, no_docs, examples.limit(0)).count() == 0
 
 
+def test_example_vectors_are_joined_and_sorted_in_one_shuffle(spark):
+    """Made-up examples: two texts with the same terms and other labels, one whose terms are rarer, and one without terms."""
+    rows = [(1, 2, [-5, 9], [1, 3]), (0, 1, [-5, 9], [1, 3]), (0, 4, [7], [1]), (1, 1, [], [])]
+    parsed = spark.createDataFrame(rows, "label int, size long, terms array<long>, counts array<int>")
+    shared = {"known": np.array([-5, 7, 9]), "weights": np.ones(3, np.float32), "common": np.array([2, 0])}
+    vectors = _sorted_vectors(parsed, spark.sparkContext.broadcast(shared))
+    assert vectors._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [(r["size"], r.toxic, r.numbers) for r in vectors.collect()] == [(1, 1, []), (4, 0, [1]), (3, 2, [0, 2])]
+
+
 def test_toxicity_compares_all_terms(spark):
     rng = random.Random(5)
     rows = [(" ".join(rng.choices([f"w{i}" for i in range(300)], k=rng.randint(5, 40))), int(i % 9 == 0)) for i in range(400)]
