@@ -74,8 +74,8 @@ def _nearest_in_block(left: np.ndarray, refs: pd.DataFrame, k: int, unit: float)
     Matrix products leave few candidates, whose distances are then computed exactly."""
     i, j, dist2 = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
     rid, farthest = refs["rid"].to_numpy(), np.full(len(left), np.inf)  # the k-th best distance so far
-    for at in range(0, len(refs), BLOCK_ROWS):
-        right = unpacked(refs.iloc[at:at + BLOCK_ROWS])
+    for at in range(0, len(refs), TILE_ROWS):
+        right = unpacked(refs.iloc[at:at + TILE_ROWS])
         approx, na, nb, precision = _products(left, right)
         room = precision * (na + np.nanmax(nb, initial=0))
         top = farthest * unit ** 2 + room
@@ -109,6 +109,9 @@ def k_nearest(queries: DataFrame, refs: DataFrame, k: int, id_col: str = "id", v
 
     def local_top(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"qid": [], "rid": [], "dist2": [], "extra": []})]
+        # Equal vectors are equally near, so only those with the k smallest ids can be among the nearest.
+        rp = rp.sort_values("rid")
+        rp = rp[rp.groupby(["whole", "vector"]).cumcount() < k]
         for at in range(0, len(qp) if len(rp) else 0, TILE_ROWS):
             some = qp.iloc[at:at + TILE_ROWS]
             i, j, dist2 = _nearest_in_block(unpacked(some), rp, k, unit)

@@ -85,3 +85,14 @@ def test_nearest_rows_match_every_distance(spark, unit):
         # Each row of an id that comes twice brings its own neighbours.
         assert sorted(found[i]) == (sorted(near[:2] * 2) if i == 3 else near[:4])
     assert 6 not in found
+
+
+def test_equal_vectors_count_by_their_smallest_ids(spark):
+    """Made-up references: 500 equal ones in falling order of id, one of them listed twice, and two others."""
+    known = [(i, [1.0, 2.0], i % 3) for i in range(500, 0, -1)] + [(2, [1.0, 2.0], 2), (900, [1.0, 3.0], 0), (901, [1.5, 2.0], 1)]
+    asked = [(1, [1.0, 2.0], 0), (2, [1.0, 9.0], 0)]
+    schema = "id long, x array<double>, label int"
+    asked, known = spark.createDataFrame(asked, schema), spark.createDataFrame(known, schema)
+    found = {(r.qid, r.rid, r.dist2, r.label) for r in k_nearest(asked, known, 4, block_rows=20).collect()}
+    assert found == {(1, 1, 0.0, 1), (1, 2, 0.0, 2), (1, 3, 0.0, 0), (2, 900, 36.0, 0), (2, 1, 49.0, 1), (2, 2, 49.0, 2)}
+    assert k_nearest(asked, known.limit(0), 4).count() == k_nearest(asked.limit(0), known, 4).count() == 0
